@@ -1,0 +1,40 @@
+"""Spreading hot join keys by hand, for stateful streaming joins, which adaptive execution doesn't cover."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordermart.operators.frames import union_labelled, where_present
+
+LANE = "_lane"
+
+# A key is hot if a 1% sample holds it 100 times. Salting only balances the work, and never changes a
+# result, so a key that the sample or the limit misses costs time and nothing else.
+_SAMPLE_SHARE = 0.01
+_HOT_IN_SAMPLE = 100
+_MAX_HOT_KEYS = 200
+
+
+def hot_keys(key: str, **sides: DataFrame) -> dict[str, list]:
+    """For each side of a join, the hot keys that have most of their rows on that side."""
+    keys = union_labelled("side", {name: where_present(rows, key).select(key) for name, rows in sides.items()})
+    counts = keys.sample(_SAMPLE_SHARE, seed=0).groupBy("side", key).count().where(F.col("count") >= _HOT_IN_SAMPLE)
+    heavier_side: dict[object, str] = {}
+    for side, value, _ in counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect():
+        heavier_side.setdefault(value, side)
+    return {name: [value for value, side in heavier_side.items() if side == name] for name in sides}
+
+
+def with_lanes(rows: DataFrame, key: str, row_id: str, spread: Sequence, copied: Sequence, lanes: int) -> DataFrame:
+    """Add `LANE`, on which to join besides ``key``.
+
+    Rows with a ``spread`` key take one of the lanes each, and rows with a ``copied`` key appear in all of
+    them. The other side swaps the two lists, so every pair of rows still meets exactly once.
+    """
+    choices = (
+        F.when(F.col(key).isin(list(spread)), F.array(F.pmod(F.hash(row_id), F.lit(lanes))))
+        .when(F.col(key).isin(list(copied)), F.sequence(F.lit(0), F.lit(lanes - 1)))
+        .otherwise(F.array(F.lit(0)))
+    )
+    return rows.withColumn(LANE, F.explode(choices))
