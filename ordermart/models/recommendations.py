@@ -29,10 +29,10 @@ TRAINING_END = date(2018, 7, 1)
 _BROAD_FAMILY_SHARE = 0.03
 
 # The best sellers count as much as this many of a buyer's own purchases.
-_BEST_SELLER_WEIGHT = 3
+BEST_SELLER_WEIGHT = 3
 
 # Added to every family's purchases, so that the products of a tiny family don't look like sure things.
-_SMOOTHING = 50
+SMOOTHING = 50
 
 # A ranked list of products is looked up in pages of this length.
 _PAGE = 16
@@ -92,14 +92,14 @@ def recommend(purchases: DataFrame, families: DataFrame, count: int = 10) -> Dat
         ["shelf"],
         rank=total_before(F.lit(1)),
         total=group_total("buyers"),
-    ).selectExpr("shelf", f"rank DIV {_PAGE} AS page", "rank", "item", f"buyers / (total + {_SMOOTHING}) AS share")
+    ).selectExpr("shelf", f"rank DIV {_PAGE} AS page", "rank", "item", f"buyers / (total + {SMOOTHING}) AS share")
     interests = (
         shelved.groupBy("person", "shelf")
         .count()
         .selectExpr(
             "person",
             "shelf",
-            f"if(shelf IS NULL, {_BEST_SELLER_WEIGHT}, count) AS interest",
+            f"if(shelf IS NULL, {BEST_SELLER_WEIGHT}, count) AS interest",
             f"count + {count} AS depth",
             f"explode(sequence(0, (count + {count} - 1) DIV {_PAGE})) AS page",
         )

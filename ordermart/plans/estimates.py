@@ -80,7 +80,10 @@ def frequent_products(items: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_ITEMS}) AS sketch"))
     )
-    merged = sketches.selectExpr("sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch")
+    # Spark can't combine no sketches. Grouped by a constant, an empty input gives no row instead.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_ITEMS}) AS sketch")
+    )
     leaders = merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {int(2 / share)}))")
     return leaders.where(F.col("count") >= F.col("total_rows") * share * 0.75).selectExpr(
         "item AS product_id", "count AS approx_rows", "total_rows"

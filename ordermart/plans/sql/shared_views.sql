@@ -32,7 +32,9 @@ cleaned_customers AS (
     LEFT JOIN titles ON text = c.customer_city
     LEFT JOIN state_regions ON state_code = upper(c.customer_state)
 ),
-staged_products AS (SELECT * REPLACE (nullif(product_weight_g, 'nan'::DOUBLE) AS product_weight_g) FROM raw_products),
+staged_products AS (
+    SELECT * REPLACE (if(isnan(product_weight_g), NULL, product_weight_g) AS product_weight_g) FROM raw_products
+),
 cleaned_products AS (
     SELECT *, CASE WHEN product_weight_g <= 500 THEN 'Light' WHEN product_weight_g <= 5000 THEN 'Medium' ELSE 'Heavy' END
         AS weight_category
@@ -63,7 +65,9 @@ parsed_order_rows AS (
 cleaned_orders AS (SELECT * FROM parsed_order_rows WHERE update_id IS NULL),
 cleaned_updates AS (SELECT * FROM parsed_order_rows WHERE update_id IS NOT NULL AND order_id IS NOT NULL),
 staged_items AS (
-    SELECT * REPLACE (nullif(price, 'nan'::DOUBLE) AS price, nullif(freight_value, 'nan'::DOUBLE) AS freight_value)
+    SELECT * REPLACE (
+        if(isnan(price), NULL, price) AS price, if(isnan(freight_value), NULL, freight_value) AS freight_value
+    )
     FROM raw_order_items
 ),
 cleaned_items AS (
@@ -212,7 +216,8 @@ staged_cells AS (
 csv_lines AS (
     SELECT *, list_transform(
         regexp_extract_all(',' || content, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
-        lambda field: CASE WHEN field[1] = '"' THEN regexp_replace(field[2:], '"("?)', '\1', 'g') ELSE field END
+        lambda field: replace(regexp_extract(field, '^"((?:[^"]|"")*)', 1), '""', '"')
+            || regexp_replace(field, '^"(?:[^"]|"")*"?', '')
     ) AS fields
     FROM (
         SELECT *, line_id = min(line_id) OVER (PARTITION BY file_kind, file_name) AS is_header,

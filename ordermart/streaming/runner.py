@@ -5,6 +5,7 @@ would drop real data. State therefore grows with the data, and is kept in RocksD
 """
 
 import contextlib
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class BatchTable:
@@ -122,11 +124,12 @@ class Streams:
     @contextlib.contextmanager
     def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings when it starts, so they are changed for that moment only."""
-        unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
-        for key in unset:
-            self.spark.conf.set(key, _STATE_SETTINGS[key])
-        try:
-            yield
-        finally:
+        with _STARTING:
+            unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
             for key in unset:
-                self.spark.conf.unset(key)
+                self.spark.conf.set(key, _STATE_SETTINGS[key])
+            try:
+                yield
+            finally:
+                for key in unset:
+                    self.spark.conf.unset(key)
