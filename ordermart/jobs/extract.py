@@ -28,9 +28,9 @@ def input_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("file_kind").isin(*INPUTS))
 
 
-def first_records(lines: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
+def first_records(lines: DataFrame, headers: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
     """The first ``count`` records of each kind as they were sent, with one row per field."""
-    first = top_per_group(csv.records(lines, csv.file_headers(lines)), ["file_kind"], ["line_id"], count)
+    first = top_per_group(csv.records(lines, headers), ["file_kind"], ["line_id"], count)
     return first.selectExpr(
         "file_kind", "file_name", "position AS record_no", "posexplode(arrays_zip(header, fields))"
     ).selectExpr(
@@ -43,9 +43,9 @@ def first_records(lines: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
     )
 
 
-def shapes(lines: DataFrame) -> DataFrame:
+def shapes(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """For each of the four inputs: its files, its records, and the column names over all its files."""
-    names = csv.header_names(csv.file_headers(lines))
+    names = csv.header_names(headers)
     columns = constant_rows(
         lines.sparkSession,
         (
@@ -70,17 +70,19 @@ def shapes(lines: DataFrame) -> DataFrame:
 def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each CSV input. Its first two records go to the log."""
     lines = input_lines(read_export(spark, data_dir))
+    headers = csv.file_headers(lines)
     shown: dict[tuple[str, int], dict[str, str]] = {}
-    for field in sorted(first_records(lines).collect(), key=lambda field: field[:4]):
+    for field in sorted(first_records(lines, headers).collect(), key=lambda field: field[:4]):
         shown.setdefault((field.table_name, field.record_no), {})[field.column_name] = field.field_text
     for (table, number), record in shown.items():
         log.info("%s, record %d: %s", table, number, record)
-    return shapes(lines)
+    return shapes(lines, headers)
 
 
 def extract_preview(spark: SparkSession, data_dir: str, count: int = PREVIEW_RECORDS) -> DataFrame:
     """The first records of each CSV input, to see by eye that fields sit under the right names."""
-    return first_records(input_lines(read_export(spark, data_dir)), count)
+    lines = input_lines(read_export(spark, data_dir))
+    return first_records(lines, csv.file_headers(lines), count)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,15 +31,13 @@ def newer_than_stored(table: PartitionedTable, latest: DataFrame, key: str, *car
     Each gets the ``stored_partitions`` of its key and the stored values of the ``carried`` columns; all
     are null for a new key. The result is stored, since the table is about to change under it.
     """
-    stored = (
-        lookup(table.read(), latest.select(key), [key], "left_semi")
-        .groupBy(key)
-        .agg(
-            F.max(F.struct(*VERSION)).alias("stored_version"),
-            F.collect_set(table.partition).alias("stored_partitions"),
-            *[F.max(name).alias(name) for name in carried],
-        )
+    held = table.read().groupBy(key).agg(
+        F.max(F.struct(*VERSION)).alias("stored_version"),
+        F.collect_set(table.partition).alias("stored_partitions"),
+        *[F.max(name).alias(name) for name in carried],
     )
+    # If the feed is small enough to broadcast, Spark applies this before grouping, and the table isn't shuffled.
+    stored = held.join(latest.select(key), key, "left_semi")
     is_newer = F.isnull("stored_version") | (F.struct(*VERSION) > F.col("stored_version"))
     return materialize(latest.join(stored, key, "left").where(is_newer).drop("stored_version"), "changes")
 

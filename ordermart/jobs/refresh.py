@@ -20,11 +20,19 @@ from ordermart.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 REPORT = "report_"
+HELD_BACK = "unpublished"
 _PROGRESS = "refresh_progress.json"
 
 
 class StarNotPublished(RuntimeError):
-    """The new star breaks a constraint. The previous star and its reports are still in place."""
+    """The new star breaks a constraint. The previous star and its reports are still in place.
+
+    The refused star and the reports that it would have given are in the store ``held_back``, for inspection.
+    """
+
+    def __init__(self, checks: str, held_back: TableStore):
+        super().__init__(f"The new star was not published but kept in {held_back.root}; see {checks} for the reason.")
+        self.held_back = held_back
 
 
 def _stage(input_dir: str, warehouse: Warehouse) -> None:
@@ -43,8 +51,12 @@ def _clean(input_dir: str, warehouse: Warehouse) -> None:
 
 
 def _load(input_dir: str, warehouse: Warehouse) -> None:
-    if not warehouse.load(warehouse.store.layer(CLEAN)).published:
-        raise StarNotPublished(f"The new star breaks its constraints; see {warehouse.store.path(CHECKS)}.")
+    result = warehouse.load(warehouse.store.layer(CLEAN))
+    if not result.published:
+        held_back = Warehouse(TableStore(warehouse.spark, warehouse.store.path(HELD_BACK)))
+        held_back.replace(result.star)
+        _report(input_dir, held_back)
+        raise StarNotPublished(warehouse.store.path(CHECKS), held_back.store)
 
 
 def _report(input_dir: str, warehouse: Warehouse) -> None:
@@ -103,7 +115,15 @@ def run_refresh(
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take the export in ``data_dir`` through every stage, and return the stored monthly report."""
+    """Take the export in ``data_dir`` through every stage, and return the stored monthly report.
+
+    The report is always that of this export. If its star is refused, that is logged as an error, and the
+    report comes from the tables that were held back.
+    """
     store = TableStore.for_job(spark, output_dir, "refresh")
-    run_refresh(spark, data_dir, store.root)
+    try:
+        run_refresh(spark, data_dir, store.root)
+    except StarNotPublished as refusal:
+        log.error("%s", refusal)
+        store = refusal.held_back
     return store.read(REPORT + "monthly_revenue").orderBy("year", "month")

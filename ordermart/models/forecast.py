@@ -35,8 +35,8 @@ def weekly_units(clean: Layer, start: date, weeks: int) -> DataFrame:
     """The ``units`` ordered per category and ``week``, counted from 0 at ``start``; empty weeks have no row."""
     week = F.floor(calendar_days(F.lit(start), PURCHASED_AT) / 7)
     orders = first_rows(clean, "orders").select("order_id", week.alias("week")).where(F.col("week").between(0, weeks - 1))
-    sold = lookup(clean.order_items, orders, ["order_id"], "inner")
-    return with_category(sold, clean).groupBy("product_category_name", "week").agg(F.count("*").alias("units"))
+    sold = lookup(clean.order_items, orders, ["order_id"], "inner").groupBy("product_id", "week").count()
+    return with_category(sold, clean).groupBy("product_category_name", "week").agg(F.sum("count").alias("units"))
 
 
 def project_total(totals: Sequence[float], horizon: int) -> list[float]:

@@ -109,9 +109,16 @@ def address_changes(customer_updates: DataFrame) -> DataFrame:
 
 
 def address_versions(staged: Layer, customer_updates: DataFrame) -> DataFrame:
-    """Every address of every customer with the period in which it held; the one on file has no start."""
-    on_file = standardise_address(first_rows(staged, "customers")).select("customer_id", *ADDRESS)
-    return versions(union_all([on_file, address_changes(customer_updates)]), ["customer_id"], "updated_at", ADDRESS)
+    """Every address of every customer with the period in which it held; the one on file has no start.
+
+    Most customers have no update. They get their single version without being sorted.
+    """
+    on_file = first_rows(staged, "customers").select("customer_id", *ADDRESS)
+    updated = customer_updates.select("customer_id").distinct()
+    with_updates, without = (on_file.join(updated, "customer_id", how) for how in ("left_semi", "left_anti"))
+    entries = union_all([standardise_address(with_updates), address_changes(customer_updates)])
+    settled = standardise_address(without).withColumns({"version_no": F.lit(1), "is_current": F.lit(True)})
+    return union_all([versions(entries, ["customer_id"], "updated_at", ADDRESS), settled])
 
 
 def linked_accounts(customers: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def _ledger(clean: Layer, **conditions: Column) -> DataFrame:
     catalogue = clean.products.select("product_id", F.lit(True).alias("known")).distinct()
     items = join_matching_nulls(with_measures(clean.order_items), catalogue, ["product_id"])
     orders = (
-        with_customer_copies(clean.orders, clean.customers)
+        with_customer_copies(clean.orders, clean.customers, "has_customer")
         .withColumn("has_location", has_location(clean.customers))
         .groupBy("order_id")
         .agg(

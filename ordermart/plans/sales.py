@@ -19,7 +19,7 @@ from ordermart.sources.shop import Layer
 # Columns that can be added up over any grouping: facts, and the exact total and number of amounts and prices.
 MEASURES = ("item_count", "revenue", "amount_count", "price_total", "price_count")
 
-_CUSTOMER_ATTRIBUTES = ("customer_state", "customer_region")
+_CUSTOMER_ATTRIBUTES = ("customer_state", "customer_region", "has_customer")
 
 
 def is_delivered() -> Column:
@@ -46,18 +46,23 @@ def totals_by(sales: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def with_customer_copies(orders: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
-    """Add customer ``attributes`` to order rows, with ``has_customer`` and the facts per item as ``copies``."""
-    accounts = customers.groupBy("customer_id", *attributes).agg(F.count("*").alias("copies"))
-    derived = {"has_customer": F.expr("copies IS NOT NULL"), "copies": F.expr("coalesce(copies, 1)")}
-    if "customer_region" in attributes:
-        derived["customer_region"] = region_or_other()
-    return join_matching_nulls(orders, accounts, ["customer_id"]).withColumns(derived)
+    """Add to order rows the facts that each of their items makes, as ``copies``, and customer ``attributes``.
+
+    An attribute is ``customer_state``, ``customer_region`` or ``has_customer``. Without any, only the few
+    repeated customers make a difference, and the others are left out of the join.
+    """
+    columns = [name for name in attributes if name != "has_customer"]
+    accounts = customers.groupBy("customer_id", *columns).agg(F.count("*").alias("copies"))
+    joined = join_matching_nulls(orders, accounts if attributes else accounts.where("copies > 1"), ["customer_id"])
+    derived = {"has_customer": F.expr("copies IS NOT NULL"), "customer_region": region_or_other()}
+    wanted = {name: column for name, column in derived.items() if name in attributes}
+    return joined.withColumns({**wanted, "copies": F.expr("coalesce(copies, 1)")})
 
 
 def delivered_orders(clean: Layer, *attributes: str) -> DataFrame:
     """Per delivered ``order_id`` and values of ``attributes``, the facts that each of its items makes: ``copies``.
 
-    An attribute is a clean order column, ``customer_state``, ``customer_region`` or ``has_customer``.
+    An attribute is a clean order column or one of those of `with_customer_copies`.
     """
     of_customer = [name for name in attributes if name in _CUSTOMER_ATTRIBUTES]
     orders = with_customer_copies(clean.orders.where(is_delivered()), clean.customers, *of_customer)
@@ -71,7 +76,7 @@ def weigh(measured: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def order_sales(clean: Layer, *attributes: str) -> DataFrame:
-    """Delivered sales per order, with `MEASURES` and the ``attributes`` of `delivered_orders`."""
+    """Delivered sales with `MEASURES`, in one row per order and values of the ``attributes`` of `delivered_orders`."""
     return weigh(totals_by(with_measures(clean.order_items), "order_id"), delivered_orders(clean, *attributes))
 
 

@@ -19,7 +19,7 @@ from ordermart.plans.facts import keyed_context, keyed_facts
 from ordermart.plans.reports import month_report
 from ordermart.plans.sales import MEASURES, delivered_orders, weigh, with_measures
 from ordermart.schemas import ARRIVAL, DIMENSIONS, FACT, NATURAL_KEYS, PURCHASED_AT, STAR, ddl
-from ordermart.session import run_together
+from ordermart.session import run_together, shuffle_partitions
 from ordermart.sources import files
 from ordermart.sources.shop import Layer, read_staged
 from ordermart.sources.store import TableStore
@@ -105,7 +105,7 @@ def match_items_with_orders(
     salting_file = streams.store.path(f"checkpoints/{name}_salting.json")
     salting = files.read_json(streams.spark, salting_file)
     if salting is None:
-        salting = {**find_hot_orders(), "lanes": 4 * int(streams.spark.conf.get("spark.sql.shuffle.partitions"))}
+        salting = {**find_hot_orders(), "lanes": 4 * shuffle_partitions(streams.spark)}
         files.write_json(streams.spark, salting_file, salting)
 
     item_side = price_items(where_present(items, "order_id")).selectExpr(

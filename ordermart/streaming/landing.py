@@ -31,7 +31,7 @@ def _log_entries(export: Export) -> DataFrame:
     return export.records.groupBy(*csv.FILE).agg(
         F.count_if(accepted).alias("accepted_rows"),
         F.count_if(~accepted).alias("rejected_rows"),
-        count_if(accepted, csv.missing_fields()).alias("null_fields"),
+        count_if(accepted, csv.missing_values()).alias("null_fields"),
         F.max("line_id").alias("last_line_id"),
     )
 

@@ -11,7 +11,7 @@ from ordermart import cli
 from ordermart.jobs import refresh
 from ordermart.jobs.audit import run_audit
 from ordermart.jobs.extract import extract_profile
-from ordermart.jobs.refresh import STAGES, StarNotPublished, run_refresh
+from ordermart.jobs.refresh import STAGES, StarNotPublished, full_refresh, run_refresh
 from ordermart.jobs.warehouse import Warehouse, warehouse_reload
 from ordermart.plans.cleaning import read_clean
 from ordermart.plans.facts import build_star
@@ -155,12 +155,15 @@ def test_a_named_stage_runs_alone_and_makes_later_ones_due(spark, tmp_path, monk
     assert run_refresh(spark, "another", str(tmp_path)) == list(STAGES)
 
 
-def test_overlong_text_stops_the_refresh_and_leaves_the_star(spark, copy, tmp_path):
+def test_overlong_text_stops_the_refresh_and_leaves_the_star(spark, copy, tmp_path, caplog):
     customers = shops.CORNER_SHOP["customers"] + "c5,lima,much too long\n"
     export = shops.write_csv_files(tmp_path / "export", {**shops.CORNER_SHOP, "customers": customers})
-    with pytest.raises(StarNotPublished):
+    with pytest.raises(StarNotPublished) as refusal:
         run_refresh(spark, export, copy.store.root)
-    assert copy.row_counts() == ROW_COUNTS
+    assert Warehouse(refusal.value.held_back).row_counts()["dim_customer"] == 5
+    assert rows_of(full_refresh(spark, export, copy.store.root)) == REPORTS["monthly_revenue"]
+    assert "was not published" in caplog.text
+    assert copy.row_counts() == ROW_COUNTS and not copy.store.exists("report_monthly_revenue")
 
 
 def test_a_refused_load_still_describes_the_new_tables(spark, copy, tmp_path):
