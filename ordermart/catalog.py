@@ -53,6 +53,7 @@ _FUNCTIONS = (
     staging.csv_rejects,
     warehouse.warehouse_reload,
     warehouse.warehouse_reset,
+    warehouse.star_integrity_check,
     wide_export.sales_wide_export,
     delivery_models.delivery_days_model,
     delivery_models.late_delivery_risk,

@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.catalog import QUERIES
-from ordermart.jobs.refresh import STAGES, run_refresh
+from ordermart.jobs.database import copy_tables
+from ordermart.jobs.refresh import STAGES, ExportOptions, run_refresh
 from ordermart.jobs.warehouse import Warehouse
 from ordermart.schemas import STAR
 from ordermart.session import build_session
+from ordermart.sources.jdbc import SETTING_PREFIX, Database
 from ordermart.sources.store import TableStore
 
 
@@ -29,7 +31,8 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    run_refresh(spark, arguments.input_dir, arguments.output_dir, arguments.stage, arguments.database)
+    options = ExportOptions(multiline=arguments.multiline, time_pattern=arguments.time_pattern)
+    run_refresh(spark, arguments.input_dir, arguments.output_dir, arguments.stage, options, arguments.database)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -43,6 +46,14 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.statement), arguments)
 
 
+def _copy(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    database = Database.configured(spark)
+    if database is None:
+        raise SystemExit(f"Set {SETTING_PREFIX}url to the database that should get the tables.")
+    store = TableStore(spark, arguments.output_dir)
+    copy_tables({name: store.read(name) for name in arguments.tables}, database)
+
+
 def _truncate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _warehouse(spark, arguments).truncate(arguments.table)
 
@@ -68,6 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[stored], help="load a CSV export through to the reports")
     refresh.add_argument("input_dir", help="folder of the CSV export")
     refresh.add_argument("--stage", choices=list(STAGES), help="run only this stage")
+    refresh.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+    refresh.add_argument("--time-pattern", help="another Spark datetime pattern that order times may have")
     refresh.set_defaults(action=_refresh)
 
     run = commands.add_parser("run", parents=[shown], help="run a named query or job")
@@ -80,6 +93,11 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)
 
+    copy = commands.add_parser("copy-to-database", help="replace tables in the configured JDBC database")
+    copy.add_argument("tables", nargs="*", default=list(STAR), help="stored tables; by default those of the star")
+    copy.add_argument("--output-dir", required=True, help="folder of the warehouse's tables")
+    copy.set_defaults(action=_copy)
+
     truncate = commands.add_parser("truncate", parents=[stored], help="empty a star table and those that refer to it")
     truncate.add_argument("table", choices=list(STAR))
     truncate.set_defaults(action=_truncate)

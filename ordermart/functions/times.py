@@ -20,6 +20,14 @@ def parse_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_TIME_SHAPE), text.try_cast("timestamp_ntz"))
 
 
+def rewrite_time(text: ColumnOrName, pattern: str) -> Column:
+    """Rewrite text in a Spark datetime ``pattern`` into the form that `parse_time` reads; other text stays."""
+    # Of Spark's parsers, only those for records both skip the time zone and give null instead of an error.
+    record = F.to_json(F.struct(as_column(text).alias("time")))
+    parsed = F.from_json(record, "time timestamp_ntz", {"timestampNTZFormat": pattern})["time"]
+    return F.coalesce(F.substring_index(parsed.cast("string"), ".", 1), text)
+
+
 def time_literal(moment: date) -> Column:
     """A constant wall-clock time; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -10,7 +10,7 @@ from ordermart.plans.customers import ADDRESS, address_versions
 from ordermart.plans.dimensions import customer_dimension
 from ordermart.schemas import STAR
 from ordermart.sources.partitioned import PartitionedTable
-from ordermart.sources.shop import read_source, read_staged
+from ordermart.sources.shop import read_regions, read_source, read_staged
 from ordermart.sources.store import TableStore
 
 REFUSED = "refused_customer_updates"
@@ -58,7 +58,7 @@ def dim_customer_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     table = current_customers(TableStore.for_job(spark, output_dir, "customers"))
     if not table.exists():
         table.create(customer_dimension(read_clean(spark, data_dir)).withColumn("change_type", F.lit("kept")))
-    merge_customers(table, read_source(spark, data_dir, "customer_updates"), read_source(spark, data_dir, "state_regions"))
+    merge_customers(table, read_source(spark, data_dir, "customer_updates"), read_regions(spark, data_dir))
     return table.read().select(*_DIMENSION.columns, "change_type")
 
 

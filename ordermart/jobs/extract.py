@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ordermart.operators.frames import constant_rows
 from ordermart.operators.ranking import top_per_group
 from ordermart.schemas import INPUTS
-from ordermart.sources import csv, files
-from ordermart.sources.shop import read_source, source_path
+from ordermart.sources import csv
+from ordermart.sources.shop import has_source, read_source
 
 log = logging.getLogger(__name__)
 
@@ -18,7 +18,7 @@ PREVIEW_RECORDS = 2
 
 def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the export in ``data_dir``: its ``export_lines`` table if there is one, else its CSV files."""
-    if files.exists(spark, source_path(data_dir, "export_lines")):
+    if has_source(spark, data_dir, "export_lines"):
         return read_source(spark, data_dir, "export_lines")
     return csv.read_lines(spark, data_dir, INPUTS)
 

@@ -2,28 +2,41 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.jobs.audit import run_audit
-from ordermart.jobs.clean_layer import CLEAN, load_clean_layer
+from ordermart.jobs.clean_layer import load_clean_layer
 from ordermart.jobs.extract import read_export
-from ordermart.jobs.staging import STAGING, load_staging
+from ordermart.jobs.staging import load_staging
 from ordermart.jobs.warehouse import CHECKS, Warehouse
-from ordermart.plans.cleaning import default_regions
+from ordermart.plans.cleaning import rewrite_order_times
 from ordermart.plans.reports import star_reports
+from ordermart.schemas import CLEAN, REPORT, STAGING
 from ordermart.session import run_together
-from ordermart.sources import files
-from ordermart.sources.shop import read_source, source_path
+from ordermart.sources import csv, files
+from ordermart.sources.shop import Layer, read_regions
 from ordermart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-REPORT = "report_"
 HELD_BACK = "unpublished"
 _PROGRESS = "refresh_progress.json"
 
 
+@dataclass(frozen=True)
+class ExportOptions:
+    """How an export departs from the usual form.
+
+    With ``multiline``, quoted fields may hold line breaks. ``time_pattern`` is a Spark datetime pattern
+    that order times may have besides ``yyyy-MM-dd HH:mm:ss``.
+    """
+
+    multiline: bool = False
+    time_pattern: str | None = None
+
+
 class StarNotPublished(RuntimeError):
     """The new star breaks a constraint. The previous star and its reports are still in place.
 
@@ -35,42 +48,52 @@ class StarNotPublished(RuntimeError):
         self.held_back = held_back
 
 
-def _stage(input_dir: str, warehouse: Warehouse) -> None:
-    load_staging(read_export(warehouse.spark, input_dir), warehouse.store)
+def store_reports(warehouse: Warehouse) -> None:
+    """Compute the five reports from a stored star, and store them beside it."""
+    reports = star_reports(warehouse.tables())
+    run_together(warehouse.spark, lambda name: warehouse.store.replace(REPORT + name, reports[name]), reports)
 
 
-def _audit(input_dir: str, warehouse: Warehouse) -> None:
-    run_audit(warehouse.store.layer(STAGING), warehouse.store)
+@dataclass(frozen=True)
+class _Run:
+    input_dir: str
+    options: ExportOptions
+    store: TableStore
+    warehouse: Warehouse
 
+    def _staged(self) -> Layer:
+        staged, pattern = self.store.layer(STAGING), self.options.time_pattern
+        return staged.replacing(orders=rewrite_order_times(staged.orders, pattern)) if pattern else staged
 
-def _clean(input_dir: str, warehouse: Warehouse) -> None:
-    spark = warehouse.spark
-    supplied = files.exists(spark, source_path(input_dir, "state_regions"))
-    regions = read_source(spark, input_dir, "state_regions") if supplied else default_regions(spark)
-    load_clean_layer(warehouse.store.layer(STAGING), regions, warehouse.store)
+    def stage(self) -> None:
+        lines = read_export(self.store.spark, self.input_dir)
+        load_staging(csv.join_broken_lines(lines) if self.options.multiline else lines, self.store)
 
+    def audit(self) -> None:
+        run_audit(self._staged(), self.store)
 
-def _load(input_dir: str, warehouse: Warehouse) -> None:
-    result = warehouse.load(warehouse.store.layer(CLEAN))
-    if not result.published:
-        held_back = Warehouse(TableStore(warehouse.spark, warehouse.store.path(HELD_BACK)))
-        held_back.replace(result.star)
-        _report(input_dir, held_back)
-        raise StarNotPublished(warehouse.store.path(CHECKS), held_back.store)
+    def clean(self) -> None:
+        load_clean_layer(self._staged(), read_regions(self.store.spark, self.input_dir), self.store)
 
+    def load(self) -> None:
+        result = self.warehouse.load(self.store.layer(CLEAN))
+        if not result.published:
+            held_back = Warehouse(TableStore(self.store.spark, self.store.path(HELD_BACK)))
+            held_back.replace(result.star)
+            store_reports(held_back)
+            raise StarNotPublished(self.store.path(CHECKS), held_back.store)
 
-def _report(input_dir: str, warehouse: Warehouse) -> None:
-    reports = star_reports(warehouse.tables())
-    run_together(warehouse.spark, lambda name: warehouse.store.replace(REPORT + name, reports[name]), reports)
+    def report(self) -> None:
+        store_reports(self.warehouse)
 
 
 # The stages in order. Each reads only what earlier ones stored, and replaces its own tables.
-STAGES: dict[str, Callable[[str, Warehouse], None]] = {
-    "staging": _stage,
-    "audit": _audit,
-    "cleaning": _clean,
-    "warehouse": _load,
-    "reports": _report,
+STAGES: dict[str, Callable[[_Run], None]] = {
+    "staging": _Run.stage,
+    "audit": _Run.audit,
+    "cleaning": _Run.clean,
+    "warehouse": _Run.load,
+    "reports": _Run.report,
 }
 
 # The stage whose tables each stage reads.
@@ -78,7 +101,12 @@ _READS_FROM = {"audit": "staging", "cleaning": "staging", "warehouse": "cleaning
 
 
 def run_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str, stage: str | None = None, database: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    stage: str | None = None,
+    options: ExportOptions | None = None,
+    database: str | None = None,
 ) -> list[str]:
     """Run the named stage or all that are due, and return the names of those that ran.
 
@@ -88,15 +116,16 @@ def run_refresh(
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"There is no stage {stage!r}; choose from {', '.join(STAGES)}.")
-    warehouse = Warehouse(TableStore(spark, output_dir), database)
-    progress_file = warehouse.store.path(_PROGRESS)
-    progress = files.read_json(spark, progress_file) or {}
-    finished = progress["finished"] if progress.get("input") == input_dir else []
+    store = TableStore(spark, output_dir)
+    run = _Run(input_dir, options or ExportOptions(), store, Warehouse(store, database))
+    source = {"folder": input_dir, **asdict(run.options)}
+    progress = files.read_json(spark, store.path(_PROGRESS)) or {}
+    finished = progress["finished"] if progress.get("input") == source else []
     if stage in _READS_FROM and _READS_FROM[stage] not in finished:
         raise RuntimeError(f"Stage {stage} needs stage {_READS_FROM[stage]} to have finished on this input.")
 
     def record(names: list[str]) -> list[str]:
-        files.write_json(spark, progress_file, {"input": input_dir, "finished": names})
+        files.write_json(spark, store.path(_PROGRESS), {"input": source, "finished": names})
         return names
 
     order = list(STAGES)
@@ -106,7 +135,7 @@ def run_refresh(
         log.info("Stage %s", name)
         finished = record([earlier for earlier in order[: order.index(name)] if earlier in finished])
         try:
-            STAGES[name](input_dir, warehouse)
+            STAGES[name](run)
         except StarNotPublished:
             record([])
             raise

@@ -1,19 +1,3 @@
-SELECT table_name, row_count, nullif(row_count, 0) AS max_key, overlong_rows, sum(overlong_rows) OVER () = 0 AS published
-FROM (
-    SELECT 'dim_customer' AS table_name, count(*) AS row_count, count(*) FILTER (
-        WHERE length(customer_id) > 255 OR length(customer_city) > 255 OR length(customer_state) > 10
-            OR length(customer_region) > 50
-    ) AS overlong_rows
-    FROM customer_dimension
-    UNION ALL
-    SELECT 'dim_product', count(*), count(*) FILTER (WHERE length(product_id) > 255 OR length(product_category_name) > 255)
-    FROM product_dimension
-    UNION ALL
-    SELECT 'dim_date', count(*), 0 FROM date_dimension
-    UNION ALL
-    SELECT 'dim_location', count(*),
-        count(*) FILTER (WHERE length(customer_city) > 255 OR length(customer_state) > 10 OR length(customer_region) > 50)
-    FROM location_dimension
-    UNION ALL
-    SELECT 'fact_sales', count(*), count(*) FILTER (WHERE length(order_id) > 255 OR length(order_status) > 50) FROM facts
-)
+SELECT table_name, row_count, nullif(row_count, 0) AS max_key, overlong_rows,
+    sum(overlong_rows) OVER () = 0 AS published
+FROM star_sizes

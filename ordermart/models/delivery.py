@@ -25,7 +25,7 @@ from ordermart.plans.sales import is_delivered
 from ordermart.schemas import DELIVERED_AT, PROMISED_AT, PURCHASED_AT
 from ordermart.sources import files
 from ordermart.sources.scratch import materialize
-from ordermart.sources.shop import Layer, read_source, read_staged
+from ordermart.sources.shop import Layer, read_regions, read_staged
 from ordermart.sources.store import TableStore
 
 # Orders bought before this day train the models, and the later ones are scored.
@@ -85,7 +85,7 @@ def predict_days(model: PipelineModel, orders: DataFrame) -> DataFrame:
 
 def train_risk_model(delivered: DataFrame) -> PipelineModel:
     """Learn the probability of ``was_late``."""
-    learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
+    learner = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30)
     return _fit(delivered, F.col("was_late").cast("double"), learner, prior_labels=(0.0, 1.0))
 
 
@@ -96,7 +96,7 @@ def predict_risk(model: PipelineModel, orders: DataFrame) -> DataFrame:
 
 def _split_deliveries(spark: SparkSession, data_dir: str, known: str, training_end: date) -> tuple[DataFrame, DataFrame]:
     """The delivered orders whose outcome is ``known``: those for training, and the later ones."""
-    orders = purchase_features(read_staged(spark, data_dir), read_source(spark, data_dir, "state_regions"))
+    orders = purchase_features(read_staged(spark, data_dir), read_regions(spark, data_dir))
     outcomes = where_present(orders.where(is_delivered()), PURCHASED_AT).select(
         "order_id",
         *_FEATURES,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.joins import lookup
 from ordermart.plans.cleaning import clean
 from ordermart.plans.entities import first_rows
-from ordermart.sources.shop import Layer, read_source, read_staged
+from ordermart.sources.shop import Layer, read_regions, read_staged
 
 
 def freight_tariffs(staged: Layer, regions: DataFrame) -> DataFrame:
@@ -37,4 +37,4 @@ def freight_tariffs(staged: Layer, regions: DataFrame) -> DataFrame:
 
 def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's base freight and charge per kilogram."""
-    return freight_tariffs(read_staged(spark, data_dir), read_source(spark, data_dir, "state_regions"))
+    return freight_tariffs(read_staged(spark, data_dir), read_regions(spark, data_dir))

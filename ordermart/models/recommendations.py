@@ -57,7 +57,8 @@ def product_families(purchases: DataFrame, passes: int = 2) -> DataFrame:
     families = members.groupBy("item").agg(F.count("*").alias("orders")).withColumn("family", F.col("item"))
     for _ in range(passes):
         volumes = families.groupBy("family").agg(F.sum("orders").alias("volume"))
-        voters = lookup(members, lookup(families, volumes, ["family"], "inner"), ["item"], "inner")
+        sized = lookup(families, volumes, ["family"], "inner")
+        voters = materialize(lookup(members, sized, ["item"], "inner"), "voters")
         elected = (
             voters.groupBy("basket", "family", "volume")
             .count()
@@ -106,10 +107,10 @@ def recommend(purchases: DataFrame, families: DataFrame, count: int = 10) -> Dat
     )
     offers = join_matching_nulls(interests, shelves, ["shelf", "page"], "inner").where("rank < depth")
     scores = (
-        union_all([offers.selectExpr("person", "item", "interest * share AS score"), owned])
+        union_all([offers.selectExpr("person", "item", "interest * share AS score"), owned.drop("family")])
         .groupBy("person", "item")
-        .agg(F.sum("score").alias("score"), F.count("family").alias("owned"))
-        .where("owned = 0")
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where("NOT is_owned")
     )
     return top_per_group(scores, ["person"], [F.desc("score"), "item"], count).select("person", "position", "item")
 

@@ -3,19 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.business import ORDER_STATUSES, OTHER_REGION, PRICE_BANDS, REGION_STATES, UNKNOWN_CATEGORY, WEIGHT_BANDS
+from ordermart.business import ORDER_STATUSES, OTHER_REGION, PRICE_BANDS, UNKNOWN_CATEGORY, WEIGHT_BANDS
 from ordermart.functions.text import title_case
-from ordermart.functions.times import elapsed_days, parse_time
-from ordermart.operators.frames import constant_rows, nan_to_null
+from ordermart.functions.times import elapsed_days, parse_time, rewrite_time
+from ordermart.functions.values import Bands
+from ordermart.operators.frames import nan_to_null
 from ordermart.operators.joins import lookup
 from ordermart.schemas import DELIVERED_AT, ORDER_TIMES, PURCHASED_AT
-from ordermart.sources.shop import Layer, read_source, read_staged
-
-
-def default_regions(spark: SparkSession) -> DataFrame:
-    """The built-in lookup from ``state_code`` to ``region_name``."""
-    pairs = [{"state_code": code, "region_name": region} for region, codes in REGION_STATES.items() for code in codes]
-    return constant_rows(spark, pairs)
+from ordermart.sources.shop import Layer, read_regions, read_source, read_staged
 
 
 def region_or_other() -> Column:
@@ -50,7 +45,7 @@ def standardise_customers(customers: DataFrame, regions: DataFrame) -> DataFrame
     return located.withColumn("customer_region", region_or_other())
 
 
-def repair_products(products: DataFrame) -> DataFrame:
+def repair_products(products: DataFrame, bands: Bands = WEIGHT_BANDS) -> DataFrame:
     """Fill missing categories, replace weights of zero or less by the mean, and add ``weight_category``.
 
     A weight that is null is unknown rather than wrong, and stays null.
@@ -60,9 +55,13 @@ def repair_products(products: DataFrame) -> DataFrame:
     products = nan_to_null(products)
     weight = F.col("product_weight_g")
     repaired = F.when(weight <= 0, products.agg(mean_valid_weight()).scalar()).otherwise(weight)
-    return products.withColumns({"product_category_name": category_or_unknown(), "product_weight_g": repaired}).withColumn(
-        "weight_category", WEIGHT_BANDS.label(weight)
-    )
+    products = products.withColumns({"product_category_name": category_or_unknown(), "product_weight_g": repaired})
+    return products.withColumn("weight_category", bands.label(weight))
+
+
+def rewrite_order_times(orders: DataFrame, pattern: str) -> DataFrame:
+    """Prepare staged orders whose times follow another datetime ``pattern`` for the audit and for cleaning."""
+    return orders.withColumns({name: rewrite_time(name, pattern) for name in orders.columns if name in ORDER_TIMES})
 
 
 def parse_orders(orders: DataFrame) -> DataFrame:
@@ -82,9 +81,9 @@ def parse_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def price_items(items: DataFrame) -> DataFrame:
+def price_items(items: DataFrame, bands: Bands = PRICE_BANDS) -> DataFrame:
     """Add ``total_amount``, which is price plus freight, and the ``price_category`` of the price alone."""
-    derived = {"total_amount": F.col("price") + F.col("freight_value"), "price_category": PRICE_BANDS.label("price")}
+    derived = {"total_amount": F.col("price") + F.col("freight_value"), "price_category": bands.label("price")}
     return nan_to_null(items).withColumns(derived)
 
 
@@ -101,7 +100,7 @@ def clean(staged: Layer, regions: DataFrame) -> Layer:
 
 def read_clean(spark: SparkSession, data_dir: str) -> Layer:
     """The clean layer over the source tables in ``data_dir``."""
-    return clean(read_staged(spark, data_dir), read_source(spark, data_dir, "state_regions"))
+    return clean(read_staged(spark, data_dir), read_regions(spark, data_dir))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,11 @@ from dataclasses import dataclass, field
 # A row's place in arrival order. The first row of an id is the one with the lowest value.
 ARRIVAL = "ingest_seq"
 
+# What the names of the stored tables of each layer start with.
+STAGING = "stg_"
+CLEAN = "clean_"
+REPORT = "report_"
+
 PURCHASED_AT = "order_purchase_timestamp"
 APPROVED_AT = "order_approved_at"
 SHIPPED_AT = "order_delivered_carrier_date"

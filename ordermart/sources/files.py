@@ -6,26 +6,27 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     return system.exists(path)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     system.mkdirs(path)
 
 
 def read_json(spark: SparkSession, location: str) -> Any:
     """The value in a small control file; None if there is no file or its writing was cut short."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     if not system.exists(path):
         return None
     stream = system.open(path)
@@ -39,7 +40,7 @@ def read_json(spark: SparkSession, location: str) -> Any:
 
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
     """Set the value in a small control file."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.create(path, True)
     try:
         stream.write(json.dumps(value).encode())

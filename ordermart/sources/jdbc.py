@@ -7,13 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.frames import nan_to_null
-from ordermart.sources.scratch import runs_in_one_process
 
 # Session settings with this prefix are options of Spark's JDBC source: url, user, password and so on.
 SETTING_PREFIX = "spark.ordermart.jdbc."
 
 # ``numPartitions`` is the most connections that one table uses at a time.
-_DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
+_DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
 @dataclass(frozen=True)
@@ -24,16 +23,19 @@ class Database:
     options: Mapping[str, str] = field(repr=False)
 
     @classmethod
-    def configured(cls, spark: SparkSession) -> "Database":
-        """The database that the session's settings name or, in local mode without any, a new embedded one."""
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTING_PREFIX): value for key, value in settings if key.startswith(SETTING_PREFIX)}
-        return cls(spark, options) if "url" in options else cls.embedded(spark)
+    def configured(cls, spark: SparkSession) -> "Database | None":
+        """The database that the session's settings name, if they do."""
+        options = {
+            key.removeprefix(SETTING_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTING_PREFIX)
+        }
+        return cls(spark, options) if "url" in options else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside this process. It needs no server, and no other process can see it."""
-        if not runs_in_one_process(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SETTING_PREFIX}url to a database that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="ordermart-derby-")
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")

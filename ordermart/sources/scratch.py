@@ -6,12 +6,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from ordermart.sources import files
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, where all tasks share one process and its disk."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 @functools.cache
@@ -20,11 +17,11 @@ def _local_folder() -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only local mode may do without one."""
+    """The folder named by ``spark.checkpoint.dir``; only a session on a single machine may do without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not runs_in_one_process(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return _local_folder()
 
@@ -39,8 +36,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of executors. Later steps also get column
     pruning and the table's true size, from which Spark decides whether it may broadcast it.
+    The table gets a new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     location = new_folder(spark, label)
-    rows.write.parquet(location)
+    rows.write.mode("errorifexists").parquet(location)
+    system, path = files.locate(spark, location)
+    system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(location)

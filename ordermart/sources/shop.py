@@ -1,12 +1,18 @@
-"""The shop's source tables: a folder that holds one ``<table>.parquet`` file or folder for each."""
+"""The shop's source tables.
+
+A source folder holds one ``<table>.parquet`` file or folder for each. The output folder of a refresh
+serves as one too: its staging tables stand in for the four ``raw_`` tables.
+"""
 
 import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators.frames import nan_to_null
-from ordermart.schemas import SOURCE_COLUMNS, ddl
+from ordermart.business import REGION_STATES
+from ordermart.operators.frames import constant_rows, nan_to_null
+from ordermart.schemas import SOURCE_COLUMNS, STAGING, ddl
+from ordermart.sources import files
 
 
 class Layer:
@@ -43,9 +49,15 @@ class Layer:
         return Layer(lambda name: tables[name] if name in tables else self[name])
 
 
-def source_path(data_dir: str, name: str) -> str:
+def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a source table lies."""
-    return f"{data_dir}/{name}.parquet"
+    own, staged = f"{data_dir}/{name}.parquet", f"{data_dir}/{STAGING}{name.removeprefix('raw_')}"
+    return staged if not files.exists(spark, own) and files.exists(spark, staged) else own
+
+
+def has_source(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds a source table."""
+    return files.exists(spark, source_path(spark, data_dir, name))
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
@@ -55,9 +67,22 @@ def read_source(spark: SparkSession, data_dir: str, name: str, as_stored: bool =
     ``as_stored`` it has the columns of its files, be they more or fewer.
     """
     reader = spark.read if as_stored else spark.read.schema(ddl(SOURCE_COLUMNS[name]))
-    return nan_to_null(reader.parquet(source_path(data_dir, name)))
+    return nan_to_null(reader.parquet(source_path(spark, data_dir, name)))
 
 
 def read_staged(spark: SparkSession, data_dir: str, as_stored: bool = False) -> Layer:
     """The four ``raw_`` tables: typed, but not cleaned."""
     return Layer(lambda name: read_source(spark, data_dir, f"raw_{name}", as_stored))
+
+
+def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookup from ``state_code`` to ``region_name``: the folder's own, or else the built-in one."""
+    if has_source(spark, data_dir, "state_regions"):
+        return read_source(spark, data_dir, "state_regions")
+    return default_regions(spark)
+
+
+def default_regions(spark: SparkSession) -> DataFrame:
+    """The built-in lookup from ``state_code`` to ``region_name``."""
+    pairs = [{"state_code": code, "region_name": region} for region, codes in REGION_STATES.items() for code in codes]
+    return constant_rows(spark, pairs)

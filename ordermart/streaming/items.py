@@ -23,7 +23,8 @@ from ordermart.session import run_together, shuffle_partitions
 from ordermart.sources import files
 from ordermart.sources.shop import Layer, read_staged
 from ordermart.sources.store import TableStore
-from ordermart.streaming.runner import BatchTable, Streams, batch_folder
+from ordermart.streaming.runner import Streams
+from ordermart.streaming.tables import BatchTable, batch_folder
 
 _MONTH_TOTALS = {
     "item_count": "bigint",

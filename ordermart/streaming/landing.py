@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.values import count_if
-from ordermart.jobs.staging import STAGING, Export
+from ordermart.jobs.staging import Export
 from ordermart.operators.frames import union_all
 from ordermart.operators.joins import without_match
-from ordermart.schemas import INPUTS
+from ordermart.schemas import INPUTS, STAGING
 from ordermart.session import run_together
-from ordermart.sources import csv, files
-from ordermart.sources.shop import Layer, source_path
+from ordermart.sources import csv
+from ordermart.sources.shop import Layer, has_source
 from ordermart.sources.store import TableStore
-from ordermart.streaming.runner import BATCH, BatchTable, Streams, batch_folder
+from ordermart.streaming.runner import Streams
+from ordermart.streaming.tables import BATCH, BatchTable, batch_folder
 
 _LOG_COLUMNS = {
     "file_kind": "string",
@@ -47,11 +48,11 @@ def land_files(streams: Streams, data_dir: str) -> Callable[[], DataFrame]:
     Files arrive in the ``export_lines`` table of ``data_dir`` if it has one, else in its subfolders named
     after the four inputs. A file must arrive whole. One whose name is in the log is not loaded again.
     """
-    as_table = files.exists(streams.spark, source_path(data_dir, "export_lines"))
+    as_table = has_source(streams.spark, data_dir, "export_lines")
     load_log = BatchTable(streams.store, "load_log", _LOG_COLUMNS)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        earlier = load_log.batches().where(F.col(BATCH) < batch_id)
+        earlier = load_log.batches(range(batch_id))
         lines = batch if as_table else csv.number_lines(batch, after=earlier.agg(F.max("last_line_id")).first()[0] or 0)
         export = Export(without_match(lines, earlier, csv.FILE))
         tables = {**export.tables(), load_log.name: _log_entries(export)}

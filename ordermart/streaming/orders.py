@@ -15,7 +15,7 @@ from ordermart.operators.frames import where_present
 from ordermart.operators.joins import lookup
 from ordermart.plans.cleaning import parse_orders, read_clean, region_or_other, standard_status
 from ordermart.plans.entities import first_rows
-from ordermart.plans.quality import PARSE_RULE, STATUS_RULE, TRADING_RULES
+from ordermart.plans.quality import PARSE_RULE, STATUS_RULE, period_rules
 from ordermart.plans.sales import is_delivered
 from ordermart.schemas import PURCHASED_AT, VERSION
 from ordermart.sources.shop import Layer
@@ -29,7 +29,7 @@ def watch_order_quality(streams: Streams, orders: DataFrame) -> Callable[[], Dat
         "null_order_ids": rules.not_null("order_id"),
         "null_customer_ids": rules.not_null("customer_id"),
         "invalid_statuses": [STATUS_RULE],
-        "out_of_range": list(TRADING_RULES),
+        "out_of_range": period_rules(),
     }
     faults["failed_rows"] = [PARSE_RULE, *(rule for checks in faults.values() for rule in checks)]
     counts = orders.groupBy(month_start(parse_time(PURCHASED_AT)).alias("purchase_month")).agg(

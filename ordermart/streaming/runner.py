@@ -1,4 +1,4 @@
-"""Starting streams, and the tables that they write.
+"""Starting streams.
 
 No job here uses a watermark. Rows arrive months late and some are dated decades ahead, so any watermark
 would drop real data. State therefore grows with the data, and is kept in RocksDB instead of on the heap.
@@ -11,14 +11,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from ordermart.operators.dedup import last_per_key
 from ordermart.operators.frames import conform, nan_to_null
 from ordermart.schemas import SOURCE_COLUMNS, ddl
 from ordermart.sources import files
 from ordermart.sources.shop import source_path
 from ordermart.sources.store import TableStore
-
-BATCH = "micro_batch"
+from ordermart.streaming.tables import KeyedTable
 
 # How much input a micro-batch takes per core, so that a long backlog is checkpointed as it is worked off.
 _BATCH_BYTES_PER_CORE = 256 << 20
@@ -34,32 +32,6 @@ _STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-class BatchTable:
-    """A table with one folder per micro-batch. A batch that runs again replaces its folder, so no row is doubled."""
-
-    def __init__(self, store: TableStore, name: str, columns: Mapping[str, str]):
-        self.store = store
-        self.name = name
-        self.columns = columns
-        files.make_folder(store.spark, store.path(name))
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        self.store.replace(batch_folder(self.name, batch_id), conform(rows, self.columns))
-
-    def batches(self) -> DataFrame:
-        """All rows, each with the number of its `BATCH`."""
-        return self.store.read(self.name, ddl({**self.columns, BATCH: "bigint"}))
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self.batches().drop(BATCH)
-
-
-def batch_folder(name: str, batch_id: int) -> str:
-    """The part of a table that one micro-batch writes."""
-    return f"{name}/{BATCH}={batch_id}"
-
-
 class Streams:
     """Runs streaming queries whose tables and checkpoints lie in one store, so that they resume after a stop.
 
@@ -83,7 +55,8 @@ class Streams:
         """A source table as a stream of its files. If not ``bounded``, a batch takes all that have arrived."""
         reader = self.reader() if bounded else self.spark.readStream
         # The file source takes a plain path for a folder; as a pattern it may also name a single file.
-        pattern = source_path(data_dir, f"{{{name}}}")
+        folder, _, table = source_path(self.spark, data_dir, name).rpartition("/")
+        pattern = f"{folder}/{{{table}}}"
         return nan_to_null(reader.schema(ddl(SOURCE_COLUMNS[name])).parquet(pattern))
 
     def start(self, name: str, stream: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append") -> None:
@@ -116,10 +89,10 @@ class Streams:
         return lambda: self.store.read(name, totals.schema)
 
     def keep_latest(self, name: str, totals: DataFrame, keys: Sequence[str]) -> Callable[[], DataFrame]:
-        """Store the groups that each batch of an aggregation changes; return a function that reads their latest rows."""
-        changes = BatchTable(self.store, name, dict(totals.dtypes))
-        self.start(name, totals, changes.write, mode="update")
-        return lambda: last_per_key(changes.batches(), keys, [BATCH]).drop(BATCH)
+        """Store the groups that each batch of an aggregation changes; return a function that reads the table."""
+        table = KeyedTable(self.store, name, dict(totals.dtypes), keys)
+        self.start(name, totals, table.update, mode="update")
+        return table.read
 
     @contextlib.contextmanager
     def _state_settings(self) -> Iterator[None]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermart.business import PRICE_BANDS
 from ordermart.functions.money import exact, rounded, rounded_mean
 from ordermart.functions.text import fold, title_case
-from ordermart.functions.times import elapsed_days, hour_start, month_name, parse_time
+from ordermart.functions.times import elapsed_days, hour_start, month_name, parse_time, rewrite_time
 from ordermart.functions.values import Bands, outside
 from tests.support import frame, rows_of
 
@@ -75,6 +75,12 @@ def test_times_of_any_year_are_parsed_and_subtracted(spark, pairs):
     assert rows_of(found) == [(start, (end - start).days) for start, end in pairs]
 
 
+def test_times_in_another_pattern_are_rewritten_and_other_text_stays(spark):
+    texts = ["15/10/2017 00:30", "30/02/2017 00:30", "2017-01-02 03:04:05", 'a "b"', "", None]
+    rewritten = apply(spark, "string", texts, lambda text: rewrite_time(text, "dd/MM/yyyy HH:mm"))
+    assert rewritten == ["2017-10-15 00:30:00", *texts[1:]]
+
+
 def test_a_change_of_clocks_has_no_effect(spark):
     skipped = datetime(2017, 10, 15, 0, 30)
     assert apply(spark, "timestamp_ntz", [skipped], hour_start) == [datetime(2017, 10, 15)]

@@ -1,6 +1,7 @@
 """The load from CSV files to reports, on a shop whose results were worked out by hand."""
 
 import logging
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -8,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import cli
+from ordermart.catalog import QUERIES
 from ordermart.jobs import refresh
 from ordermart.jobs.audit import run_audit
 from ordermart.jobs.extract import extract_profile
-from ordermart.jobs.refresh import STAGES, StarNotPublished, full_refresh, run_refresh
+from ordermart.jobs.refresh import STAGES, ExportOptions, StarNotPublished, full_refresh, run_refresh
 from ordermart.jobs.warehouse import Warehouse, warehouse_reload
 from ordermart.plans.cleaning import read_clean
 from ordermart.plans.facts import build_star
@@ -77,9 +79,22 @@ def report_texts(store):
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_have_the_right_rows_in_the_right_order(loaded, name):
     assert rows_of(star_reports(Warehouse(loaded).tables())[name]) == REPORTS[name]
+    assert rows_of(QUERIES[name](loaded.spark, loaded.root)) == REPORTS[name]
     assert_same_rows(loaded.read(f"report_{name}"), REPORTS[name])
 
 
+def test_an_export_may_have_line_breaks_and_another_time_format(spark, tmp_path):
+    orders = re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\3/\2/\1", shops.CORNER_SHOP["orders"])
+    products = shops.CORNER_SHOP["products"].replace("books", '"books,\n\nold and ""new"""')
+    export = shops.write_csv_files(tmp_path / "export", {**shops.CORNER_SHOP, "orders": orders, "products": products})
+    store = TableStore(spark, tmp_path / "out")
+    run_refresh(spark, export, store.root, options=ExportOptions(multiline=True, time_pattern="dd/MM/yyyy HH:mm:ss"))
+    for name, rows in REPORTS.items():
+        assert_same_rows(store.read(f"report_{name}"), rows)
+    assert store.read("quality_results").where("NOT passed").count() == 15
+    assert store.read("stg_products").count() == 6
+
+
 def test_reports_over_the_star_equal_those_over_the_sources(spread, messy_shop):
     for name, report in star_reports(build_star(read_clean(spread, messy_shop))).items():
         assert_matches_sql(report, messy_shop, specifications()[name])

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ordermart.jobs.database import copy_layer
+from ordermart.jobs.database import copy_tables
 from ordermart.jobs.extract import read_export
 from ordermart.jobs.staging import QUARANTINE, load_staging
+from ordermart.plans.dimensions import dim_date
 from ordermart.schemas import INPUTS
 from ordermart.sources import csv, jdbc, scratch
 from ordermart.sources.partitioned import PartitionedTable
@@ -53,6 +54,25 @@ def test_files_keep_their_line_order_when_cut_into_blocks(spark, tmp_path):
     assert read.select("line_id").distinct().count() == 1200
 
 
+def as_lines(spark, text):
+    rows = [(7 * number, "products", "a.csv", line) for number, line in enumerate(text.split("\n"))]
+    return frame(spark, "line_id bigint, file_kind string, file_name string, line_text string", rows)
+
+
+def test_records_with_line_breaks_are_joined_across_partitions(spread):
+    records = [[str(n), 'a "b",\n' * (n % 7), "\n\n" if n % 2 else "c"] for n in range(60)] + [["long", "x\n" * 400, ""]]
+    text = io.StringIO()
+    python_csv.writer(text, lineterminator="\n").writerows([["id", "text", "more"], *records])
+    lines = csv.join_broken_lines(as_lines(spread, text.getvalue()))
+    found = csv.records(lines, csv.file_headers(lines)).orderBy("line_id").select("fields")
+    assert rows_of(found) == [(record,) for record in records]
+
+
+def test_a_quote_that_is_never_closed_is_reported(spark):
+    with pytest.raises(Exception, match="not closed in a.csv, line 2"):
+        csv.join_broken_lines(as_lines(spark, 'size\n5" nail\n' + "6\n" * csv.MAX_RECORD_LINES))
+
+
 def test_a_missing_input_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="orders.csv"):
         csv.read_lines(spark, str(tmp_path), ["orders"])
@@ -120,17 +140,20 @@ def test_a_cluster_never_falls_back_to_a_local_folder_or_database(spark, monkeyp
     with pytest.raises(RuntimeError, match="spark.never.set"):
         scratch.shared_folder(spark)
     with pytest.raises(RuntimeError, match="spark.ordermart.jdbc.url"):
-        jdbc.Database.configured(spark)
+        jdbc.Database.embedded(spark)
 
 
 def test_the_configured_database_returns_exactly_what_was_last_written(spark, messy_shop, samples):
     session = spark.newSession()
     session.conf.set("spark.ordermart.jdbc.url", jdbc.Database.embedded(spark).options["url"])
     session.conf.set("spark.ordermart.jdbc.numPartitions", "3")
+    database = jdbc.Database.configured(session)
     for shop in (str(samples / "sf0.001"), messy_shop):
         staged = read_staged(session, shop)
-        copied = copy_layer(staged, jdbc.Database.configured(session), "stg_")
-        for name in INPUTS:
-            assert copied[name].dtypes == staged[name].dtypes
-            assert_same_rows(copied[name], rows_of(staged[name]))
-        assert copied.orders.select(F.spark_partition_id()).distinct().count() == 3
+        tables = {**{name: staged[name] for name in INPUTS}, "dim_date": dim_date(session, shop).where("year > 1900")}
+        copy_tables(tables, database)
+        for name, table in tables.items():
+            copied = database.read(name, split_by=table.columns[0])
+            assert copied.dtypes == table.dtypes
+            assert_same_rows(copied, rows_of(table))
+            assert copied.select(F.spark_partition_id()).distinct().count() == 3

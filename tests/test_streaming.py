@@ -14,8 +14,9 @@ from ordermart.streaming.items import match_items_with_orders
 from ordermart.streaming.landing import landed, stream_csv_landing
 from ordermart.streaming.orders import track_order_status
 from ordermart.streaming.runner import Streams
+from ordermart.streaming.tables import KeyedTable
 from tests import shops
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of
 
 STREAMED = {
     "stream_csv_landing": ["export_lines"],
@@ -88,6 +89,18 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_keyed_table_reads_only_from_its_last_snapshot(spark, tmp_path):
+    table = KeyedTable(TableStore(spark, tmp_path), "latest", {"key": "string", "n": "int"}, ["key"], snapshot_every=3)
+    assert table.read().isEmpty()
+    expected = {}
+    batches = [{"a": 1, None: 1}, {"b": 2}, {"a": 3, "b": 3}, {None: 4}, {"c": 5, "a": None}]
+    for number in (0, 0, 1, 2, 3, 3, 4):
+        table.update(frame(spark, "key string, n int", batches[number].items()), number)
+        expected.update(batches[number])
+        assert_same_rows(table.read(), expected.items())
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"micro_batch=3", "micro_batch=4"}
+
+
 def test_salted_orders_still_find_their_partners_after_a_restart(spark, tmp_path):
     deliveries = Deliveries(tmp_path / "shop", STREAMED["stream_order_item_match"])
     streams = Streams(TableStore(spark, tmp_path / "out"))
