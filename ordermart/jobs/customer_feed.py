@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.jobs.feeds import VERSION_COLUMNS, change_type, latest_updates, newer_than_stored, quarantine, replace_keys
+from ordermart.jobs.feeds import (
+    VERSION_COLUMNS,
+    change_type,
+    latest_updates,
+    newer_than_stored,
+    quarantine,
+    replace_keys,
+)
 from ordermart.operators.ordered import number_rows
 from ordermart.plans.cleaning import read_clean, standardise_customers
 from ordermart.plans.customers import ADDRESS, address_versions

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import cents
 from ordermart.functions.times import month_code
-from ordermart.jobs.feeds import VERSION_COLUMNS, change_type, latest_updates, newer_than_stored, quarantine, replace_keys
+from ordermart.jobs.feeds import (
+    VERSION_COLUMNS,
+    change_type,
+    latest_updates,
+    newer_than_stored,
+    quarantine,
+    replace_keys,
+)
 from ordermart.operators.frames import conform, union_all, where_present
 from ordermart.operators.joins import left_join_many, lookup
 from ordermart.plans.cleaning import parse_orders, read_clean
@@ -72,7 +79,8 @@ def merge_orders(table: PartitionedTable, updates: DataFrame) -> None:
 
 
 def _fact_items(clean: Layer) -> DataFrame:
-    return clean.order_items.selectExpr(f"{ARRIVAL} AS item_seq", "order_id", "order_item_id", "product_id", "total_amount")
+    columns = (f"{ARRIVAL} AS item_seq", "order_id", "order_item_id", "product_id", "total_amount")
+    return clean.order_items.selectExpr(*columns)
 
 
 def _fact_orders(orders: DataFrame, *more: str) -> DataFrame:
@@ -152,9 +160,8 @@ def orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     if not table.exists():
         table.create(first_rows(read_clean(spark, data_dir), "orders").withColumn("change_type", F.lit("kept")))
     merge_orders(table, read_source(spark, data_dir, "order_updates"))
-    return table.read().select(
-        "order_id", "customer_id", "order_status", PURCHASED_AT, DELIVERED_AT, "delivery_time_days", "updated_at", "change_type"
-    )
+    times = (PURCHASED_AT, DELIVERED_AT, "delivery_time_days", "updated_at")
+    return table.read().select("order_id", "customer_id", "order_status", *times, "change_type")
 
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ FROM (
         count(*) FILTER (WHERE regexp_full_match(value, '[+-]?[0-9]+')) AS integers,
         count(*) FILTER (WHERE regexp_full_match(value, '[+-]?([0-9]+\.[0-9]*|\.[0-9]+)')) AS decimals
     FROM (
-        SELECT file_kind, file_name, unnest(range(1, len(header) + 1)) AS position, unnest(header) AS name FROM csv_headers
+        SELECT file_kind, file_name, unnest(range(1, len(header) + 1)) AS position, unnest(header) AS name
+        FROM csv_headers
     )
     LEFT JOIN (SELECT * FROM csv_cells WHERE NOT too_long) USING (file_kind, file_name, position, name)
     GROUP BY ALL

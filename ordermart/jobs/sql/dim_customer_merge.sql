@@ -1,6 +1,7 @@
 WITH accepted AS (
     SELECT customer_id, title AS customer_city, upper(u.customer_state) AS customer_state,
-        coalesce(region_name, 'Other') AS customer_region, min(update_id) OVER (PARTITION BY customer_id) AS first_update
+        coalesce(region_name, 'Other') AS customer_region,
+        min(update_id) OVER (PARTITION BY customer_id) AS first_update
     FROM customer_updates u
     LEFT JOIN titles ON text = u.customer_city
     LEFT JOIN state_regions ON state_code = upper(u.customer_state)
@@ -11,7 +12,8 @@ WITH accepted AS (
 SELECT customer_key, customer_id, customer_city, customer_state, customer_region, 'kept' AS change_type
 FROM customer_dimension ANTI JOIN accepted USING (customer_id)
 UNION ALL
-SELECT customer_key, accepted.* EXCLUDE (first_update), 'updated' FROM accepted JOIN customer_dimension USING (customer_id)
+SELECT customer_key, accepted.* EXCLUDE (first_update), 'updated'
+FROM accepted JOIN customer_dimension USING (customer_id)
 UNION ALL
 SELECT (SELECT count(*) FROM customer_dimension) + row_number() OVER (ORDER BY first_update),
     * EXCLUDE (first_update), 'inserted'

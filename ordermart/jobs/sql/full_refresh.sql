@@ -1,6 +1,8 @@
-SELECT year(purchased_at)::INTEGER AS year, month(purchased_at)::INTEGER AS month, monthname(purchased_at) AS month_name,
+SELECT year(purchased_at)::INTEGER AS year, month(purchased_at)::INTEGER AS month,
+    monthname(purchased_at) AS month_name,
     round(sum(amount), 2)::DOUBLE AS total_revenue, count(DISTINCT order_id) AS total_orders,
-    sign(sum(amount)) * ((abs(sum(amount)) * 1000000)::HUGEINT // count(amount) + 5000) // 10000 / 100 AS avg_order_value,
+    sign(sum(amount)) * ((abs(sum(amount)) * 1000000)::HUGEINT // count(amount) + 5000) // 10000 / 100
+        AS avg_order_value,
     count(*) AS total_items_sold
 FROM (
     SELECT i.order_id, i.price::DECIMAL(26, 6) + i.freight_value::DECIMAL(26, 6) AS amount,

@@ -94,7 +94,7 @@ def predict_risk(model: PipelineModel, orders: DataFrame) -> DataFrame:
     return model.transform(orders).withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
-def _split_deliveries(spark: SparkSession, data_dir: str, known: str, training_end: date) -> tuple[DataFrame, DataFrame]:
+def _deliveries(spark: SparkSession, data_dir: str, known: str, training_end: date) -> tuple[DataFrame, DataFrame]:
     """The delivered orders whose outcome is ``known``: those for training, and the later ones."""
     orders = purchase_features(read_staged(spark, data_dir), read_regions(spark, data_dir))
     outcomes = where_present(orders.where(is_delivered()), PURCHASED_AT).select(
@@ -120,7 +120,7 @@ def delivery_days_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Train and store the delivery time model; return its predictions for the later orders beside the truth."""
-    past, later = _split_deliveries(spark, data_dir, "delivery_time_days > 0", training_end)
+    past, later = _deliveries(spark, data_dir, "delivery_time_days > 0", training_end)
     model = _stored(train_days_model(past), TableStore.for_job(spark, output_dir, "models"), "delivery_days_model")
     return predict_days(model, later).selectExpr("order_id", "delivery_time_days AS actual_days", "predicted_days")
 
@@ -129,6 +129,6 @@ def late_delivery_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, training_end: date = TRAINING_END
 ) -> DataFrame:
     """Train and store the lateness model; return its risks for the later orders beside what happened."""
-    past, later = _split_deliveries(spark, data_dir, "was_late IS NOT NULL", training_end)
+    past, later = _deliveries(spark, data_dir, "was_late IS NOT NULL", training_end)
     model = _stored(train_risk_model(past), TableStore.for_job(spark, output_dir, "models"), "late_delivery_model")
     return predict_risk(model, later).select("order_id", "was_late", "risk")

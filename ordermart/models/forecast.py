@@ -34,7 +34,7 @@ _HALF_LIFE_WEEKS = 26
 def weekly_units(clean: Layer, start: date, weeks: int) -> DataFrame:
     """The ``units`` ordered per category and ``week``, counted from 0 at ``start``; empty weeks have no row."""
     week = F.floor(calendar_days(F.lit(start), PURCHASED_AT) / 7)
-    orders = first_rows(clean, "orders").select("order_id", week.alias("week")).where(F.col("week").between(0, weeks - 1))
+    orders = first_rows(clean, "orders").where(week.between(0, weeks - 1)).select("order_id", week.alias("week"))
     sold = lookup(clean.order_items, orders, ["order_id"], "inner").groupBy("product_id", "week").count()
     return with_category(sold, clean).groupBy("product_category_name", "week").agg(F.sum("count").alias("units"))
 
@@ -49,7 +49,10 @@ def project_total(totals: Sequence[float], horizon: int) -> list[float]:
 
 
 def forecast_demand(
-    clean: Layer, history_start: date = HISTORY_START, forecast_start: date = FORECAST_START, horizon: int = HORIZON_WEEKS
+    clean: Layer,
+    history_start: date = HISTORY_START,
+    forecast_start: date = FORECAST_START,
+    horizon: int = HORIZON_WEEKS,
 ) -> DataFrame:
     """For each category with a history and each week of the horizon: the units forecast, and those sold."""
     history = (forecast_start - history_start).days // 7

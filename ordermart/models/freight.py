@@ -17,7 +17,7 @@ def freight_tariffs(staged: Layer, regions: DataFrame) -> DataFrame:
     """
     weights = first_rows(staged, "products").where("product_weight_g > 0")
     customers = first_rows(clean(staged, regions), "customers").select("customer_id", "customer_region")
-    orders = lookup(first_rows(staged, "orders"), customers, ["customer_id"], "inner").select("order_id", "customer_region")
+    orders = lookup(first_rows(staged, "orders"), customers, ["customer_id"], "inner")
     items = staged.order_items.where("freight_value > 0")
     items = lookup(items, weights.selectExpr("product_id", "product_weight_g / 1000 AS kg"), ["product_id"], "inner")
 

@@ -79,9 +79,10 @@ def product_families(purchases: DataFrame, passes: int = 2) -> DataFrame:
 def recommend(purchases: DataFrame, families: DataFrame, count: int = 10) -> DataFrame:
     """For each ``person``, the ``count`` unbought products with the highest score: ``position`` and ``item``.
 
-    Each product stands on two shelves, its family's and that of the whole shop, ranked by its buyers. Its
-    score adds its share of each shelf, weighted by the person's interest in that shelf. Someone who owns
-    n products of a shelf finds their best ones among its first ``n + count``, so only those are scored.
+    A product's score is its share of its family's buyers times the person's products of that family,
+    plus its weighted share of the whole shop's buyers. Each product stands on two shelves, its family's
+    and the shop's, ranked by buyers. Someone who owns n products of a shelf finds their best ones among
+    its first ``n + count``, so only those are scored.
     """
     owned = lookup(purchases.select("person", "item").distinct(), families, ["item"])
     owned = materialize(owned.withColumn("family", F.coalesce("family", "item")), "owned-products")
@@ -92,24 +93,22 @@ def recommend(purchases: DataFrame, families: DataFrame, count: int = 10) -> Dat
         sort_into_slices(popularity, ["shelf", F.desc("buyers"), "item"]),
         ["shelf"],
         rank=total_before(F.lit(1)),
-        total=group_total("buyers"),
-    ).selectExpr("shelf", f"rank DIV {_PAGE} AS page", "rank", "item", f"buyers / (total + {SMOOTHING}) AS share")
-    interests = (
+        shelf_buyers=group_total("buyers"),
+    ).selectExpr("shelf", f"rank DIV {_PAGE} AS page", "rank", "item", "buyers", "shelf_buyers")
+    visits = (
         shelved.groupBy("person", "shelf")
-        .count()
-        .selectExpr(
-            "person",
-            "shelf",
-            f"if(shelf IS NULL, {BEST_SELLER_WEIGHT}, count) AS interest",
-            f"count + {count} AS depth",
-            f"explode(sequence(0, (count + {count} - 1) DIV {_PAGE})) AS page",
-        )
+        .agg(F.count("*").alias("owns"))
+        .withColumn("page", F.expr(f"explode(sequence(0, (owns + {count} - 1) DIV {_PAGE}))"))
     )
-    offers = join_matching_nulls(interests, shelves, ["shelf", "page"], "inner").where("rank < depth")
+    offers = join_matching_nulls(visits, shelves, ["shelf", "page"], "inner").where(f"rank < owns + {count}")
+
+    in_family = F.when(F.isnotnull("shelf"), F.col("buyers") / (F.col("shelf_buyers") + SMOOTHING)).otherwise(0)
+    in_shop = F.col("buyers") / (owned.count() + SMOOTHING)
+    score = F.col("owns") * in_family + BEST_SELLER_WEIGHT * in_shop
     scores = (
-        union_all([offers.selectExpr("person", "item", "interest * share AS score"), owned.drop("family")])
+        union_all([offers.select("person", "item", score.alias("score")), owned.drop("family")])
         .groupBy("person", "item")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
     )
     return top_per_group(scores, ["person"], [F.desc("score"), "item"], count).select("person", "position", "item")

@@ -21,8 +21,8 @@ def segment_buyers(buyers: DataFrame, segments: int = 5) -> DataFrame:
     extreme buyer, and the random one may put two centres in one crowd.
     """
     buyers = materialize(buyers, "buyers")
-    moments = [f"struct(avg({trait}), if(min({trait}) < max({trait}), 1 / stddev_pop({trait}), 0D))" for trait in _TRAITS]
-    scales = buyers.selectExpr(*moments).first()
+    mean_and_factor = "struct(avg({0}), if(min({0}) < max({0}), 1 / stddev_pop({0}), 0D))"
+    scales = buyers.selectExpr(*map(mean_and_factor.format, _TRAITS)).first()
     if not any(factor for _, factor in scales):
         return buyers.withColumn("segment", F.lit(0))
     standardised = [(F.expr(trait) - mean) * factor for trait, (mean, factor) in zip(_TRAITS, scales, strict=True)]

@@ -1,7 +1,8 @@
 SELECT customer_region, count(*) AS item_count,
     CASE WHEN count(DISTINCT kg) > 1 THEN regr_intercept(freight_value, kg) END AS base_freight,
     CASE WHEN count(DISTINCT kg) > 1 THEN regr_slope(freight_value, kg) END AS freight_per_kg,
-    CASE WHEN count(DISTINCT kg) > 1 AND count(DISTINCT freight_value) > 1 THEN regr_r2(freight_value, kg) END AS r_squared
+    CASE WHEN count(DISTINCT kg) > 1 AND count(DISTINCT freight_value) > 1 THEN regr_r2(freight_value, kg) END
+        AS r_squared
 FROM staged_items
 JOIN placed_orders USING (order_id)
 JOIN (

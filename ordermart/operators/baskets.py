@@ -6,17 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.values import fan_out
 from ordermart.operators.frames import union_all, where_present
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import join_matching_nulls, lookup
 from ordermart.operators.ranking import top_per_group
 from ordermart.sources.scratch import materialize
 
 # Items per side of one unit of pairing work. A basket with more items than this is wide.
 TILE = 256
 
-# The wide baskets that an item is in are kept as the bits of one positive bigint.
-_MASK_BITS = 63
+# An item in more wide baskets than this is a class of its own, so no list of baskets gets longer.
+_MAX_TWIN_BASKETS = 64
 
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -89,41 +88,51 @@ def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """Per ``item`` that shares a basket, the exact number of other items that it does so with.
 
-    Narrow baskets are paired up. For the widest ones, items that are in the same of them form a class,
-    and each class is counted as a whole: one basket with a million items is one class and no pair.
+    Only the items of narrow baskets are paired, which costs at most `TILE` rows per membership. Items
+    that are in the same wide baskets are twins and are counted as a class: one basket with a million
+    items is one class and no pair.
     """
-    members = baskets.members.where("size > 1")
-    widest = baskets.sizes.where(F.col("size") > TILE).orderBy(F.desc("size"), "basket").limit(_MASK_BITS)
-    wide = [row.basket for row in widest.collect()]
-    if not wide:
-        found = _tiled_pairs(members).distinct().selectExpr("explode(array(a, b)) AS item", "1L AS found")
-        return found.groupBy("item").agg(F.sum("found").alias("neighbours"))
-
-    in_wide = members.where(F.col("basket").isin(wide)).withColumn("bit", F.array_position(F.lit(wide), F.col("basket")))
-    masks = materialize(in_wide.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, int(bit) - 1)) AS mask")), "masks")
-    narrow = lookup(members.where(~F.col("basket").isin(wide)), masks, ["item"])
-    only_in_narrow = (
-        _tiled_pairs(narrow.withColumn("item", F.expr("struct(item, zeroifnull(mask) AS mask)")))
-        .where("a.mask & b.mask = 0")
-        .selectExpr("a.item AS a", "b.item AS b")
-        .distinct()
-        .selectExpr("explode(array(a, b)) AS item", "1L AS found")
+    narrow, wide = (baskets.members.where(size) for size in (f"size BETWEEN 2 AND {TILE}", f"size > {TILE}"))
+    if wide.isEmpty():
+        return _both_ends(_tiled_pairs(narrow)).groupBy("item").agg(F.sum("found").alias("neighbours"))
+
+    twins = materialize(_twins(wide), "twins")
+    delegates = twins.where("item = class")
+    classes = lookup(wide, delegates, ["item"], "inner").withColumn("item", F.struct("class", "class_size"))
+    overlaps = materialize(_tiled_pairs(classes).distinct(), "class-overlaps")
+    reach = union_all(
+        [
+            delegates.selectExpr("class", "class_size - 1 AS found"),
+            overlaps.selectExpr("a.class AS class", "b.class_size AS found"),
+            overlaps.selectExpr("b.class AS class", "a.class_size AS found"),
+        ]
     )
-    through_wide = lookup(masks, _class_reach(masks, len(wide)), ["mask"], "inner").drop("mask")
-    return union_all([only_in_narrow, through_wide]).groupBy("item").agg(F.sum("found").alias("neighbours"))
+    through_wide = lookup(twins, reach.groupBy("class").agg(F.sum("found").alias("found")), ["class"], "inner")
+
+    # An item in no wide basket is a class of its own, which overlaps none.
+    classed = lookup(narrow, twins, ["item"]).withColumn("item", F.expr("struct(nvl(class, item) AS class, item)"))
+    class_pair = ("a.class AS class_a", "b.class AS class_b")
+    pairs = _tiled_pairs(classed).selectExpr("a.item AS a", "b.item AS b", *class_pair).where("class_a <> class_b")
+    only_narrow = lookup(pairs, overlaps.selectExpr(*class_pair), ["class_a", "class_b"], "left_anti")
+    found = _both_ends(only_narrow).unionByName(through_wide.select("item", "found"))
+    return found.groupBy("item").agg(F.sum("found").alias("neighbours"))
+
 
+def _both_ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a", "b").distinct().selectExpr("explode(array(a, b)) AS item", "1L AS found")
 
-def _class_reach(masks: DataFrame, bits: int) -> DataFrame:
-    """Per ``mask``, the number of other items that have one of its bits, as ``found``."""
-    classes = masks.groupBy("mask").count()
-    members = classes.selectExpr(f"explode(sequence(0, {bits - 1})) AS basket", "struct(mask, count) AS item").where(
-        "bit_get(item.mask, basket) = 1"
+
+def _twins(members: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``class``, the lowest item that is in exactly the same baskets, and ``class_size``."""
+    signed = (
+        top_per_group(members, ["item"], ["basket"], _MAX_TWIN_BASKETS + 1)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("basket")).alias("baskets"))
+        .withColumn("unlike_any", F.when(F.size("baskets") > _MAX_TWIN_BASKETS, F.col("item")))
     )
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    overlaps = _tiled_pairs(lookup(members, sizes, ["basket"], "inner")).distinct()
-    others = overlaps.select(fan_out({"mask": F.col(f"{x}.mask"), "found": F.col(f"{y}.count")} for x, y in ("ab", "ba")))
-    own = classes.selectExpr("mask", "count - 1 AS found")
-    return union_all([own, others]).groupBy("mask").agg(F.sum("found").alias("found"))
+    signature = ["baskets", "unlike_any"]
+    classes = signed.groupBy(*signature).agg(F.min("item").alias("class"), F.count("*").alias("class_size"))
+    return join_matching_nulls(signed, classes, signature, "inner").drop(*signature)
 
 
 def pagerank(baskets: Baskets, iterations: int, damping: float = 0.85, store_every: int = 5) -> DataFrame:

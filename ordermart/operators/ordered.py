@@ -68,13 +68,17 @@ def _placed(value: ColumnOrName) -> Column:
     return F.when(value.isNotNull(), F.struct(POSITION, value.alias("value")))
 
 
+def _added(inside: Column, outside: Column) -> Column:
+    return F.zeroifnull(inside) + F.zeroifnull(outside)
+
+
 def _nearest(inside: Column, outside: Column) -> Column:
     return F.coalesce(inside, outside)["value"]
 
 
 def total_before(weight: ColumnOrName) -> Scan:
     """The sum of ``weight`` over the group's earlier rows, 0 for its first row."""
-    return Scan(as_column(weight), F.sum, _earlier, lambda inside, outside: F.zeroifnull(inside) + F.zeroifnull(outside))
+    return Scan(as_column(weight), F.sum, _earlier, _added)
 
 
 def group_total(weight: ColumnOrName) -> Scan:
@@ -98,17 +102,15 @@ def scan_groups(sliced: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFr
     Without keys the whole table is one group. Only a slice's first and last group can go on in another
     slice, so the broadcast summary has at most two rows per slice, whatever the data.
     """
-    group = Window.partitionBy(*keys)
-    summaries = sliced.groupBy(*keys, SLICE).agg(*[s.aggregate(s.value).alias(name) for name, s in scans.items()])
-    carried = summaries.select(
-        *keys,
-        SLICE,
-        F.count("*").over(group).alias("_slices"),
-        *[s.aggregate(name).over(s.frame(group, SLICE)).alias(f"_outside_{name}") for name, s in scans.items()],
-    ).where("_slices > 1")
-
-    piece = Window.partitionBy(*keys, SLICE)
-    inside = sliced.withColumns({name: s.aggregate(s.value).over(s.frame(piece, POSITION)) for name, s in scans.items()})
-    both = join_matching_nulls(inside, F.broadcast(carried), [*keys, SLICE])
-    merged = [s.merge(F.col(name), F.col(f"_outside_{name}")).alias(name) for name, s in scans.items()]
+    group, piece = Window.partitionBy(*keys), Window.partitionBy(*keys, SLICE)
+    summary, outside, inside, merged = [], [], [], []
+    for name, scan in scans.items():
+        summary.append(scan.aggregate(scan.value).alias(name))
+        outside.append(scan.aggregate(name).over(scan.frame(group, SLICE)).alias(f"_outside_{name}"))
+        inside.append(scan.aggregate(scan.value).over(scan.frame(piece, POSITION)).alias(name))
+        merged.append(scan.merge(F.col(name), F.col(f"_outside_{name}")).alias(name))
+
+    pieces = sliced.groupBy(*keys, SLICE).agg(*summary)
+    carried = pieces.select(*keys, SLICE, F.count("*").over(group).alias("_slices"), *outside).where("_slices > 1")
+    both = join_matching_nulls(sliced.select("*", *inside), F.broadcast(carried), [*keys, SLICE])
     return both.select(*sliced.columns, *merged)

@@ -49,7 +49,8 @@ def as_of_join(
         ]
     )
     sliced = sort_into_slices(timeline, [*keys, time, "_is_event", event_id])
-    return scan_groups(sliced, keys, **{into: previous_value("_change")}).where("_is_event").select(*events.columns, into)
+    scanned = scan_groups(sliced, keys, **{into: previous_value("_change")})
+    return scanned.where("_is_event").select(*events.columns, into)
 
 
 def fill_days(daily: DataFrame, keys: Sequence[str], day: str, first: date, last: date) -> DataFrame:

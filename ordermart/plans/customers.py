@@ -19,7 +19,13 @@ from ordermart.operators.joins import lookup
 from ordermart.operators.ordered import group_total, scan_groups, sort_into_slices, total_before
 from ordermart.operators.temporal import versions
 from ordermart.plans.cleaning import read_clean, standardise_address
-from ordermart.plans.entities import bought_while_trading, first_rows, names_a_person, personal_orders, with_order_revenue
+from ordermart.plans.entities import (
+    bought_while_trading,
+    first_rows,
+    names_a_person,
+    personal_orders,
+    with_order_revenue,
+)
 from ordermart.plans.sales import is_delivered
 from ordermart.schemas import PURCHASED_AT
 from ordermart.sources.scratch import materialize

@@ -54,7 +54,8 @@ def reach(clean: Layer) -> DataFrame:
     sketches = materialize(sketches, "state-sketches")
     estimates = [distinct_estimate(name).alias(name) for name in counted]
     scopes = {"state": place, "region": place[:1], "all": ()}
-    return union_labelled("scope", {name: sketches.groupBy(*keys).agg(items, *estimates) for name, keys in scopes.items()})
+    levels = {scope: sketches.groupBy(*keys).agg(items, *estimates) for scope, keys in scopes.items()}
+    return union_labelled("scope", levels)
 
 
 def price_quantiles(clean: Layer) -> DataFrame:

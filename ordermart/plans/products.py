@@ -37,14 +37,13 @@ def revenue_classes(clean: Layer, a_percent: int = 80, b_percent: int = 95) -> D
         ahead=total_before("earned"),
         total=group_total("earned"),
     )
-    percent_ahead, total = F.col("ahead") * 100, F.col("total")
-    abc_class = F.when(percent_ahead < total * a_percent, "A").when(percent_ahead < total * b_percent, "B").otherwise("C")
+    in_a, in_b = (F.col("ahead") * 100 < F.col("total") * percent for percent in (a_percent, b_percent))
     return ranked.select(
         "product_id",
         F.expr("double(earned) AS revenue"),
         F.expr("products_ahead + 1 AS position"),
         F.expr("double(ahead + earned) / double(total) AS cumulative_share"),
-        abc_class.alias("abc_class"),
+        F.when(in_a, "A").when(in_b, "B").otherwise("C").alias("abc_class"),
     )
 
 

@@ -39,9 +39,10 @@ def _ledger(clean: Layer, **conditions: Column) -> DataFrame:
 
 
 def _with_unknown_orders(ledger: DataFrame, clean: Layer) -> DataFrame:
-    """Count the ``facts`` of items without an order, which meet the customer rows without an id."""
+    """Fill in ``facts`` and ``has_customer`` for items without an order, which meet the customers without an id."""
     nameless = clean.customers.agg(F.count_if(F.isnull("customer_id"))).scalar()
-    return ledger.withColumns({"has_customer": nameless > 0, "facts": F.coalesce("facts", F.greatest(nameless, F.lit(1)))})
+    facts = F.coalesce("facts", F.greatest(nameless, F.lit(1)))
+    return ledger.withColumns({"has_customer": nameless > 0, "facts": facts})
 
 
 def revenue_trace(clean: Layer) -> DataFrame:
@@ -75,7 +76,12 @@ def revenue_trace(clean: Layer) -> DataFrame:
 
 def failed_lookups(clean: Layer) -> DataFrame:
     """For each dimension key of the fact table, the number of facts that are left without it."""
-    ledger = _ledger(clean, claimed=F.col("has_customer"), dated=F.isnotnull(PURCHASED_AT), located=F.col("has_location"))
+    ledger = _ledger(
+        clean,
+        claimed=F.col("has_customer"),
+        dated=F.isnotnull(PURCHASED_AT),
+        located=F.col("has_location"),
+    )
     ledger = _with_unknown_orders(ledger, clean).withColumn("has_location", has_location(clean.customers))
     matched_per_item = {
         "customer_key": "coalesce(claimed, if(has_customer, facts, 0))",

@@ -1,5 +1,7 @@
 """Revenue by period, place and order."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ def subtotals(clean: Layer) -> DataFrame:
     """
     sales = with_product(item_sales(clean, "order_year", "customer_region"), clean, "left")
     cells = totals_by(sales.withColumnRenamed("order_year", "year"), "order_id", *_CUBE_AXES).repartition("order_id")
-    bits = {axis: 1 << place for place, axis in enumerate(reversed(_CUBE_AXES))}
+    kept_or_summed = itertools.product(*[(F.col(axis), None) for axis in _CUBE_AXES])
     levels = fan_out(
-        {"grouping_level": level, **{axis: F.expr(f"if({level & bits[axis]} = 0, {axis}, NULL)") for axis in _CUBE_AXES}}
-        for level in range(1 << len(_CUBE_AXES))
+        {"grouping_level": level, **dict(zip(_CUBE_AXES, axes, strict=True))}
+        for level, axes in enumerate(kept_or_summed)
     )
     per_order = totals_by(cells.select("order_id", *MEASURES, levels), "order_id", "grouping_level", *_CUBE_AXES)
     return per_order.groupBy("grouping_level", *_CUBE_AXES).agg(

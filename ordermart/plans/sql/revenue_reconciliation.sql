@@ -1,7 +1,8 @@
 SELECT stage, count(item_seq) AS row_count, count(item_seq) - count(amount) AS null_amounts,
     round(coalesce(sum(amount), 0), 2)::DOUBLE AS revenue
 FROM unnest([
-    'items', 'with_orders', 'facts', 'delivered', 'delivered_with_date', 'delivered_with_product', 'delivered_with_location'
+    'items', 'with_orders', 'facts', 'delivered', 'delivered_with_date', 'delivered_with_product',
+    'delivered_with_location'
 ]) AS stages(stage)
 LEFT JOIN (
     SELECT 'items' AS stage, ingest_seq AS item_seq, amount FROM cleaned_items

@@ -36,7 +36,8 @@ staged_products AS (
     SELECT * REPLACE (if(isnan(product_weight_g), NULL, product_weight_g) AS product_weight_g) FROM raw_products
 ),
 cleaned_products AS (
-    SELECT *, CASE WHEN product_weight_g <= 500 THEN 'Light' WHEN product_weight_g <= 5000 THEN 'Medium' ELSE 'Heavy' END
+    SELECT *, CASE WHEN product_weight_g <= 500 THEN 'Light' WHEN product_weight_g <= 5000 THEN 'Medium'
+        ELSE 'Heavy' END
         AS weight_category
     FROM (
         SELECT * REPLACE (
@@ -121,7 +122,8 @@ facts AS (
     LEFT JOIN product_dimension p ON p.product_id IS NOT DISTINCT FROM i.product_id
     LEFT JOIN date_dimension d ON d.full_date = o.purchased_at
     LEFT JOIN location_dimension l
-        ON l.customer_city IS NOT DISTINCT FROM c.customer_city AND l.customer_state IS NOT DISTINCT FROM c.customer_state
+        ON l.customer_city IS NOT DISTINCT FROM c.customer_city AND l.customer_state IS NOT DISTINCT
+        FROM c.customer_state
 ),
 delivered_facts AS (SELECT * FROM facts WHERE is_delivered),
 star_sizes AS (
@@ -131,16 +133,19 @@ star_sizes AS (
     ) AS overlong_rows
     FROM customer_dimension
     UNION ALL
-    SELECT 'dim_product', count(*), count(*) FILTER (WHERE length(product_id) > 255 OR length(product_category_name) > 255)
+    SELECT 'dim_product', count(*), count(*) FILTER (WHERE length(product_id) > 255
+        OR length(product_category_name) > 255)
     FROM product_dimension
     UNION ALL
     SELECT 'dim_date', count(*), 0 FROM date_dimension
     UNION ALL
     SELECT 'dim_location', count(*),
-        count(*) FILTER (WHERE length(customer_city) > 255 OR length(customer_state) > 10 OR length(customer_region) > 50)
+        count(*) FILTER (WHERE length(customer_city) > 255 OR length(customer_state) > 10
+            OR length(customer_region) > 50)
     FROM location_dimension
     UNION ALL
-    SELECT 'fact_sales', count(*), count(*) FILTER (WHERE length(order_id) > 255 OR length(order_status) > 50) FROM facts
+    SELECT 'fact_sales', count(*), count(*) FILTER (WHERE length(order_id) > 255 OR length(order_status) > 50)
+    FROM facts
 ),
 
 -- Orders with their customer, and persons with their completed orders.
@@ -165,7 +170,8 @@ copurchases AS (
     GROUP BY ALL
 ),
 
--- Every staged row against every audit rule, and every staged value.
+-- Every staged row against every audit rule, and every staged value. An empty table is padded with
+-- one row of nulls, so that its rules and columns still appear.
 audit_checks AS (
     SELECT 'customers' AS table_name, ingest_seq, unnest([
         ('duplicate', 'customer_id', row_number() OVER (PARTITION BY customer_id ORDER BY ingest_seq) > 1),

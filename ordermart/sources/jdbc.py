@@ -14,6 +14,8 @@ SETTING_PREFIX = "spark.ordermart.jdbc."
 # ``numPartitions`` is the most connections that one table uses at a time.
 _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 
+_WRITE_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,17 +46,27 @@ class Database:
     def _options(self) -> dict[str, str]:
         return {**_DEFAULT_OPTIONS, **self.options}
 
+    def _load(self, **options: object) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self._options(), **options).load()
+
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's rows and schema."""
-        rows.write.format("jdbc").options(**self._options(), dbtable=name).mode("overwrite").save()
+        """Replace a table's rows and schema.
+
+        Every task commits on its own, so one that is lost just after its commit runs again and writes
+        its rows twice. The table is therefore counted, and written anew if the count is wrong.
+        """
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            rows.write.format("jdbc").options(**self._options(), dbtable=name).mode("overwrite").save()
+            (stored,) = self._load(query=f"SELECT COUNT(*) AS stored_rows FROM {name}").first()
+            if stored == expected:
+                return
+        raise RuntimeError(f"Table {name} has {stored} rows instead of {expected}.")
 
     def read(self, name: str, split_by: str) -> DataFrame:
         """Read a whole table, one range of the whole-number column ``split_by`` per connection."""
-
-        def load(**options: object) -> DataFrame:
-            return self.spark.read.format("jdbc").options(**self._options(), **options).load()
-
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
         column = dialect.quoteIdentifier(split_by)
-        low, high = load(query=f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}").first()
-        return nan_to_null(load(dbtable=name, partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0))
+        low, high = self._load(query=f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}").first()
+        ranges = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
+        return nan_to_null(self._load(dbtable=name, **ranges))

@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.dedup import first_per_key
-from ordermart.operators.frames import conform, no_rows, union_all, where_present
+from ordermart.operators.frames import conform, union_all, where_present
 from ordermart.operators.salting import LANE, hot_keys, with_lanes
 from ordermart.plans.cleaning import parse_orders, price_items, read_clean
 from ordermart.plans.dimensions import DIMENSION_BUILDERS
 from ordermart.plans.facts import keyed_context, keyed_facts
 from ordermart.plans.reports import month_report
 from ordermart.plans.sales import MEASURES, delivered_orders, weigh, with_measures
-from ordermart.schemas import ARRIVAL, DIMENSIONS, FACT, NATURAL_KEYS, PURCHASED_AT, STAR, ddl
+from ordermart.schemas import ARRIVAL, DIMENSIONS, FACT, NATURAL_KEYS, PURCHASED_AT, STAR
 from ordermart.session import run_together, shuffle_partitions
 from ordermart.sources import files
 from ordermart.sources.shop import Layer, read_staged
 from ordermart.sources.store import TableStore
 from ordermart.streaming.runner import Streams
-from ordermart.streaming.tables import BatchTable, batch_folder
+from ordermart.streaming.tables import BatchTable
 
 _MONTH_TOTALS = {
+    "year": "int",
+    "month": "int",
     "item_count": "bigint",
     "amount_count": "bigint",
     "revenue": "decimal(38,6)",
@@ -64,6 +66,10 @@ def append_facts(streams: Streams, items: DataFrame, clean: Layer) -> Callable[[
     return facts.read
 
 
+def _sums(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
+
+
 def report_monthly_revenue(streams: Streams, items: DataFrame, clean: Layer) -> Callable[[], DataFrame]:
     """Keep the monthly revenue report current, for the orders and customers in ``clean``.
 
@@ -72,25 +78,24 @@ def report_monthly_revenue(streams: Streams, items: DataFrame, clean: Layer) ->
     """
     store, name = streams.store, "monthly_revenue"
     orders = store.ensure("delivered_orders", lambda: delivered_orders(clean, "order_year", "order_month"))
-    columns = {"year": "int", "month": "int", **_MONTH_TOTALS}
+    running_totals = BatchTable(store, "month_totals", _MONTH_TOTALS)
 
     def report(totals: DataFrame) -> DataFrame:
         return month_report(totals, order_count=F.sum("orders"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        per_order = batch.groupBy("order_id").agg(*[F.sum(column).alias(column) for column in batch.columns[1:]])
-        added = weigh(per_order, orders).withColumnsRenamed({"order_year": "year", "order_month": "month"})
-        parts = [conform(added.withColumn("orders", F.expr("order_id IS NOT NULL AND arrived = so_far")), columns)]
-        if batch_id > 0:
-            parts.append(store.read(batch_folder("month_totals", batch_id - 1), ddl(columns)))
-        totals = union_all(parts).groupBy("year", "month").agg(*[F.sum(column).alias(column) for column in _MONTH_TOTALS])
-        store.replace(name, report(store.replace(batch_folder("month_totals", batch_id), conform(totals, columns))))
+        per_order = _sums(batch, "order_id").withColumn("orders", F.expr("order_id IS NOT NULL AND arrived = so_far"))
+        sales = weigh(per_order, orders).withColumnsRenamed({"order_year": "year", "order_month": "month"})
+        earlier = running_totals.batches([batch_id - 1] if batch_id else [])
+        added = union_all(conform(part, running_totals.columns) for part in (earlier, sales))
+        running_totals.write(_sums(added, "year", "month"), batch_id)
+        store.replace(name, report(running_totals.batches([batch_id])))
 
     arrivals = with_measures(price_items(items)).selectExpr("order_id", *MEASURES, "1L AS arrived")
     running_counts = items.groupBy("order_id").agg(F.count("*").alias("so_far"))
     files.make_folder(streams.spark, store.path(name))
     streams.start(name, union_all([arrivals, running_counts]), add, mode="update")
-    return lambda: store.read(name, report(no_rows(streams.spark, columns)).schema)
+    return lambda: store.read(name, report(running_totals.batches([])).schema)
 
 
 def match_items_with_orders(

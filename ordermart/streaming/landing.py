@@ -48,19 +48,23 @@ def land_files(streams: Streams, data_dir: str) -> Callable[[], DataFrame]:
     Files arrive in the ``export_lines`` table of ``data_dir`` if it has one, else in its subfolders named
     after the four inputs. A file must arrive whole. One whose name is in the log is not loaded again.
     """
-    as_table = has_source(streams.spark, data_dir, "export_lines")
-    load_log = BatchTable(streams.store, "load_log", _LOG_COLUMNS)
+    store, as_table = streams.store, has_source(streams.spark, data_dir, "export_lines")
+    load_log = BatchTable(store, "load_log", _LOG_COLUMNS)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land(lines: DataFrame, batch_id: int) -> None:
         earlier = load_log.batches(range(batch_id))
-        lines = batch if as_table else csv.number_lines(batch, after=earlier.agg(F.max("last_line_id")).first()[0] or 0)
+        if not as_table:
+            (last_line_id,) = earlier.agg(F.zeroifnull(F.max("last_line_id"))).first()
+            lines = csv.number_lines(lines, after=last_line_id)
         export = Export(without_match(lines, earlier, csv.FILE))
         tables = {**export.tables(), load_log.name: _log_entries(export)}
-        run_together(streams.spark, lambda name: streams.store.replace(batch_folder(name, batch_id), tables[name]), tables)
+        run_together(store.spark, lambda name: store.replace(batch_folder(name, batch_id), tables[name]), tables)
 
-    # The lines of one CSV file may lie in several Parquet files, which a bounded batch could separate.
-    arrivals = streams.source(data_dir, "export_lines", bounded=False) if as_table else _watch_folders(streams, data_dir)
-    streams.start("landing", arrivals, land)
+    if as_table:
+        # The lines of one CSV file may lie in several Parquet files, which a bounded batch could separate.
+        streams.start("landing", streams.source(data_dir, "export_lines", bounded=False), land)
+    else:
+        streams.start("landing", _watch_folders(streams, data_dir), land)
     return lambda: load_log.read().drop("last_line_id")
 
 

@@ -18,6 +18,8 @@ from ordermart.sources.shop import source_path
 from ordermart.sources.store import TableStore
 from ordermart.streaming.tables import KeyedTable
 
+BatchWriter = Callable[[DataFrame, int], object]
+
 # How much input a micro-batch takes per core, so that a long backlog is checkpointed as it is worked off.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -45,7 +47,8 @@ class Streams:
         self.store = store
         self.running: list[StreamingQuery] = []
         self._interval = interval
-        self._limit = limit or {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism}
+        self._cores = self.spark.sparkContext.defaultParallelism
+        self._limit = limit or {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * self._cores}
 
     def reader(self) -> DataStreamReader:
         """A reader for file sources whose batches are bounded."""
@@ -59,9 +62,10 @@ class Streams:
         pattern = f"{folder}/{{{table}}}"
         return nan_to_null(reader.schema(ddl(SOURCE_COLUMNS[name])).parquet(pattern))
 
-    def start(self, name: str, stream: DataFrame, write: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+    def start(self, name: str, stream: DataFrame, write: BatchWriter, mode: str = "append") -> None:
         """Call ``write`` with each micro-batch and its number. After a stop, the last call may be repeated."""
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.store.path(f"checkpoints/{name}"))
+        checkpoint = self.store.path(f"checkpoints/{name}")
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         writer = writer.trigger(processingTime=self._interval) if self._interval else writer.trigger(availableNow=True)
         with self._state_settings():
             query = writer.foreachBatch(write).start()
@@ -97,10 +101,14 @@ class Streams:
     @contextlib.contextmanager
     def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings when it starts, so they are changed for that moment only."""
+        settings = dict(_STATE_SETTINGS)
+        if self.spark.sparkContext.master.startswith("local"):
+            # Spark's default would open 200 state stores per operator on a single machine.
+            settings["spark.sql.shuffle.partitions"] = str(self._cores)
         with _STARTING:
-            unset = [key for key in _STATE_SETTINGS if self.spark.conf.get(key, None) is None]
+            unset = [key for key in settings if self.spark.conf.get(key, None) is None]
             for key in unset:
-                self.spark.conf.set(key, _STATE_SETTINGS[key])
+                self.spark.conf.set(key, settings[key])
             try:
                 yield
             finally:

@@ -51,9 +51,11 @@ o8,1,p1,10.00,1.00
 """,
 }
 
-_CITIES = ["são paulo", "SAO PAULO", "sa\u0303o  paulo ", "sao paolo", "sao pulo", "d'água-sul 2b", "itu", "it", "", None]
+_SPELLINGS = ["são paulo", "SAO PAULO", "sa\u0303o  paulo ", "sao paolo", "sao pulo"]
+_CITIES = [*_SPELLINGS, "d'água-sul 2b", "itu", "it", "", None]
 _STATES = ["SP", "sp", "SP", "RJ", "AM", "rs", "XX", " SP", None]
-_STATUSES = [*["delivered"] * 9, "DELIVERED", "delivered ", "shipped", "Canceled", "unavailable", "in_transit", "", None]
+_RARE_STATUSES = ["DELIVERED", "delivered ", "shipped", "Canceled", "unavailable", "in_transit", "", None]
+_STATUSES = ["delivered"] * 9 + _RARE_STATUSES
 _ODD_TIMES = [
     None,
     "soon",
@@ -71,6 +73,7 @@ _ODD_TIMES = [
     "2019-01-01 00:00:00",
     "2088-01-01 00:00:00",
 ]
+_ODD_NUMBERS = ["12,50", "$40", " 3", "1e3", "3000000000", ".5", "+2"]
 _ODD_AMOUNTS = [None, NAN, 0.0, -7.5, 50.0, 200.0, 500.0, 0.005, 1.125, 12345.0, 2.5e9]
 
 
@@ -141,7 +144,7 @@ class _Mess(random.Random):
             fields = [(*row, "x")[index] for index in order]
             fields = [self.choice(["", "NA", "#N/A N/A"]) if field is None else field for field in fields]
             if self.random() < 0.1 and kind in ("products", "order_items"):
-                fields[self.randrange(len(fields))] = self.choice(["12,50", "$40", " 3", "1e3", "3000000000", ".5", "+2"])
+                fields[self.randrange(len(fields))] = self.choice(_ODD_NUMBERS)
             writer.writerow(self.choice([*[fields] * 20, fields[:-1], [*fields, ""], []]))
         return text.getvalue().split("\n")
 

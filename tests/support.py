@@ -77,7 +77,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    return tuple((0, 0) if value is None else (1, round(value, 5) if isinstance(value, float) else value) for value in row)
+    return tuple((value is not None, round(value, 5) if isinstance(value, float) else value) for value in row)
 
 
 def _same(actual: object, expected: object) -> bool:

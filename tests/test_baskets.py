@@ -39,9 +39,9 @@ def test_frequent_pairs(stored, contents, shared, min_shared):
     assert_same_rows(baskets.frequent_pairs(stored, min_shared), expected)
 
 
-@pytest.mark.parametrize("mask_bits", [63, 2])
-def test_neighbour_counts(stored, shared, monkeypatch, mask_bits):
-    monkeypatch.setattr(baskets, "_MASK_BITS", mask_bits)
+@pytest.mark.parametrize("max_twin_baskets", [64, 1])
+def test_neighbour_counts(stored, shared, monkeypatch, max_twin_baskets):
+    monkeypatch.setattr(baskets, "_MAX_TWIN_BASKETS", max_twin_baskets)
     assert_same_rows(baskets.neighbour_counts(stored), Counter(a for a, _ in shared).items())
 
 
@@ -56,7 +56,7 @@ def test_pagerank(stored, shared):
 
 def test_a_basket_with_every_product_is_never_paired_up(spark):
     products = 200_000
-    rows = spark.range(products).selectExpr("id AS item", "explode(array(-1, id DIV 2 * 2, id DIV 2 * 2 + 1)) AS basket")
+    rows = spark.range(products).selectExpr("id AS item", "explode(array(-1, id, id ^ 1)) AS basket")
     stored = baskets.Baskets.of(rows, "basket", "item")
     assert rows_of(baskets.frequent_pairs(stored, 3).groupBy("shared").count()) == [(3, products // 2)]
     assert rows_of(baskets.neighbour_counts(stored).groupBy("neighbours").count()) == [(products - 1, products)]
@@ -64,7 +64,8 @@ def test_a_basket_with_every_product_is_never_paired_up(spark):
 
 def test_labels_spread_one_step_at_a_time(spread):
     contents = [["red1", "red2", "blue", "a"], ["blue", "a"], ["a", "b"], ["b", "c", "stranger"], ["d", "e"]]
-    members = frame(spread, "basket int, item string", [(n, item) for n, items in enumerate(contents) for item in items])
+    rows = [(number, item) for number, items in enumerate(contents) for item in items]
+    members = frame(spread, "basket int, item string", rows)
     labels = [("red1", "red"), ("red2", "red"), ("blue", "blue"), *((item, None) for item in "abcdef")]
     spread_out = baskets.spread_labels(members, frame(spread, "item string, label string", labels))
     reached = [("a", "blue", 1, 2), ("b", "blue", 2, 1), ("c", "blue", 3, 1)]

@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.jobs.activity import SKETCHES, active_customers, approx_active_customers
-from ordermart.plans.estimates import approx_best_sellers, approx_price_quantiles, approx_region_reach, frequent_products
+from ordermart.plans.estimates import (
+    approx_best_sellers,
+    approx_price_quantiles,
+    approx_region_reach,
+    frequent_products,
+)
 from ordermart.sources.store import TableStore
 from tests.support import ask, rows_of
 
@@ -91,7 +96,7 @@ def assert_best_sellers(found, counts, total):
 
 
 def test_best_sellers_are_all_found(spark, shop):
-    counts = dict(ask(shop, "SELECT product_id, count(*) FROM raw_order_items WHERE product_id IS NOT NULL GROUP BY ALL"))
+    counts = dict(ask(shop, "SELECT product_id, count(product_id) AS n FROM raw_order_items GROUP BY ALL HAVING n > 0"))
     assert_best_sellers(rows_of(approx_best_sellers(spark, shop)), counts, sum(counts.values()))
 
 

@@ -37,8 +37,10 @@ def merge_in_turn(spark, name, folder, tables, feed, batches):
 def test_orders_end_the_same_if_newer_updates_come_first(spark, tmp_path):
     tables = shops.messy_tables(seed=2)
     feed = sorted(tables["order_updates"], key=lambda update: update[1], reverse=True)
-    store = merge_in_turn(spark, "orders_upsert", tmp_path, tables, "order_updates", [feed[40:90], feed[:50], feed[80:]])
-    assert_same_rows(store.read("refused_order_updates").drop("reason"), {update for update in feed if update[2] is None})
+    batches = [feed[40:90], feed[:50], feed[80:]]
+    store = merge_in_turn(spark, "orders_upsert", tmp_path, tables, "order_updates", batches)
+    nameless = {update for update in feed if update[2] is None}
+    assert_same_rows(store.read("refused_order_updates").drop("reason"), nameless)
 
 
 def test_facts_end_the_same_however_the_feed_is_cut(spark, tmp_path):
@@ -59,13 +61,17 @@ def test_customer_keys_stay_stable_over_batches_and_refusals_are_kept(spark, tmp
     store = merge_in_turn(spark, "dim_customer_merge", tmp_path, tables, "customer_updates", [feed[:80], feed[70:]])
     nameless = len({update for update in feed if update[2] is None})
     overlong = [(f"overlong customer_{part}", 1) for part in ("id", "city", "state")]
-    assert_same_rows(store.read("refused_customer_updates").groupBy("reason").count(), [("missing customer_id", nameless), *overlong])
+    reasons = store.read("refused_customer_updates").groupBy("reason").count()
+    assert_same_rows(reasons, [("missing customer_id", nameless), *overlong])
 
 
 @pytest.mark.parametrize("name", ["orders_upsert", "fact_incremental_refresh", "monthly_revenue_restatement"])
 def test_an_order_that_changes_month_leaves_no_copy_and_other_months_alone(spark, tmp_path, name):
     tables = {
-        "raw_orders": [(1, "moved", "c", "delivered", "2017-01-05 10:00:00"), (2, "still", "c", "delivered", "2017-02-05 10:00:00")],
+        "raw_orders": [
+            (1, "moved", "c", "delivered", "2017-01-05 10:00:00"),
+            (2, "still", "c", "delivered", "2017-02-05 10:00:00"),
+        ],
         "raw_order_items": [(1, "moved", 1, "p", 10.0, 1.0), (2, "still", 1, "p", 20.0, 2.0)],
     }
     output = tmp_path / "out"

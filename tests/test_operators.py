@@ -37,7 +37,8 @@ def grouped(pairs):
 
 
 def test_one_whole_row_is_kept_per_key_even_if_it_has_nulls(spread):
-    rows = frame(spread, "key string, seq int, value string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, None)])
+    values = [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, None)]
+    rows = frame(spread, "key string, seq int, value string", values)
     assert_same_rows(first_per_key(rows, ["key"], ["seq"]), [("a", 1, None), (None, 3, "y")])
     assert_same_rows(last_per_key(rows, ["key"], ["seq"]), [("a", 2, "x"), (None, 4, None)])
 
@@ -116,7 +117,8 @@ def test_versions_start_where_the_tracked_value_changes(spread, draw):
         starts = [next(run) for _, run in itertools.groupby(timeline, lambda entry: entry[1])]
         ends = [at for at, _ in starts[1:]] + [None]
         expected += [(key, n + 1, state, at, ends[n], ends[n] is None) for n, (at, state) in enumerate(starts)]
-    assert_same_rows(versions(frame(spread, "key string, at int, state string", entries), ["key"], "at", ["state"]), expected)
+    rows = frame(spread, "key string, at int, state string", entries)
+    assert_same_rows(versions(rows, ["key"], "at", ["state"]), expected)
 
 
 def test_missing_days_are_filled_with_zeros(spread):
@@ -133,21 +135,22 @@ def within_one_edit(one, other):
 
 
 def test_the_commonest_near_spelling_is_found_without_chaining(spread, draw):
-    names = {
-        (draw.choice("xy"), "".join(draw.choices("a1:🙂", k=draw.randrange(7)))): draw.randrange(1, 9) for _ in range(300)
-    }
+    spellings = ["".join(draw.choices("a1:🙂", k=draw.randrange(7))) for _ in range(300)]
+    spellings += ["a" * length for length in range(55, 70)] * 3
+    names = {(draw.choice("xy"), spelling): draw.randrange(1, 9) for spelling in spellings}
     rows = frame(spread, "area string, name string, n bigint", [(*key, n) for key, n in names.items()])
     expected = []
     for (area, name), n in names.items():
-        rank, best = min((-m, other) for (there, other), m in names.items() if there == area and within_one_edit(name, other))
+        near = [other for there, other in names if there == area and within_one_edit(name, other)]
+        rank, best = min((-names[area, other], other) for other in near)
         expected.append((area, name, n, best, -rank))
     assert_same_rows(commonest_near_spelling(rows, ["area"], "name", "n"), expected)
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
     chain, star, ring = range(600), range(1000, 1400), range(2000, 2005)
-    edges = [*itertools.pairwise(chain), *((1000, leaf) for leaf in star), *itertools.pairwise([*ring, 2000]), (9000, 9000)]
-    labelled = rows_of(connected_components(frame(spark, "a int, b int", edges + edges[:50])))
+    edges = [*itertools.pairwise(chain), *((1000, leaf) for leaf in star), *itertools.pairwise([*ring, 2000])]
+    labelled = rows_of(connected_components(frame(spark, "a int, b int", [*edges, *edges[:50], (9000, 9000)])))
     components = grouped((component, node) for node, component in labelled)
     assert sorted(map(sorted, components.values())) == [list(chain), list(star), list(ring)]
     assert all(component in nodes for component, nodes in components.items())
@@ -166,7 +169,8 @@ def test_salting_spreads_the_hot_keys_of_either_side_and_keeps_every_pair(spark)
 
 
 def test_counted_and_listed_violations_agree(spread):
-    rows = frame(spread, "seq int, id string, n int", [(1, "a", 0), (2, "a", None), (3, None, 1), (4, None, -1), (5, "bb", 2)])
+    values = [(1, "a", 0), (2, "a", None), (3, None, 1), (4, None, -1), (5, "bb", 2)]
+    rows = frame(spread, "seq int, id string, n int", values)
     checks = [
         rules.unique("id"),
         rules.primary_key("id"),

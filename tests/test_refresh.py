@@ -113,7 +113,8 @@ def test_cleaning_keeps_every_row_in_arrival_order(loaded):
 def test_the_star_keeps_first_rows_and_unmatched_facts(loaded):
     warehouse = Warehouse(loaded)
     assert warehouse.row_counts() == ROW_COUNTS
-    assert_same_rows(warehouse.table("dim_customer").where("customer_id = 'c3'"), [(3, "c3", "Olho D'Agua", "PB", "Northeast")])
+    repeated = warehouse.table("dim_customer").where("customer_id = 'c3'")
+    assert_same_rows(repeated, [(3, "c3", "Olho D'Agua", "PB", "Northeast")])
     assert_same_rows(
         warehouse.table("dim_location").drop("customer_region"),
         [(1, "Olho D'Agua", "PB"), (2, "Mogi-Guacu", "SP"), (3, "Sao Paulo", "SP"), (4, None, "XX")],
@@ -182,7 +183,8 @@ def test_overlong_text_stops_the_refresh_and_leaves_the_star(spark, copy, tmp_pa
 
 
 def test_a_refused_load_still_describes_the_new_tables(spark, copy, tmp_path):
-    shop = write_sources(tmp_path / "shop", raw_customers=[(1, "c", "u", "é" * 255, "x" * 11)], raw_order_items=[(1, "o" * 256)])
+    customers = [(1, "c", "u", "é" * 255, "x" * 11)]
+    shop = write_sources(tmp_path / "shop", raw_customers=customers, raw_order_items=[(1, "o" * 256)])
     figures = warehouse_reload(spark, shop, copy.store.root)
     assert_matches_sql(figures, shop, specifications()["warehouse_reload"])
     assert rows_of(figures.agg(F.sum("overlong_rows"), F.max("published"))) == [(3, False)]
@@ -219,7 +221,8 @@ def test_a_reset_works_without_tables_and_on_files_that_the_catalog_has_forgotte
 def test_profiling_shows_two_records_of_each_input(spark, export, caplog):
     with caplog.at_level(logging.INFO, "ordermart"):
         shapes = extract_profile(spark, export).drop("column_names")
-    assert_same_rows(shapes, [("customers", 1, 5, 3), ("products", 1, 6, 3), ("orders", 1, 7, 5), ("order_items", 1, 9, 5)])
+    expected = [("customers", 1, 5, 3), ("products", 1, 6, 3), ("orders", 1, 7, 5), ("order_items", 1, 9, 5)]
+    assert_same_rows(shapes, expected)
     assert len(caplog.messages) == 8 and "'customer_city': 'SAO PAULO'" in caplog.messages[1]
 
 

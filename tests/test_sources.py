@@ -1,4 +1,4 @@
-"""CSV files, stored tables, the shared folder and the database."""
+"""CSV files, stored tables, the shared folder and the database. The damaged CSV lines are made up."""
 
 import csv as python_csv
 import gzip
@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart.jobs.database import copy_tables
@@ -24,7 +25,8 @@ from tests.support import assert_same_rows, frame, rows_of
 
 
 def split(spark, lines):
-    return [fields for (fields,) in rows_of(frame(spark, "line string", zip(lines)).select(csv.split_fields(F.col("line"))))]
+    split_lines = frame(spark, "line string", zip(lines)).select(csv.split_fields(F.col("line")))
+    return [fields for (fields,) in rows_of(split_lines)]
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
@@ -60,7 +62,8 @@ def as_lines(spark, text):
 
 
 def test_records_with_line_breaks_are_joined_across_partitions(spread):
-    records = [[str(n), 'a "b",\n' * (n % 7), "\n\n" if n % 2 else "c"] for n in range(60)] + [["long", "x\n" * 400, ""]]
+    records = [[str(n), 'a "b",\n' * (n % 7), "\n\n" if n % 2 else "c"] for n in range(60)]
+    records.append(["long", "x\n" * 400, ""])
     text = io.StringIO()
     python_csv.writer(text, lineterminator="\n").writerows([["id", "text", "more"], *records])
     lines = csv.join_broken_lines(as_lines(spread, text.getvalue()))
@@ -82,7 +85,8 @@ def test_staging_binds_by_header_keeps_other_columns_and_replaces_the_last_load(
     store = TableStore(spark, tmp_path / "out")
     more_items = "\ufeffprice,gift.note,Price,order_id,file_name\n\n 1,a,b,o9,c\n2.5,NA,b, o9 ,c\n3\n1,2,3,4,5,6\n"
     first = shops.write_csv_files(tmp_path / "first", {**shops.CORNER_SHOP, "order_items/more": more_items})
-    items = load_staging(read_export(spark, first), store).order_items.where("file_name = 'more.csv'").orderBy("ingest_seq")
+    staged = load_staging(read_export(spark, first), store)
+    items = staged.order_items.where("file_name = 'more.csv'").orderBy("ingest_seq")
     assert rows_of(items.select("order_id", "price", "product_id", "`gift.note`", "Price_", "file_name_")) == [
         (" o9 ", 2.5, None, None, "b", "c"),
         (None, 3.0, None, None, None, None),
@@ -157,3 +161,16 @@ def test_the_configured_database_returns_exactly_what_was_last_written(spark, me
             assert copied.dtypes == table.dtypes
             assert_same_rows(copied, rows_of(table))
             assert copied.select(F.spark_partition_id()).distinct().count() == 3
+
+
+def test_rows_that_a_repeated_task_wrote_twice_are_noticed(spark, monkeypatch):
+    database, rows, save = jdbc.Database.embedded(spark), spark.range(10), DataFrameWriter.save
+
+    def save_twice_once(writer):
+        monkeypatch.undo()
+        save(writer)
+        save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_once)
+    database.replace("numbers", rows)
+    assert_same_rows(database.read("numbers", split_by="id"), zip(range(10)))
