@@ -112,8 +112,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, query in sorted(QUERIES.items()):
-            print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name:30}{inspect.getdoc(QUERIES[name]).splitlines()[0]}" for name in sorted(QUERIES)))
         return
     if arguments.command == "run" and arguments.output_dir:
         if "output_dir" not in inspect.signature(QUERIES[arguments.name]).parameters:

@@ -18,7 +18,7 @@ from ordermart.jobs.feeds import (
     replace_keys,
 )
 from ordermart.operators.frames import conform, union_all, where_present
-from ordermart.operators.joins import left_join_many, lookup
+from ordermart.operators.joins import left_join_many, lookup, narrowed
 from ordermart.plans.cleaning import parse_orders, read_clean
 from ordermart.plans.entities import first_rows
 from ordermart.plans.facts import OrderContext
@@ -97,8 +97,10 @@ def refresh_facts(table: PartitionedTable, clean: Layer, updates: DataFrame) ->
     """Rebuild in `current_facts` the facts of those orders that a batch of the feed changes, and no others."""
     latest = _fact_orders(parse_orders(latest_updates(updates, "order_id")), *VERSION)
     changes = newer_than_stored(table, latest, "order_id").where("stored_partitions IS NOT NULL")
-    orders = left_join_many(changes.select(*latest.columns), clean.customers.select("customer_id"), ["customer_id"])
-    replace_keys(table, "order_id", changes, lookup(_fact_items(clean), orders, ["order_id"], "inner"))
+    customers = narrowed(clean.customers.select("customer_id"), changes, "customer_id")
+    orders = left_join_many(changes.select(*latest.columns), customers, ["customer_id"])
+    items = narrowed(_fact_items(clean), changes, "order_id")
+    replace_keys(table, "order_id", changes, lookup(items, orders, ["order_id"], "inner"))
 
 
 def _signed_months(clean: Layer) -> DataFrame:

@@ -11,12 +11,11 @@ from ordermart.jobs.clean_layer import load_clean_layer
 from ordermart.jobs.extract import read_export
 from ordermart.jobs.staging import load_staging
 from ordermart.jobs.warehouse import CHECKS, Warehouse
-from ordermart.plans.cleaning import rewrite_order_times
 from ordermart.plans.reports import star_reports
 from ordermart.schemas import CLEAN, REPORT, STAGING
 from ordermart.session import run_together
 from ordermart.sources import csv, files
-from ordermart.sources.shop import Layer, read_regions
+from ordermart.sources.shop import read_regions
 from ordermart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -61,19 +60,18 @@ class _Run:
     store: TableStore
     warehouse: Warehouse
 
-    def _staged(self) -> Layer:
-        staged, pattern = self.store.layer(STAGING), self.options.time_pattern
-        return staged.replacing(orders=rewrite_order_times(staged.orders, pattern)) if pattern else staged
-
     def stage(self) -> None:
         lines = read_export(self.store.spark, self.input_dir)
-        load_staging(csv.join_broken_lines(lines) if self.options.multiline else lines, self.store)
+        if self.options.multiline:
+            lines = csv.join_broken_lines(lines)
+        load_staging(lines, self.store, self.options.time_pattern)
+        self.store.replace(STAGING + "state_regions", read_regions(self.store.spark, self.input_dir))
 
     def audit(self) -> None:
-        run_audit(self._staged(), self.store)
+        run_audit(self.store.layer(STAGING), self.store)
 
     def clean(self) -> None:
-        load_clean_layer(self._staged(), read_regions(self.store.spark, self.input_dir), self.store)
+        load_clean_layer(self.store.layer(STAGING), read_regions(self.store.spark, self.store.root), self.store)
 
     def load(self) -> None:
         result = self.warehouse.load(self.store.layer(CLEAN))
@@ -117,6 +115,8 @@ def run_refresh(
     if stage is not None and stage not in STAGES:
         raise ValueError(f"There is no stage {stage!r}; choose from {', '.join(STAGES)}.")
     store = TableStore(spark, output_dir)
+    if store.root == input_dir.rstrip("/"):
+        raise ValueError("The output folder must not be the input folder.")
     run = _Run(input_dir, options or ExportOptions(), store, Warehouse(store, database))
     source = {"folder": input_dir, **asdict(run.options)}
     progress = files.read_json(spark, store.path(_PROGRESS)) or {}

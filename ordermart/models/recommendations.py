@@ -28,6 +28,9 @@ TRAINING_END = date(2018, 7, 1)
 # A family with more than this share of all purchases turns up in any order, and says little about it.
 _BROAD_FAMILY_SHARE = 0.03
 
+# An order of more products than this has no more say than one of this many.
+_BULK_ORDER = 10
+
 # The best sellers count as much as this many of a buyer's own purchases.
 BEST_SELLER_WEIGHT = 3
 
@@ -49,12 +52,14 @@ def product_families(purchases: DataFrame, passes: int = 2) -> DataFrame:
     """The ``family`` of each ``item`` that shares an order, by label propagation between items and orders.
 
     Every item starts as its own family. An order elects the family that most of its items are in, broad
-    families last and larger ones on a tie. An item then joins the family that its orders elected with the
-    most votes of other items.
+    families last and larger ones on a tie. An item then joins the family that its orders support most.
+    An order supports its choice by the number of its other items in it, scaled down for bulk orders.
     """
-    members = Baskets.of(purchases, "order_id", "item").members.where("size > 1").select("basket", "item")
+    members = Baskets.of(purchases, "order_id", "item").members.where("size > 1")
     broad = members.count() * _BROAD_FAMILY_SHARE
     families = members.groupBy("item").agg(F.count("*").alias("orders")).withColumn("family", F.col("item"))
+    # In whole thousandths, because a sum of doubles would break ties differently from run to run.
+    others_in_favour = f"1000 * (elected.count - int(elected.family = family)) DIV greatest(size, {_BULK_ORDER})"
     for _ in range(passes):
         volumes = families.groupBy("family").agg(F.sum("orders").alias("volume"))
         sized = lookup(families, volumes, ["family"], "inner")
@@ -67,10 +72,11 @@ def product_families(purchases: DataFrame, passes: int = 2) -> DataFrame:
         )
         chosen = (
             lookup(voters, elected, ["basket"], "inner")
-            .groupBy("item", "orders", F.col("elected.volume").alias("size"), F.col("elected.family").alias("choice"))
-            .agg(F.expr("sum(elected.count - int(elected.family = family)) AS votes"))
+            .selectExpr("item", "orders", "elected.volume", "elected.family", f"{others_in_favour} AS support")
+            .groupBy("item", "orders", "volume", "family")
+            .agg(F.sum("support").alias("support"))
             .groupBy("item", "orders")
-            .agg(F.expr("max(struct(votes, size, choice)).choice AS family"))
+            .agg(F.expr("max(struct(support, volume, family)).family AS family"))
         )
         families = materialize(chosen, "families")
     return families.select("item", "family")

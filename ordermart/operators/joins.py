@@ -2,9 +2,9 @@
 
 Spark splits an oversized join partition only if both inputs come straight from a shuffle. A side that
 was just grouped by the join key needs no shuffle, and so silently turns the splitting off. Null-safe
-keys are partitioned differently from any grouping, so every join here compares with ``<=>``.
+keys are partitioned differently from any grouping, so the joins here compare with ``<=>``.
 
-No join carries a broadcast hint: Spark broadcasts a side when it measures it as small enough.
+They carry no broadcast hint: Spark broadcasts a side when it measures it as small enough.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import union_all, where_present
+from ordermart.sources.scratch import materialize
+
+# The most key hashes, of 8 bytes each, that `narrowed` broadcasts.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,3 +43,16 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     and the leftovers are found separately. The two share one shuffle of ``left``.
     """
     return union_all([join_matching_nulls(left, right, keys, "inner"), without_match(left, right, keys)])
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A large table cut down to about the rows that a batch can join on ``key``, null included.
+
+    Spark can't broadcast the left side of an outer join, so even a tiny batch would have the whole table
+    shuffled. If the batch has few keys, their hashes filter the table as it is scanned instead; if it has
+    many, the table is returned whole.
+    """
+    hashes = materialize(batch.select(F.xxhash64(key).alias("_hash")).distinct(), "batch-keys")
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")

@@ -12,6 +12,12 @@ def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """A location's path from the root of its file system."""
+    system, path = locate(spark, location)
+    return system.makeQualified(path).toUri().getPath()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     system, path = locate(spark, location)

@@ -1,7 +1,7 @@
 """The shop's source tables.
 
 A source folder holds one ``<table>.parquet`` file or folder for each. The output folder of a refresh
-serves as one too: its staging tables stand in for the four ``raw_`` tables.
+serves as one too: its staging tables stand in for the four ``raw_`` tables and the regions.
 """
 
 import functools

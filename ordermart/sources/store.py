@@ -9,6 +9,9 @@ from ordermart.sources import files
 from ordermart.sources.scratch import new_folder
 from ordermart.sources.shop import Layer
 
+# Whatever the session's defaults: no old partition survives, and a finished write leaves its marker.
+_REPLACE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class TableStore:
     """A folder with one subfolder per table. Nothing else in the folder is ever touched."""
@@ -44,8 +47,7 @@ class TableStore:
         A partitioned table is rebalanced first: small partitions get one file, large ones many writers.
         """
         balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        balanced.write.mode("overwrite").options(**_REPLACE_OPTIONS).partitionBy(*partition_by).parquet(self.path(name))
         stored = self.read(name, rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
 

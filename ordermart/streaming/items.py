@@ -4,7 +4,6 @@ Each job takes a streaming DataFrame, starts its query and returns a function th
 result. No result depends on how the rows are cut into batches or on the order in which they arrive.
 """
 
-import dataclasses
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +11,17 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.frames import conform, union_all, where_present
+from ordermart.operators.joins import narrowed
 from ordermart.operators.salting import LANE, hot_keys, with_lanes
 from ordermart.plans.cleaning import parse_orders, price_items, read_clean
 from ordermart.plans.dimensions import DIMENSION_BUILDERS
-from ordermart.plans.facts import keyed_context, keyed_facts
+from ordermart.plans.facts import OrderContext, keyed_context, keyed_facts
 from ordermart.plans.reports import month_report
 from ordermart.plans.sales import MEASURES, delivered_orders, weigh, with_measures
 from ordermart.schemas import ARRIVAL, DIMENSIONS, FACT, NATURAL_KEYS, PURCHASED_AT, STAR
 from ordermart.session import run_together, shuffle_partitions
 from ordermart.sources import files
+from ordermart.sources.scratch import materialize
 from ordermart.sources.shop import Layer, read_staged
 from ordermart.sources.store import TableStore
 from ordermart.streaming.runner import Streams
@@ -54,13 +55,14 @@ def append_facts(streams: Streams, items: DataFrame, clean: Layer) -> Callable[[
     )
     context = keyed_context(clean, dimensions)
     orders = store.ensure("keyed_orders", lambda: context.orders_with_customers)
-    context = dataclasses.replace(context, order_ids=orders.select("order_id"), orders_with_customers=orders)
-
     columns = {"item_seq" if name == STAR[FACT].key else name: kind for name, kind in STAR[FACT].columns.items()}
     facts = BatchTable(store, "arriving_facts", columns)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        facts.write(keyed_facts(price_items(batch), context, dimensions), batch_id)
+        its_orders = narrowed(orders, batch, "order_id")
+        its_context = OrderContext(its_orders.select("order_id"), its_orders, context.customers_without_id)
+        its_dimensions = {**dimensions, "dim_product": narrowed(dimensions["dim_product"], batch, "product_id")}
+        facts.write(keyed_facts(price_items(batch), its_context, its_dimensions), batch_id)
 
     streams.start(facts.name, items, append)
     return facts.read
@@ -85,7 +87,9 @@ def report_monthly_revenue(streams: Streams, items: DataFrame, clean: Layer) ->
 
     def add(batch: DataFrame, batch_id: int) -> None:
         per_order = _sums(batch, "order_id").withColumn("orders", F.expr("order_id IS NOT NULL AND arrived = so_far"))
-        sales = weigh(per_order, orders).withColumnsRenamed({"order_year": "year", "order_month": "month"})
+        # Once stored, a small batch is known to be small, and Spark joins it without shuffling the orders.
+        sales = weigh(materialize(per_order, "batch-orders"), orders)
+        sales = sales.withColumnsRenamed({"order_year": "year", "order_month": "month"})
         earlier = running_totals.batches([batch_id - 1] if batch_id else [])
         added = union_all(conform(part, running_totals.columns) for part in (earlier, sales))
         running_totals.write(_sums(added, "year", "month"), batch_id)

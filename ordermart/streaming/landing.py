@@ -39,7 +39,7 @@ def _log_entries(export: Export) -> DataFrame:
 
 def _watch_folders(streams: Streams, data_dir: str) -> DataFrame:
     reader = streams.reader().option("recursiveFileLookup", True)
-    return union_all(csv.locate_lines(reader.text(f"{data_dir}/{kind}"), kind) for kind in INPUTS)
+    return union_all(csv.locate_lines(reader.text(f"{data_dir}/{kind}"), data_dir, kind) for kind in INPUTS)
 
 
 def land_files(streams: Streams, data_dir: str) -> Callable[[], DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.times import hour_start, month_start, parse_time
 from ordermart.operators import rules
 from ordermart.operators.frames import where_present
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, narrowed
 from ordermart.plans.cleaning import parse_orders, read_clean, region_or_other, standard_status
 from ordermart.plans.entities import first_rows
 from ordermart.plans.quality import PARSE_RULE, STATUS_RULE, period_rules
@@ -46,7 +46,8 @@ def count_hourly_orders(streams: Streams, orders: DataFrame, clean: Layer) -> Ca
     )
 
     def locate(batch: DataFrame) -> DataFrame:
-        located = lookup(where_present(parse_orders(batch), "order_id", PURCHASED_AT), regions, ["customer_id"])
+        placed = where_present(parse_orders(batch), "order_id", PURCHASED_AT)
+        located = lookup(placed, narrowed(regions, batch, "customer_id"), ["customer_id"])
         return located.withColumns({"hour_start": hour_start(PURCHASED_AT), "customer_region": region_or_other()})
 
     columns = {"hour_start": "timestamp_ntz", "customer_region": "string", "order_id": "string"}

@@ -9,10 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators import ordered, rules
+from ordermart.operators import joins, ordered, rules
 from ordermart.operators.components import connected_components
 from ordermart.operators.dedup import first_per_key, last_per_key
-from ordermart.operators.joins import left_join_many, lookup
 from ordermart.operators.quantiles import exact_percentiles
 from ordermart.operators.salting import LANE, hot_keys, with_lanes
 from ordermart.operators.spelling import commonest_near_spelling
@@ -47,8 +46,16 @@ def test_joins_differ_in_whether_nulls_match(spread):
     left = frame(spread, "key string, x int", [("a", 1), (None, 2), ("b", 3)])
     right = frame(spread, "key string, y int", [("a", 4), ("a", 5), (None, 6), ("", 7)])
     common = [("a", 1, 4), ("a", 1, 5), ("b", 3, None)]
-    assert_same_rows(left_join_many(left, right, ["key"]), [*common, (None, 2, 6)])
-    assert_same_rows(lookup(left, right, ["key"]), [*common, (None, 2, None)])
+    assert_same_rows(joins.left_join_many(left, right, ["key"]), [*common, (None, 2, 6)])
+    assert_same_rows(joins.lookup(left, right, ["key"]), [*common, (None, 2, None)])
+
+
+def test_a_table_is_narrowed_to_a_batch_only_if_the_batch_has_few_keys(spread, monkeypatch):
+    table = frame(spread, "key string", zip(["a", "a", "b", None]))
+    batch = frame(spread, "key string", zip(["a", "z", None, None]))
+    assert_same_rows(joins.narrowed(table, batch, "key"), zip(["a", "a", None]))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
+    assert joins.narrowed(table, batch, "key") is table
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

@@ -52,7 +52,8 @@ def test_files_keep_their_line_order_when_cut_into_blocks(spark, tmp_path):
         text = "\r\n".join(content).encode()
         path.write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
     read = csv.read_lines(small_blocks, str(tmp_path), ["orders"]).orderBy("line_id")
-    assert rows_of(read.select("file_name", "line_text")) == [(name, line) for name in lines for line in lines[name]]
+    expected = [(f"orders/{name}", line) for name in lines for line in lines[name]]
+    assert rows_of(read.select("file_name", "line_text")) == expected
     assert read.select("line_id").distinct().count() == 1200
 
 
@@ -86,7 +87,7 @@ def test_staging_binds_by_header_keeps_other_columns_and_replaces_the_last_load(
     more_items = "\ufeffprice,gift.note,Price,order_id,file_name\n\n 1,a,b,o9,c\n2.5,NA,b, o9 ,c\n3\n1,2,3,4,5,6\n"
     first = shops.write_csv_files(tmp_path / "first", {**shops.CORNER_SHOP, "order_items/more": more_items})
     staged = load_staging(read_export(spark, first), store)
-    items = staged.order_items.where("file_name = 'more.csv'").orderBy("ingest_seq")
+    items = staged.order_items.where("file_name = 'order_items/more.csv'").orderBy("ingest_seq")
     assert rows_of(items.select("order_id", "price", "product_id", "`gift.note`", "Price_", "file_name_")) == [
         (" o9 ", 2.5, None, None, "b", "c"),
         (None, 3.0, None, None, None, None),

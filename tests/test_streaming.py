@@ -128,6 +128,6 @@ def test_csv_files_land_from_watched_folders_in_arrival_order(spark, tmp_path):
     stream_csv_landing(spark, str(inbox), output)
     shops.write_csv_files(inbox, {"products/friday": "colour,product_id,product_weight_g\nred,p6,\nblue,p7,heavy\n"})
     log = stream_csv_landing(spark, str(inbox), output).where("file_kind = 'products'").drop("file_kind")
-    assert_same_rows(log, [("monday.csv", 6, 0, 2), ("friday.csv", 1, 1, 1)])
+    assert_same_rows(log, [("products/monday.csv", 6, 0, 2), ("products/friday.csv", 1, 1, 1)])
     products = landed(TableStore(spark, output)).products.orderBy("ingest_seq").select("product_id", "colour")
     assert rows_of(products) == [*((f"p{n}", None) for n in (1, 2, 3, 4, 5, 1)), ("p6", "red")]
