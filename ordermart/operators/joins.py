@@ -9,7 +9,7 @@ They carry no broadcast hint: Spark broadcasts a side when it measures it as sma
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import union_all, where_present
@@ -31,6 +31,15 @@ def lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "l
     return join_matching_nulls(left, where_present(right, *keys), keys, how)
 
 
+def null_free(text_key: str) -> Column:
+    """A text key recoded so that null is a value like any other.
+
+    For two sides that are already reduced to a few rows per key and need no splitting. Grouping and joining
+    by this column share one shuffle.
+    """
+    return F.expr(f"nvl(concat('#', {text_key}), '')")
+
+
 def without_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``left`` whose keys ``right`` doesn't hold; null equals null."""
     return join_matching_nulls(left, right.select(*keys).distinct(), keys, "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermart.business import DELIVERED
 from ordermart.functions.money import exact
 from ordermart.operators.dedup import first_per_key
-from ordermart.operators.joins import join_matching_nulls
+from ordermart.operators.joins import join_matching_nulls, null_free
 from ordermart.plans.cleaning import category_or_unknown, region_or_other
 from ordermart.schemas import ARRIVAL
 from ordermart.sources.shop import Layer
@@ -69,15 +69,23 @@ def delivered_orders(clean: Layer, *attributes: str) -> DataFrame:
     return orders.groupBy("order_id", *attributes).agg(F.sum("copies").alias("copies"))
 
 
+def _multiplied(sales: DataFrame) -> DataFrame:
+    return sales.withColumns({name: F.expr(f"{name} * copies") for name in MEASURES})
+
+
 def weigh(measured: DataFrame, orders: DataFrame) -> DataFrame:
     """Join rows that have `MEASURES` to `delivered_orders`, and multiply the measures by the copies."""
-    joined = join_matching_nulls(measured, orders, ["order_id"], "inner")
-    return joined.withColumns({name: F.expr(f"{name} * copies") for name in MEASURES})
+    return _multiplied(join_matching_nulls(measured, orders, ["order_id"], "inner"))
 
 
 def order_sales(clean: Layer, *attributes: str) -> DataFrame:
     """Delivered sales with `MEASURES`, in one row per order and values of the ``attributes`` of `delivered_orders`."""
-    return weigh(totals_by(with_measures(clean.order_items), "order_id"), delivered_orders(clean, *attributes))
+    items, orders = with_measures(clean.order_items), delivered_orders(clean, *attributes)
+    if "customer_id" in attributes:
+        # The copies of one order id may name any number of customers, so this join must stay splittable.
+        return weigh(totals_by(items, "order_id"), orders)
+    order = null_free("order_id").alias("_order")
+    return _multiplied(totals_by(items, order).join(orders.select("*", order), "_order").drop("_order"))
 
 
 def item_sales(clean: Layer, *attributes: str) -> DataFrame:

@@ -218,6 +218,14 @@ def test_a_reset_works_without_tables_and_on_files_that_the_catalog_has_forgotte
     assert bystander.read_text() == "mine"
 
 
+def test_a_named_database_serves_sql_and_belongs_to_one_folder(spark, loaded, tmp_path):
+    for _ in range(2):
+        Warehouse(loaded, database="shop").create()
+    assert rows_of(spark.sql("SELECT count(*) FROM shop.fact_sales")) == [(10,)]
+    with pytest.raises(ValueError, match="shop.dim_customer exists"):
+        Warehouse(TableStore(spark, tmp_path), database="shop")
+
+
 def test_profiling_shows_two_records_of_each_input(spark, export, caplog):
     with caplog.at_level(logging.INFO, "ordermart"):
         shapes = extract_profile(spark, export).drop("column_names")
