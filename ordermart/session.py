@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and rows with one key compress several times better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2,000 partitions Spark reports only average shuffle block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting where every partition of one side has been measured as this small.

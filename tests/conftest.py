@@ -1,7 +1,8 @@
 """Sessions and data sets shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,25 @@ def spread(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Run a parametrised test's selected cases several at a time, since each mostly waits for Spark to plan.
+
+    The test passes its own ``request`` and a function that turns a case's parameters into a check.
+    """
+    started: dict[str, Future] = {}
+
+    def run(case: pytest.FixtureRequest, prepare: Callable[..., Callable[[], object]]) -> None:
+        for item in request.session.items:
+            if item.function is case.function and item.nodeid not in started:
+                started[item.nodeid] = pool.submit(prepare(**item.callspec.params))
+        started[case.node.nodeid].result()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield run
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample data sets."""

@@ -1,6 +1,7 @@
 """Merging change feeds in batches, in any order and more than once."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -65,8 +66,7 @@ def test_customer_keys_stay_stable_over_batches_and_refusals_are_kept(spark, tmp
     assert_same_rows(reasons, [("missing customer_id", nameless), *overlong])
 
 
-@pytest.mark.parametrize("name", ["orders_upsert", "fact_incremental_refresh", "monthly_revenue_restatement"])
-def test_an_order_that_changes_month_leaves_no_copy_and_other_months_alone(spark, tmp_path, name):
+def move_one_order(spark, tmp_path, name):
     tables = {
         "raw_orders": [
             (1, "moved", "c", "delivered", "2017-01-05 10:00:00"),
@@ -81,3 +81,10 @@ def test_an_order_that_changes_month_leaves_no_copy_and_other_months_alone(spark
     after = write_sources(tmp_path / "after", **tables, order_updates=[correction])
     assert_matches_sql(QUERIES[name](spark, after, str(output)), after, specifications()[name])
     assert {file.parent.name for file in before & data_files(output, name)} == {"purchase_month=201702"}
+
+
+@pytest.mark.parametrize("name", ["orders_upsert", "fact_incremental_refresh", "monthly_revenue_restatement"])
+def test_an_order_that_changes_month_leaves_no_copy_and_other_months_alone(
+    spark, request, side_by_side, tmp_path_factory, name
+):
+    side_by_side(request, lambda name: partial(move_one_order, spark, tmp_path_factory.mktemp(name), name))

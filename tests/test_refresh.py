@@ -83,10 +83,12 @@ def test_reports_have_the_right_rows_in_the_right_order(loaded, name):
     assert_same_rows(loaded.read(f"report_{name}"), REPORTS[name])
 
 
-def test_an_export_may_have_line_breaks_and_another_time_format(spark, tmp_path):
+def test_an_export_may_have_line_breaks_another_time_format_and_warehouse_column_names(spark, tmp_path):
     orders = re.sub(r"(\d{4})-(\d\d)-(\d\d)", r"\3/\2/\1", shops.CORNER_SHOP["orders"])
     products = shops.CORNER_SHOP["products"].replace("books", '"books,\n\nold and ""new"""')
-    export = shops.write_csv_files(tmp_path / "export", {**shops.CORNER_SHOP, "orders": orders, "products": products})
+    items = shops.CORNER_SHOP["order_items"].replace("freight_value", "freight_value,product_key,total_amount")
+    texts = {**shops.CORNER_SHOP, "orders": orders, "products": products, "order_items": items}
+    export = shops.write_csv_files(tmp_path / "export", texts)
     store = TableStore(spark, tmp_path / "out")
     run_refresh(spark, export, store.root, options=ExportOptions(multiline=True, time_pattern="dd/MM/yyyy HH:mm:ss"))
     for name, rows in REPORTS.items():
@@ -121,6 +123,20 @@ def test_the_star_keeps_first_rows_and_unmatched_facts(loaded):
     )
     unmatched = loaded.read("star_checks").where("table_name = 'fact_sales'").first().unmatched_keys
     assert unmatched == {"customer_key": 3, "product_key": 1, "date_key": 3, "location_key": 3}
+    counted = QUERIES["unmatched_fact_keys"](loaded.spark, loaded.root)
+    assert_same_rows(counted, [(key, 10, count, False) for key, count in unmatched.items()])
+
+
+def test_revenue_is_traced_through_every_join_and_filter(loaded):
+    assert rows_of(QUERIES["revenue_reconciliation"](loaded.spark, loaded.root)) == [
+        ("items", 9, 1, 1360.02),
+        ("with_orders", 9, 1, 1360.02),
+        ("facts", 10, 1, 1880.02),
+        ("delivered", 7, 1, 1359.01),
+        ("delivered_with_date", 6, 1, 1355.01),
+        ("delivered_with_product", 6, 1, 1355.01),
+        ("delivered_with_location", 6, 1, 1355.01),
+    ]
 
 
 def test_the_audit_report_lists_failed_rules_and_statuses(loaded):

@@ -1,8 +1,5 @@
 """Every query with a fixed result against its SQL statement: on sample data, on messy data and on none."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from ordermart.catalog import QUERIES
@@ -15,30 +12,14 @@ STATEMENTS = specifications()
 SESSIONS = {"sample_shop": "spark", "messy_shop": "spread", "empty_shop": "spark"}
 
 
-@pytest.fixture(scope="module")
-def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected comparisons, run several at a time because each mostly waits for Spark to plan."""
-
-    def compare(session, data_dir: str, name: str) -> None:
-        assert_matches_sql(QUERIES[name](session, data_dir), data_dir, STATEMENTS[name])
-
-    selected = [
-        (item.callspec.params["shop"], item.callspec.params["name"])
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (shop, name): pool.submit(compare, request.getfixturevalue(SESSIONS[shop]), request.getfixturevalue(shop), name)
-        for shop, name in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("shop", SESSIONS)
-def test_query_matches_its_statement(comparisons, shop, name):
-    comparisons[shop, name].result()
+def test_query_matches_its_statement(request, side_by_side, shop, name):
+    def comparison(shop, name):
+        session, data_dir = request.getfixturevalue(SESSIONS[shop]), request.getfixturevalue(shop)
+        return lambda: assert_matches_sql(QUERIES[name](session, data_dir), data_dir, STATEMENTS[name])
+
+    side_by_side(request, comparison)
 
 
 def test_only_estimates_and_models_lack_a_statement():
