@@ -1,5 +1,6 @@
 """Creating a Spark session and sharing it between concurrent steps."""
 
+import contextvars
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_STEPS_AT_ONCE = 8
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -39,8 +42,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, step: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
-    """Run ``step`` for every name at once, so that small tables don't leave the cluster idle."""
-    names = list(names)
-    with ThreadPoolExecutor(max_workers=max(len(names), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(step), name) for name in names}
+    """Run ``step`` for several names at once, so that small tables don't leave the cluster idle."""
+    with ThreadPoolExecutor(max_workers=_STEPS_AT_ONCE) as pool:
+        futures = {
+            name: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step), name)
+            for name in names
+        }
         return {name: future.result() for name, future in futures.items()}

@@ -1,6 +1,7 @@
 """Small operations on whatever file system Spark reads: local, HDFS or an object store."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,12 @@ def locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system and full path."""
+    system, path = locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """A location's path from the root of its file system."""
     system, path = locate(spark, location)
@@ -24,6 +31,21 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The sorted names of the folders in a folder."""
+    system, path = locate(spark, location)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(path) if entry.isDirectory())
+
+
+def fingerprint(spark: SparkSession, locations: Iterable[str]) -> int:
+    """A hash of the names, sizes and times of all files at and below the locations. No file is opened."""
+    present = [location for location in locations if exists(spark, location)]
+    if not present:
+        return 0
+    listing = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("zeroifnull(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, path = locate(spark, location)
@@ -52,3 +74,26 @@ def write_json(spark: SparkSession, location: str, value: Any) -> None:
         stream.write(json.dumps(value).encode())
     finally:
         stream.close()
+
+
+class Pointer:
+    """A small value that changes all at once, on any file system.
+
+    It is written to two files in turn, so a write that is cut short leaves the value before it.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._files = [f"{location}.{turn}.json" for turn in range(2)]
+
+    def _latest(self) -> dict:
+        entries = filter(None, (read_json(self._spark, file) for file in self._files))
+        return max(entries, key=lambda entry: entry["generation"], default={"generation": 0, "value": None})
+
+    def read(self) -> Any:
+        """The value that was last written to the end, or None."""
+        return self._latest()["value"]
+
+    def write(self, value: Any) -> None:
+        generation = self._latest()["generation"] + 1
+        write_json(self._spark, self._files[generation % 2], {"generation": generation, "value": value})

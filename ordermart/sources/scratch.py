@@ -1,8 +1,11 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from ordermart.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TEMPORARY: ContextVar[list[str]] = ContextVar("temporary_tables")
+
 
 @functools.cache
 def _local_folder() -> str:
@@ -21,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     return _local_folder()
 
@@ -31,16 +36,38 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/ordermart/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder that is removed with the enclosing `temporary_tables`, or else when the application ends."""
+    location = new_folder(spark, label)
+    system, path = files.locate(spark, location)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    _TEMPORARY.get([]).append(location)
+    return location
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+    """Compute ``rows`` once into a `scratch_folder` and read them from there.
 
     This cuts the lineage in a way that survives the loss of executors. Later steps also get column
     pruning and the table's true size, from which Spark decides whether it may broadcast it.
-    The table gets a new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
-    location = new_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(location)
-    system, path = files.locate(spark, location)
-    system.deleteOnExit(path)
+    location = scratch_folder(spark, label)
+    rows.write.mode("append").parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextlib.contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of a block the tables that `materialize` made within it."""
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for location in made:
+            system, path = files.locate(spark, location)
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)

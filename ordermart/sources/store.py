@@ -28,6 +28,10 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def within(self, name: str) -> "TableStore":
+        """The store in a subfolder."""
+        return TableStore(self.spark, self.path(name))
+
     def exists(self, name: str) -> bool:
         """Whether the table has been written to the end; an interrupted write doesn't count."""
         return files.exists(self.spark, f"{self.path(name)}/_SUCCESS")
@@ -41,12 +45,12 @@ class TableStore:
         """The four order tables whose names start with ``prefix``."""
         return Layer(lambda name: self.read(prefix + name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
         """Replace a table's rows and schema, and return the table as stored.
 
-        A partitioned table is rebalanced first: small partitions get one file, large ones many writers.
+        With ``rebalance``, small partitions of the table get one file each, and large ones many writers.
         """
-        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+        balanced = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
         balanced.write.mode("overwrite").options(**_REPLACE_OPTIONS).partitionBy(*partition_by).parquet(self.path(name))
         stored = self.read(name, rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
