@@ -1,7 +1,10 @@
 """Exact money arithmetic.
 
-Sums of doubles depend on the order of their terms, and so on how the data is partitioned. Amounts
-are therefore turned into decimals before they are added, and back into doubles only once rounded.
+Sums of doubles depend on the order of their terms, and so on how the data is partitioned. Each amount is
+therefore read as the decimal that it prints as, and totals become doubles again only once rounded.
+
+Spark's decimals have 38 digits, and silently give up places when a result might need more. Amounts take 24
+digits before the point and 12 after it, and the functions here keep every step inside the 38.
 """
 
 from decimal import Decimal
@@ -11,20 +14,26 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.values import ColumnOrName, as_column
 
-# Below this a double holds its millionths exactly.
-_EXACT_MILLIONTHS_BELOW = 1e9
+TOTAL_TYPE = "decimal(38,12)"
+_AMOUNT_TYPE = "decimal(36,12)"
 
 
 def exact(amount: ColumnOrName) -> Column:
-    """A double as a decimal with six places.
+    """A double as a decimal."""
+    return as_column(amount).cast(_AMOUNT_TYPE)
 
-    A direct cast prints and parses each value; going through whole millionths is over twice as fast.
-    """
-    amount = as_column(amount)
-    millionths = F.rint(amount * 1e6).cast("bigint").cast("decimal(19,0)")
-    return F.when(F.abs(amount) < _EXACT_MILLIONTHS_BELOW, millionths * Decimal("0.000001")).otherwise(
-        amount.cast("decimal(26,6)")
-    )
+
+def exact_amount() -> Column:
+    """What an item cost, ``price`` plus ``freight_value``, added as decimals; null if either is."""
+    return exact("price") + exact("freight_value")
+
+
+def times(total: ColumnOrName, count: ColumnOrName) -> Column:
+    """An exact total times a whole number. A plain product would keep only six places."""
+    total, count = as_column(total), as_column(count)
+    fraction = total % 1
+    whole = ((total - fraction).cast("decimal(26,0)") * count).cast("decimal(25,0)")
+    return F.when(count == 1, total).otherwise(whole + fraction * count)
 
 
 def cents(total: ColumnOrName) -> Column:
@@ -45,9 +54,9 @@ def rounded_or_zero(total: ColumnOrName) -> Column:
 def rounded_mean(total: ColumnOrName, count: ColumnOrName, places: int = 2) -> Column:
     """``total / count`` rounded exactly, halves away from zero, as a double; null if the count is 0.
 
-    Decimal division rounds its own result, which could lift 0.0049999 over the half. Cutting the
-    quotient off one place further cannot.
+    Decimal division rounds its own result, which could lift 0.0049999 over the half. So the remainder is taken
+    off first, which leaves a quotient that ends one place after the last one wanted.
     """
-    scaled = as_column(total).cast("decimal(38,6)") * 10 ** (places + 1)
-    cut = F.call_function("div", scaled, F.nullif(as_column(count), F.lit(0)))
-    return F.round(cut.cast("decimal(19,0)") * Decimal(1).scaleb(-places - 1), places).cast("double")
+    total, count = as_column(total), F.nullif(as_column(count), F.lit(0))
+    divisible = total - total % (count * Decimal(1).scaleb(-places - 1))
+    return F.round(divisible / count, places).cast("double")

@@ -1,11 +1,11 @@
 SELECT year(purchased_at)::INTEGER AS year, month(purchased_at)::INTEGER AS month,
     monthname(purchased_at) AS month_name,
     round(sum(amount), 2)::DOUBLE AS total_revenue, count(DISTINCT order_id) AS total_orders,
-    sign(sum(amount)) * ((abs(sum(amount)) * 1000000)::HUGEINT // count(amount) + 5000) // 10000 / 100
+    sign(sum(amount)) * (floor(abs(sum(amount)) * 1000)::HUGEINT // count(amount) + 5) // 10 / 100
         AS avg_order_value,
     count(*) AS total_items_sold
 FROM (
-    SELECT i.order_id, i.price::DECIMAL(26, 6) + i.freight_value::DECIMAL(26, 6) AS amount,
+    SELECT i.order_id, i.price::VARCHAR::DECIMAL(36, 12) + i.freight_value::VARCHAR::DECIMAL(36, 12) AS amount,
         o.order_purchase_timestamp AS text, try_strptime(text, '%Y-%m-%d %H:%M:%S') AS purchased_at
     FROM staged_records i
     JOIN staged_records o ON o.table_name = 'stg_orders' AND o.order_id IS NOT DISTINCT FROM i.order_id

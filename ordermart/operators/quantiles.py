@@ -2,13 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermart.operators.frames import where_present
 from ordermart.operators.ordered import group_total, scan_groups, sort_into_slices, total_before
 
 
+def _ranked(rows: DataFrame, keys: Sequence[str], value: str) -> GroupedData:
+    """Each group's distinct values, with their ``_copies``, the values ``_below`` them and the group's ``_size``."""
+    histogram = where_present(rows, value).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    sliced = sort_into_slices(histogram, [*keys, value])
+    return scan_groups(sliced, keys, _below=total_before("_copies"), _size=group_total("_copies")).groupBy(*keys)
+
+
+def _position(share: float) -> Column:
+    return (F.col("_size") - 1) * share
+
+
+def _enclosing(value: str, share: float) -> list[Column]:
+    return [F.max(F.when(F.col("_below") <= edge(_position(share)), F.col(value))) for edge in (F.floor, F.ceil)]
+
+
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """Per group: ``value_count``, ``value_mean`` and one column for each named share; nulls are skipped.
 
@@ -16,22 +31,21 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, shares:
     Spark's ``percentile`` holds a group's values in one task's memory. Here equal values are counted
     first, and a distributed running total finds the two that enclose each position.
     """
-    histogram = where_present(rows, value).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ranked = scan_groups(
-        sort_into_slices(histogram, [*keys, value]), keys, _below=total_before("_copies"), _size=group_total("_copies")
-    )
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("_below") <= position, F.col(value)))
 
     def percentile(share: float) -> Column:
-        position = (F.col("_size") - 1) * share
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        fraction = F.max(position - F.floor(position))
+        lower, upper = _enclosing(value, share)
+        fraction = F.max(_position(share) - F.floor(_position(share)))
         return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
 
-    return ranked.groupBy(*keys).agg(
+    return _ranked(rows, keys, value).agg(
         F.sum("_copies").alias("value_count"),
         (F.sum(F.col(value).cast("double") * F.col("_copies")) / F.sum("_copies")).alias("value_mean"),
         *[percentile(share).alias(name) for name, share in shares.items()],
     )
+
+
+def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group: ``value_count``, and the ``lower`` and ``upper`` middle value, whose mean is the median."""
+    lower, upper = _enclosing(value, 0.5)
+    count = F.sum("_copies").alias("value_count")
+    return _ranked(rows, keys, value).agg(count, lower.alias("lower"), upper.alias("upper"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.business import FIRST_TRADING_DAY, GUEST_PERSON_ID, LAST_TRADING_DAY
-from ordermart.functions.money import exact
+from ordermart.functions.money import exact_amount
 from ordermart.functions.times import day_of
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.frames import where_present
@@ -50,4 +50,4 @@ def with_category(rows: DataFrame, clean: Layer) -> DataFrame:
 def with_order_revenue(orders: DataFrame, clean: Layer) -> DataFrame:
     """Add to distinct orders the exact ``revenue`` of all their item rows; null if none has an amount."""
     items = where_present(clean.order_items, "order_id")
-    return orders.join(items.groupBy("order_id").agg(F.sum(exact("total_amount")).alias("revenue")), "order_id", "left")
+    return orders.join(items.groupBy("order_id").agg(F.sum(exact_amount()).alias("revenue")), "order_id", "left")

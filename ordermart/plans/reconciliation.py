@@ -7,7 +7,7 @@ figures of the fact table without building it, however often an id is repeated o
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import rounded_or_zero
+from ordermart.functions.money import rounded_or_zero, times
 from ordermart.functions.values import count_if, fan_out
 from ordermart.operators.joins import join_matching_nulls
 from ordermart.plans.cleaning import read_clean
@@ -67,7 +67,7 @@ def revenue_trace(clean: Layer) -> DataFrame:
             "stage": stage,
             "row_count": F.expr(f"coalesce(sum(item_count * {rows}), 0)"),
             "null_amounts": F.expr(f"coalesce(sum((item_count - amount_count) * {rows}), 0)"),
-            "revenue": rounded_or_zero(F.expr(f"sum(revenue * {rows})")),
+            "revenue": rounded_or_zero(F.sum(times("revenue", F.expr(rows)))),
         }
         for stage, rows in rows_per_item.items()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.business import FIRST_TRADING_DAY, LAST_TRADING_DAY
-from ordermart.functions.money import cents, exact, rounded_or_zero
+from ordermart.functions.money import cents, exact, exact_amount, rounded_or_zero
 from ordermart.functions.times import day_of
 from ordermart.functions.values import fan_out
 from ordermart.operators.frames import union_all, where_present
@@ -86,14 +86,14 @@ def trend_by_day(clean: Layer) -> DataFrame:
 
 def value_per_order(clean: Layer) -> DataFrame:
     """One row per order of any status, with the totals of its items. A row sent again counts once."""
-    sums = {"price_total": "price", "freight_total": "freight_value", "total_amount": "total_amount"}
+    sums = {"price_total": exact("price"), "freight_total": exact("freight_value"), "total_amount": exact_amount()}
     totals = (
         first_rows(clean, "order_items")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("item_count"),
             F.count_distinct("product_id").alias("product_count"),
-            *[F.sum(exact(column)).alias(name) for name, column in sums.items()],
+            *[F.sum(amount).alias(name) for name, amount in sums.items()],
         )
     )
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.business import DELIVERED
-from ordermart.functions.money import exact
+from ordermart.functions.money import exact, exact_amount, times
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.joins import join_matching_nulls, null_free
 from ordermart.plans.cleaning import category_or_unknown, region_or_other
@@ -32,7 +32,7 @@ def with_measures(items: DataFrame) -> DataFrame:
     return items.withColumns(
         {
             "item_count": F.expr("1L"),
-            "revenue": exact("total_amount"),
+            "revenue": exact_amount(),
             "amount_count": F.expr("bigint(total_amount IS NOT NULL)"),
             "price_total": exact("price"),
             "price_count": F.expr("bigint(price IS NOT NULL)"),
@@ -70,7 +70,8 @@ def delivered_orders(clean: Layer, *attributes: str) -> DataFrame:
 
 
 def _multiplied(sales: DataFrame) -> DataFrame:
-    return sales.withColumns({name: F.expr(f"{name} * copies") for name in MEASURES})
+    money = {name: times(name, "copies") for name in ("revenue", "price_total")}
+    return sales.withColumns({name: money.get(name, F.expr(f"{name} * copies")) for name in MEASURES})
 
 
 def weigh(measured: DataFrame, orders: DataFrame) -> DataFrame:

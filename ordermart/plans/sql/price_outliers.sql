@@ -1,8 +1,8 @@
 WITH priced AS (
-    SELECT *, price::DECIMAL(26, 6) AS exact_price FROM staged_items WHERE product_id IS NOT NULL AND price > 0
+    SELECT *, price::VARCHAR::DECIMAL(36, 12) AS exact_price FROM staged_items WHERE product_id IS NOT NULL AND price > 0
 ),
 medians AS (
-    SELECT product_id, median(exact_price::DECIMAL(27, 7)) AS middle, count(*) AS product_rows FROM priced GROUP BY ALL
+    SELECT product_id, median(exact_price::DECIMAL(37, 13)) AS middle, count(*) AS product_rows FROM priced GROUP BY ALL
 )
 SELECT ingest_seq, order_id, product_id, price, middle::DOUBLE AS median_price, product_rows,
     CASE WHEN exact_price > middle THEN 'high' ELSE 'low' END AS direction

@@ -73,7 +73,7 @@ staged_items AS (
 ),
 cleaned_items AS (
     SELECT *, price + freight_value AS total_amount,
-        price::DECIMAL(26, 6) + freight_value::DECIMAL(26, 6) AS amount,
+        price::VARCHAR::DECIMAL(36, 12) + freight_value::VARCHAR::DECIMAL(36, 12) AS amount,
         CASE WHEN price <= 50 THEN 'Budget' WHEN price <= 200 THEN 'Mid-Range' WHEN price <= 500 THEN 'Premium'
             ELSE 'Luxury' END AS price_category
     FROM staged_items

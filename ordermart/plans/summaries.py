@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import exact, rounded_mean, rounded_or_zero
+from ordermart.functions.money import exact_amount, rounded_mean, rounded_or_zero
 from ordermart.operators.frames import union_labelled
 from ordermart.operators.profiling import dedup_effect
 from ordermart.plans.cleaning import category_or_unknown, mean_valid_weight, read_clean
@@ -34,7 +34,7 @@ def overall_delivery(clean: Layer) -> DataFrame:
 
 def overall_revenue(clean: Layer) -> DataFrame:
     """One row: the total and the mean amount of all item rows, whatever became of their orders."""
-    total, amounts = F.sum(exact("total_amount")), F.count("total_amount")
+    total, amounts = F.sum(exact_amount()), F.count("total_amount")
     return clean.order_items.agg(
         F.count("*").alias("item_rows"),
         amounts.alias("rows_with_amount"),

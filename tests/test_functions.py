@@ -3,14 +3,14 @@
 import calendar
 import itertools
 from datetime import datetime, timedelta
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordermart.business import PRICE_BANDS
-from ordermart.functions.money import exact, rounded, rounded_mean
+from ordermart.functions.money import exact, rounded, rounded_mean, times
 from ordermart.functions.text import fold, title_case
 from ordermart.functions.times import elapsed_days, hour_start, month_name, parse_time, rewrite_time
 from ordermart.functions.values import Bands, outside
@@ -117,3 +117,13 @@ def test_means_round_halves_away_from_zero_and_only_once(spark):
     cases = [(2.01, 2), (-2.01, 2), (49999999.99, 10**10), (0.0, 3), (None, 0), (1.0, 0)]
     means = frame(spark, "total double, n bigint", cases).select(rounded_mean(exact("total"), "n"))
     assert rows_of(means) == [(1.01,), (-1.01,), (0.0,), (0.0,), (None,), (None,)]
+
+
+def test_multiples_sums_and_means_are_exact_from_tiny_to_huge_amounts(spark):
+    amounts = [0.0049996, -0.004999999999, 0.005, 1.234567890123, 1e17, -1e20]
+    cases = list(itertools.product(amounts, [0, 1, 3, 9999]))
+    total = times(exact("amount"), "n")
+    found = frame(spark, "amount double, n bigint", cases).select(total, rounded(total), rounded_mean(total, F.lit(7)))
+    with localcontext(prec=60, rounding=ROUND_HALF_UP):
+        totals = [Decimal(repr(amount)) * count for amount, count in cases]
+        assert rows_of(found) == [(total, float(round(total, 2)), float(round(total / 7, 2))) for total in totals]
