@@ -3,20 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.jobs.feeds import (
-    VERSION_COLUMNS,
-    change_type,
-    latest_updates,
-    newer_than_stored,
-    quarantine,
-    replace_keys,
-)
+from ordermart.jobs.feeds import VERSION_COLUMNS, change_type, latest_updates, newer_than_stored, quarantine
 from ordermart.operators.ordered import number_rows
 from ordermart.plans.cleaning import read_clean, standardise_customers
 from ordermart.plans.customers import ADDRESS, address_versions
 from ordermart.plans.dimensions import customer_dimension
 from ordermart.schemas import STAR
-from ordermart.sources.partitioned import PartitionedTable
+from ordermart.sources.keyed import MergedTable
 from ordermart.sources.shop import read_regions, read_source, read_staged
 from ordermart.sources.store import TableStore
 
@@ -24,14 +17,12 @@ REFUSED = "refused_customer_updates"
 HISTORY = "customer_address_history"
 
 _DIMENSION = STAR["dim_customer"]
-_KEYS_PER_PARTITION = 1_000_000
 
 
-def current_customers(store: TableStore) -> PartitionedTable:
-    """The customer dimension with each customer's latest address, stored in ranges of its key."""
+def current_customers(store: TableStore) -> MergedTable:
+    """The customer dimension with each customer's latest address."""
     columns = {**_DIMENSION.columns, **VERSION_COLUMNS, "change_type": "string"}
-    key_range = F.expr(f"customer_key DIV {_KEYS_PER_PARTITION}")
-    return PartitionedTable(store, "current_customers", columns, "key_range", key_range)
+    return MergedTable(store, "current_customers", columns, "customer_id")
 
 
 def _refusal() -> Column:
@@ -41,7 +32,7 @@ def _refusal() -> Column:
     return F.coalesce(F.when(F.isnull("customer_id"), "missing customer_id"), *overlong)
 
 
-def merge_customers(table: PartitionedTable, updates: DataFrame, regions: DataFrame) -> None:
+def merge_customers(table: MergedTable, updates: DataFrame, regions: DataFrame) -> None:
     """Merge a batch of the feed into `current_customers`, and quarantine the updates that don't fit.
 
     Known customers keep their key, so stored facts stay valid. New ones continue the numbering in the
@@ -50,21 +41,22 @@ def merge_customers(table: PartitionedTable, updates: DataFrame, regions: DataFr
     quarantine(table.store, REFUSED, updates.withColumn("reason", _refusal()).where("reason IS NOT NULL"))
     accepted = updates.where(_refusal().isNull())
     latest = standardise_customers(latest_updates(accepted, "customer_id"), regions)
-    changes = newer_than_stored(table, latest, "customer_id", "customer_key", "change_type")
+    changes = newer_than_stored(table, latest, "customer_key", "change_type")
 
     arrivals = accepted.groupBy("customer_id").agg(F.min("update_id").alias("first_update"))
     newcomers = changes.where("customer_key IS NULL").drop("customer_key").join(arrivals, "customer_id")
-    (last_key,) = table.read().agg(F.zeroifnull(F.max("customer_key"))).first()
+    (last_key,) = table.versions().agg(F.zeroifnull(F.max("customer_key"))).first()
     numbered = number_rows(newcomers, ["first_update"], "customer_key", start=last_key + 1).drop("first_update")
     keyed = changes.where("customer_key IS NOT NULL").unionByName(numbered)
-    replace_keys(table, "customer_id", keyed, keyed.withColumn("change_type", change_type()))
+    table.replace_keys(keyed.withColumn("change_type", change_type()))
 
 
 def dim_customer_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the stored customer dimension, which starts from the loaded customers, and return it."""
     table = current_customers(TableStore.for_job(spark, output_dir, "customers"))
     if not table.exists():
-        table.create(customer_dimension(read_clean(spark, data_dir)).withColumn("change_type", F.lit("kept")))
+        dimension = customer_dimension(read_clean(spark, data_dir))
+        table.create(dimension.withColumn("change_type", F.lit("kept")), dimension.count())
     merge_customers(table, read_source(spark, data_dir, "customer_updates"), read_regions(spark, data_dir))
     return table.read().select(*_DIMENSION.columns, "change_type")
 

@@ -1,19 +1,18 @@
 """Merging a change feed into a stored table.
 
 A feed's row is the whole new row of its key. Stored rows keep the version of the update that made them,
-so an update that is older, or is sent again, has no effect. Only the partitions that a merge touches
-are rewritten.
+so an update that is older, or is sent again, has no effect. A merge writes only the rows that change.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.dedup import last_per_key
-from ordermart.operators.frames import conform, where_present
+from ordermart.operators.frames import where_present
 from ordermart.operators.joins import lookup
 from ordermart.schemas import VERSION
 from ordermart.sources import files
-from ordermart.sources.partitioned import PartitionedTable
+from ordermart.sources.keyed import MergedTable
 from ordermart.sources.scratch import materialize
 from ordermart.sources.store import TableStore
 
@@ -25,21 +24,17 @@ def latest_updates(updates: DataFrame, key: str) -> DataFrame:
     return last_per_key(where_present(updates, key), [key], VERSION)
 
 
-def newer_than_stored(table: PartitionedTable, latest: DataFrame, key: str, *carried: str) -> DataFrame:
+def newer_than_stored(table: MergedTable, latest: DataFrame, *carried: str) -> DataFrame:
     """Those of the ``latest`` updates that supersede what the table holds for their key.
 
-    Each gets the ``stored_partitions`` of its key and the stored values of the ``carried`` columns; all
-    are null for a new key. The result is stored, since the table is about to change under it.
+    Each gets the highest stored values of the ``carried`` columns, which are null for a new key. The result
+    is stored, since the table is about to change under it.
     """
-    held = table.read().groupBy(key).agg(
-        F.max(F.struct(*VERSION)).alias("stored_version"),
-        F.collect_set(table.partition).alias("stored_partitions"),
-        *[F.max(name).alias(name) for name in carried],
-    )
-    # If the feed is small enough to broadcast, Spark applies this before grouping, and the table isn't shuffled.
-    stored = held.join(latest.select(key), key, "left_semi")
+    keys = latest.select(table.key)
+    held = lookup(table.versions(keys), keys, [table.key], "left_semi").groupBy(table.key)
+    stored = held.agg(F.max(F.struct(*VERSION)).alias("stored_version"), *[F.max(name).alias(name) for name in carried])
     is_newer = F.isnull("stored_version") | (F.struct(*VERSION) > F.col("stored_version"))
-    return materialize(latest.join(stored, key, "left").where(is_newer).drop("stored_version"), "changes")
+    return materialize(latest.join(stored, table.key, "left").where(is_newer).drop("stored_version"), "changes")
 
 
 def change_type() -> Column:
@@ -47,17 +42,6 @@ def change_type() -> Column:
     return F.when(F.col("change_type").isin("kept", "updated"), "updated").otherwise("inserted")
 
 
-def replace_keys(table: PartitionedTable, key: str, changes: DataFrame, rows: DataFrame) -> None:
-    """Put ``rows`` in place of the stored rows of the changed keys, wherever either lie.
-
-    ``changes`` comes from `newer_than_stored`, and has the columns that decide the new rows' partitions.
-    """
-    homes = F.array_append(F.coalesce("stored_partitions", F.array()), table.partition_value)
-    touched = sorted(value for (value,) in changes.select(F.explode(homes)).distinct().collect())
-    unchanged = lookup(table.read_partitions(touched), changes.select(key), [key], "left_anti")
-    table.replace_partitions(touched, conform(unchanged, table.columns).unionByName(conform(rows, table.columns)))
-
-
 def quarantine(store: TableStore, name: str, refused: DataFrame) -> None:
     """Add refused updates to a table, each once however often it is sent."""
     files.make_folder(store.spark, store.path(name))

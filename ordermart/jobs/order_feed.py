@@ -1,30 +1,24 @@
 """Keeping orders, facts and the monthly report up to date from the order change feed.
 
-All three are stored by purchase month. Changes mostly concern recent orders, so a regular merge rewrites
-a few months and leaves the history alone.
+Each takes the feed in any batches and in any order, and writes only what concerns the orders that change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import cents
+from ordermart.functions.money import TOTAL_TYPE, cents
 from ordermart.functions.times import month_code
-from ordermart.jobs.feeds import (
-    VERSION_COLUMNS,
-    change_type,
-    latest_updates,
-    newer_than_stored,
-    quarantine,
-    replace_keys,
-)
-from ordermart.operators.frames import conform, union_all, where_present
+from ordermart.jobs.feeds import VERSION_COLUMNS, change_type, latest_updates, newer_than_stored, quarantine
+from ordermart.operators.frames import conform, no_rows, union_all, where_present
 from ordermart.operators.joins import left_join_many, lookup, narrowed
 from ordermart.plans.cleaning import parse_orders, read_clean
 from ordermart.plans.entities import first_rows
-from ordermart.plans.facts import OrderContext
+from ordermart.plans.facts import join_facts
 from ordermart.plans.sales import order_sales
 from ordermart.schemas import ARRIVAL, DELIVERED_AT, ORDER_TIMES, PURCHASED_AT, VERSION, ddl
+from ordermart.sources.keyed import MergedTable
 from ordermart.sources.partitioned import PartitionedTable
+from ordermart.sources.scratch import materialize
 from ordermart.sources.shop import Layer, read_source
 from ordermart.sources.store import TableStore
 
@@ -51,19 +45,23 @@ _FACT_COLUMNS = {
     "delivery_time_days": "double",
     "total_amount": "double",
 }
-_MONTH_COLUMNS = {"year": "int", "month": "int", "revenue": "decimal(38,6)", "orders": "bigint", "items": "bigint"}
+_MONTH_COLUMNS = {"year": "int", "month": "int", "revenue": TOTAL_TYPE, "orders": "bigint", "items": "bigint"}
 
 
-def current_orders(store: TableStore) -> PartitionedTable:
+def current_orders(store: TableStore) -> MergedTable:
     """The table with one row per order, in its latest known state."""
-    month = month_code(F.year(PURCHASED_AT), F.month(PURCHASED_AT))
-    return PartitionedTable(store, "current_orders", _ORDER_COLUMNS, "purchase_month", month)
+    return MergedTable(store, "current_orders", _ORDER_COLUMNS, "order_id")
 
 
-def current_facts(store: TableStore) -> PartitionedTable:
+def current_facts(store: TableStore) -> MergedTable:
     """The table of facts with natural ids, each with the version of the order row that it was built from."""
-    month = month_code(F.year("full_date"), F.month("full_date"))
-    return PartitionedTable(store, "current_facts", {**_FACT_COLUMNS, **VERSION_COLUMNS}, "purchase_month", month)
+    return MergedTable(store, "current_facts", {**_FACT_COLUMNS, **VERSION_COLUMNS}, "order_id")
+
+
+def month_corrections(store: TableStore) -> MergedTable:
+    """Per changed order: a row with the version applied, and rows with what it takes from or adds to months."""
+    columns = {"order_id": "string", **_MONTH_COLUMNS, **VERSION_COLUMNS}
+    return MergedTable(store, "monthly_report_corrections", columns, "order_id")
 
 
 def current_months(store: TableStore) -> PartitionedTable:
@@ -71,11 +69,11 @@ def current_months(store: TableStore) -> PartitionedTable:
     return PartitionedTable(store, "monthly_report", _MONTH_COLUMNS, "purchase_month", month_code("year", "month"))
 
 
-def merge_orders(table: PartitionedTable, updates: DataFrame) -> None:
+def merge_orders(table: MergedTable, updates: DataFrame) -> None:
     """Merge any batch of the feed into `current_orders`. Updates without an id are set aside."""
     quarantine(table.store, REFUSED, updates.where("order_id IS NULL").withColumn("reason", F.lit("missing order_id")))
-    changes = newer_than_stored(table, parse_orders(latest_updates(updates, "order_id")), "order_id", "change_type")
-    replace_keys(table, "order_id", changes, changes.withColumn("change_type", change_type()))
+    changes = newer_than_stored(table, parse_orders(latest_updates(updates, "order_id")), "change_type")
+    table.replace_keys(changes.withColumn("change_type", change_type()))
 
 
 def _fact_items(clean: Layer) -> DataFrame:
@@ -90,25 +88,26 @@ def _fact_orders(orders: DataFrame, *more: str) -> DataFrame:
 
 def natural_facts(clean: Layer) -> DataFrame:
     """The starting rows of `current_facts`."""
-    return OrderContext.of(_fact_orders(clean.orders), clean.customers.select("customer_id")).attach(_fact_items(clean))
+    return join_facts(_fact_items(clean), _fact_orders(clean.orders), clean.customers.select("customer_id"))
 
 
-def refresh_facts(table: PartitionedTable, clean: Layer, updates: DataFrame) -> None:
+def refresh_facts(table: MergedTable, clean: Layer, updates: DataFrame) -> None:
     """Rebuild in `current_facts` the facts of those orders that a batch of the feed changes, and no others."""
     latest = _fact_orders(parse_orders(latest_updates(updates, "order_id")), *VERSION)
-    changes = newer_than_stored(table, latest, "order_id").where("stored_partitions IS NOT NULL")
+    changes = newer_than_stored(table, latest)
     customers = narrowed(clean.customers.select("customer_id"), changes, "customer_id")
-    orders = left_join_many(changes.select(*latest.columns), customers, ["customer_id"])
+    orders = left_join_many(changes, customers, ["customer_id"])
     items = narrowed(_fact_items(clean), changes, "order_id")
-    replace_keys(table, "order_id", changes, lookup(items, orders, ["order_id"], "inner"))
+    table.replace_keys(materialize(lookup(items, orders, ["order_id"], "inner"), "refreshed-facts"))
 
 
 def _signed_months(clean: Layer) -> DataFrame:
     """Each delivered order's contribution to its month, multiplied by the ``sign`` of its order rows."""
     return where_present(order_sales(clean, "order_year", "order_month", "sign"), "order_year").selectExpr(
+        "order_id",
         "order_year AS year",
         "order_month AS month",
-        "revenue * sign AS revenue",
+        "if(sign > 0, revenue, -revenue) AS revenue",
         "bigint(order_id IS NOT NULL) * sign AS orders",
         "item_count * sign AS items",
     )
@@ -122,25 +121,30 @@ def _month_totals(contributions: DataFrame) -> DataFrame:
 def store_months(table: PartitionedTable, clean: Layer) -> None:
     """Start `current_months` from the loaded orders, and keep a copy that is never restated."""
     counted = clean.replacing(orders=clean.orders.withColumn("sign", F.lit(1)))
+    corrections = month_corrections(table.store)
+    corrections.create(no_rows(table.store.spark, corrections.columns), size=0)
     table.create(table.store.replace(ORIGINAL_MONTHS, _month_totals(_signed_months(counted))))
 
 
 def restate_months(table: PartitionedTable, clean: Layer, updates: DataFrame) -> list[int]:
-    """Bring `current_months` in line with ``updates``, the whole feed so far; return the months replaced.
+    """Apply any batch of the feed to `current_months`, and return the months replaced.
 
-    Only changed orders are looked at: what their loaded rows contributed is taken off the original
-    report, and what their latest update contributes is added.
+    Only the orders that the batch changes are looked at. Each one's correction takes off what its loaded rows
+    contributed and adds what its update contributes. The report is the original plus all corrections so far.
     """
-    latest = latest_updates(updates, "order_id")
+    corrections = month_corrections(table.store)
+    changes = newer_than_stored(corrections, parse_orders(latest_updates(updates, "order_id")))
 
     def of_changed_orders(rows: DataFrame) -> DataFrame:
-        return lookup(rows, latest.select("order_id"), ["order_id"], "left_semi")
+        return lookup(rows, changes.select("order_id"), ["order_id"], "left_semi")
 
     leaving = of_changed_orders(clean.orders).withColumn("sign", F.lit(-1))
-    entering = parse_orders(latest).withColumn("sign", F.lit(1))
-    changed = clean.replacing(orders=union_all([leaving, entering]), order_items=of_changed_orders(clean.order_items))
+    orders = union_all([leaving, changes.withColumn("sign", F.lit(1))])
+    moved = _signed_months(clean.replacing(orders=orders, order_items=of_changed_orders(clean.order_items)))
+    corrections.replace_keys(materialize(union_all([moved, changes.select("order_id", *VERSION)]), "corrections"))
+
     original = table.store.read(ORIGINAL_MONTHS, ddl(_MONTH_COLUMNS))
-    return table.replace_differing(_month_totals(original.unionByName(_signed_months(changed))))
+    return table.replace_differing(_month_totals(union_all([original, where_present(corrections.read(), "year")])))
 
 
 def restatement(table: PartitionedTable) -> DataFrame:
@@ -160,7 +164,8 @@ def orders_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Merge the feed into the stored orders, which start from the loaded ones, and return them."""
     table = current_orders(TableStore.for_job(spark, output_dir, "orders"))
     if not table.exists():
-        table.create(first_rows(read_clean(spark, data_dir), "orders").withColumn("change_type", F.lit("kept")))
+        clean = read_clean(spark, data_dir)
+        table.create(first_rows(clean, "orders").withColumn("change_type", F.lit("kept")), clean.orders.count())
     merge_orders(table, read_source(spark, data_dir, "order_updates"))
     times = (PURCHASED_AT, DELIVERED_AT, "delivery_time_days", "updated_at")
     return table.read().select("order_id", "customer_id", "order_status", *times, "change_type")
@@ -170,7 +175,7 @@ def fact_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str
     """Refresh the stored facts of changed orders, and return all facts; they equal a full rebuild."""
     table, clean = current_facts(TableStore.for_job(spark, output_dir, "facts")), read_clean(spark, data_dir)
     if not table.exists():
-        table.create(natural_facts(clean))
+        table.create(natural_facts(clean), clean.order_items.count())
     refresh_facts(table, clean, read_source(spark, data_dir, "order_updates"))
     return table.read().selectExpr(*_FACT_COLUMNS, "update_id IS NOT NULL AS refreshed")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans.cleaning import read_clean, region_or_other
-from ordermart.plans.facts import OrderContext
+from ordermart.plans.facts import join_facts
 from ordermart.plans.sales import with_product
 from ordermart.schemas import PURCHASED_AT
 from ordermart.sources.shop import Layer
@@ -18,10 +18,9 @@ _SOLD = ("product_id", "product_category_name", "price", "freight_value", "total
 def wide_sales(clean: Layer) -> DataFrame:
     """Every fact, of any status, with the attributes of its dimensions in place of their keys."""
     orders = clean.orders.selectExpr("order_id", "customer_id", "order_status", f"{PURCHASED_AT} AS full_date")
-    context = OrderContext.of(orders, clean.customers.select("customer_id", *_PLACE))
     items = with_product(clean.order_items, clean, "left").select("order_id", "order_item_id", *_SOLD)
     return (
-        context.attach(items)
+        join_facts(items, orders, clean.customers.select("customer_id", *_PLACE))
         .withColumn("customer_region", region_or_other())
         .selectExpr(
             "order_id",

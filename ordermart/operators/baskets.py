@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ordermart.operators.frames import union_all, where_present
 from ordermart.operators.joins import join_matching_nulls, lookup
 from ordermart.operators.ranking import top_per_group
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, scratch_folder
+from ordermart.sources.store import TableStore
 
 # Items per side of one unit of pairing work. A basket with more items than this is wide.
 TILE = 256
@@ -168,19 +169,21 @@ def spread_labels(members: DataFrame, items: DataFrame) -> DataFrame:
     the step before can vote, because older ones have already reached all their neighbours.
     """
     labelled = materialize(lookup(members, items, ["item"], "inner"), "labelled-members")
-    found = []
+    unlabelled, voters = labelled.where("label IS NULL").drop("label"), where_present(labelled, "label")
+    found = TableStore(members.sparkSession, scratch_folder(members.sparkSession, "spread-labels"))
+    waiting = unlabelled
     for step in itertools.count(1):
-        waiting = labelled.where("label IS NULL").select("basket", "item")
-        votes = where_present(labelled, "label").groupBy("basket", "label").count()
         winners = (
-            lookup(waiting, votes, ["basket"], "inner")
+            lookup(waiting, voters.groupBy("basket", "label").count(), ["basket"], "inner")
             .groupBy("item", "label")
             .agg(F.sum("count").alias("support"))
             .groupBy("item")
             .agg(F.expr("min_by(label, struct(-support, label)) AS label"), F.max("support").alias("support"))
         )
-        labelled = materialize(lookup(waiting, winners, ["item"]), "labelled-members")
-        found.append(where_present(labelled, "label").select("item", "label", F.lit(step).alias("step"), "support"))
-        reached, left = labelled.selectExpr("count(label)", "count_if(label IS NULL)").first()
-        if not reached or not left:
-            return items.where("label IS NULL").select("item").join(union_all(found).distinct(), "item", "left")
+        newly = found.replace(f"labels/step={step}", winners)
+        so_far = found.read("labels", newly.withColumn("step", F.lit(step)).schema)
+        if newly.isEmpty():
+            given = so_far.select("item", "label", "step", "support")
+            return items.where("label IS NULL").select("item").join(given, "item", "left")
+        voters = lookup(unlabelled, newly, ["item"], "inner")
+        waiting = lookup(unlabelled, so_far, ["item"], "left_anti")

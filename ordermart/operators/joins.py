@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.frames import union_all, where_present
+from ordermart.operators.frames import union_all, union_labelled, where_present
 from ordermart.sources.scratch import materialize
 
 # The most key hashes, of 8 bytes each, that `narrowed` broadcasts.
@@ -45,13 +45,20 @@ def without_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return join_matching_nulls(left, right.select(*keys).distinct(), keys, "left_anti")
 
 
+def padded(right: DataFrame, left: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``right``, and a row of nulls for each key that only ``left`` holds. Only distinct keys move to find these."""
+    sides = {"left": left.select(*keys).distinct(), "right": right.select(*keys).distinct()}
+    holders = union_labelled("_side", sides).groupBy(*keys).agg(F.every(F.col("_side") == "left").alias("_unknown"))
+    return union_all([right, holders.where("_unknown").select(*keys)])
+
+
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join, null equal to null, for keys that may be hot on the right side too.
 
-    Spark can split only the left side of an outer join but both sides of an inner join, so the matches
-    and the leftovers are found separately. The two share one shuffle of ``left``.
+    Spark can split only the left side of an outer join but both sides of an inner join, so this is an
+    inner join with a `padded` right side.
     """
-    return union_all([join_matching_nulls(left, right, keys, "inner"), without_match(left, right, keys)])
+    return join_matching_nulls(left, padded(right, left, keys), keys, "inner")
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

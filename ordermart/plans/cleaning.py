@@ -8,7 +8,6 @@ from ordermart.functions.text import title_case
 from ordermart.functions.times import elapsed_days, parse_time
 from ordermart.functions.values import Bands
 from ordermart.operators.frames import nan_to_null
-from ordermart.operators.joins import lookup
 from ordermart.schemas import DELIVERED_AT, ORDER_TIMES, PURCHASED_AT
 from ordermart.sources.shop import Layer, read_regions, read_source, read_staged
 
@@ -39,9 +38,12 @@ def standardise_address(rows: DataFrame) -> DataFrame:
 
 
 def standardise_customers(customers: DataFrame, regions: DataFrame) -> DataFrame:
-    """Standardise the address and add the state's ``customer_region``."""
-    by_state = regions.selectExpr("state_code AS customer_state", "region_name AS customer_region")
-    located = lookup(standardise_address(customers).drop("customer_region"), by_state, ["customer_state"])
+    """Standardise the address and add the state's ``customer_region``.
+
+    The few ``regions`` become one map, which unlike a join isn't read at all by a query that needs no region.
+    """
+    by_state = regions.selectExpr("map_from_entries(collect_set(struct(state_code, region_name)))").scalar()
+    located = standardise_address(customers).withColumn("customer_region", F.try_element_at(by_state, "customer_state"))
     return located.withColumn("customer_region", region_or_other())
 
 

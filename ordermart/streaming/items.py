@@ -4,35 +4,47 @@ Each job takes a streaming DataFrame, starts its query and returns a function th
 result. No result depends on how the rows are cut into batches or on the order in which they arrive.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.money import TOTAL_TYPE
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.frames import conform, union_all, where_present
-from ordermart.operators.joins import narrowed
-from ordermart.operators.salting import LANE, hot_keys, with_lanes
-from ordermart.plans.cleaning import parse_orders, price_items, read_clean
+from ordermart.operators.joins import lookup
+from ordermart.plans.cleaning import parse_orders, price_items
 from ordermart.plans.dimensions import DIMENSION_BUILDERS
-from ordermart.plans.facts import OrderContext, keyed_context, keyed_facts
+from ordermart.plans.facts import customer_ids, keyed_customers, keyed_facts, keyed_orders
 from ordermart.plans.reports import month_report
 from ordermart.plans.sales import MEASURES, delivered_orders, weigh, with_measures
 from ordermart.schemas import ARRIVAL, DIMENSIONS, FACT, NATURAL_KEYS, PURCHASED_AT, STAR
-from ordermart.session import run_together, shuffle_partitions
+from ordermart.session import run_together
 from ordermart.sources import files
+from ordermart.sources.keyed import SegmentedTable
 from ordermart.sources.scratch import materialize
-from ordermart.sources.shop import Layer, read_staged
 from ordermart.sources.store import TableStore
 from ordermart.streaming.runner import Streams
+from ordermart.streaming.static import StaticSide
 from ordermart.streaming.tables import BatchTable
 
+_MATCH_COLUMNS = {
+    "item_seq": "bigint",
+    "order_seq": "bigint",
+    "order_id": "string",
+    "order_item_id": "int",
+    "product_id": "string",
+    "customer_id": "string",
+    "order_status": "string",
+    "purchase_time": "timestamp_ntz",
+    "total_amount": "double",
+}
 _MONTH_TOTALS = {
     "year": "int",
     "month": "int",
     "item_count": "bigint",
     "amount_count": "bigint",
-    "revenue": "decimal(38,6)",
+    "revenue": TOTAL_TYPE,
     "orders": "bigint",
 }
 
@@ -43,26 +55,30 @@ def drop_repeated_items(streams: Streams, items: DataFrame) -> Callable[[], Data
     return streams.keep_latest("distinct_items", first_per_key(items, keys, [ARRIVAL]), keys)
 
 
-def append_facts(streams: Streams, items: DataFrame, clean: Layer) -> Callable[[], DataFrame]:
+def append_facts(streams: Streams, items: DataFrame, static: StaticSide) -> Callable[[], DataFrame]:
     """Append each item's facts, with its arrival number as ``item_seq`` in place of a sales key.
 
-    The dimensions and the keyed orders of ``clean`` are stored on the first start, so every batch and
-    every restart sees the same keys.
+    The dimensions and the keyed orders, customers and products are stored on the first start, so every
+    batch and every restart sees the same keys.
     """
-    store = streams.store
+    store, clean = streams.store, static.clean
     dimensions = run_together(
         streams.spark, lambda name: store.ensure(name, lambda: DIMENSION_BUILDERS[name](clean)), DIMENSIONS
     )
-    context = keyed_context(clean, dimensions)
-    orders = store.ensure("keyed_orders", lambda: context.orders_with_customers)
+    sides = {
+        "orders": (keyed_orders(clean.orders, dimensions), "order_id"),
+        "customers": (keyed_customers(clean.customers, dimensions), "customer_id"),
+        "products": (dimensions["dim_product"].select("product_id", "product_key"), "product_id"),
+    }
+    keyed = run_together(streams.spark, lambda kind: static.lookup_table(f"keyed_{kind}", *sides[kind], kind), sides)
     columns = {"item_seq" if name == STAR[FACT].key else name: kind for name, kind in STAR[FACT].columns.items()}
     facts = BatchTable(store, "arriving_facts", columns)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        its_orders = narrowed(orders, batch, "order_id")
-        its_context = OrderContext(its_orders.select("order_id"), its_orders, context.customers_without_id)
-        its_dimensions = {**dimensions, "dim_product": narrowed(dimensions["dim_product"], batch, "product_id")}
-        facts.write(keyed_facts(price_items(batch), its_context, its_dimensions), batch_id)
+        orders = materialize(keyed["orders"].matching(batch), "batch-orders")
+        customers = keyed["customers"].matching(customer_ids(orders))
+        its_dimensions = {**dimensions, "dim_product": keyed["products"].matching(batch)}
+        facts.write(keyed_facts(price_items(batch), orders, customers, its_dimensions), batch_id)
 
     streams.start(facts.name, items, append)
     return facts.read
@@ -72,14 +88,15 @@ def _sums(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
 
 
-def report_monthly_revenue(streams: Streams, items: DataFrame, clean: Layer) -> Callable[[], DataFrame]:
-    """Keep the monthly revenue report current, for the orders and customers in ``clean``.
+def report_monthly_revenue(streams: Streams, items: DataFrame, static: StaticSide) -> Callable[[], DataFrame]:
+    """Keep the monthly revenue report current, for the orders and customers of the static side.
 
     Each batch's sums are added to the stored totals of the batch before. The only state is each order's
     number of items so far: an order is new, and counted, exactly if they are all in this batch.
     """
     store, name = streams.store, "monthly_revenue"
-    orders = store.ensure("delivered_orders", lambda: delivered_orders(clean, "order_year", "order_month"))
+    delivered = delivered_orders(static.clean, "order_year", "order_month")
+    orders = static.lookup_table("delivered_orders", delivered, "order_id", "orders")
     running_totals = BatchTable(store, "month_totals", _MONTH_TOTALS)
 
     def report(totals: DataFrame) -> DataFrame:
@@ -88,7 +105,8 @@ def report_monthly_revenue(streams: Streams, items: DataFrame, clean: Layer) ->
     def add(batch: DataFrame, batch_id: int) -> None:
         per_order = _sums(batch, "order_id").withColumn("orders", F.expr("order_id IS NOT NULL AND arrived = so_far"))
         # Once stored, a small batch is known to be small, and Spark joins it without shuffling the orders.
-        sales = weigh(materialize(per_order, "batch-orders"), orders)
+        stored = materialize(per_order, "batch-orders")
+        sales = weigh(stored, orders.read(near=stored))
         sales = sales.withColumnsRenamed({"order_year": "year", "order_month": "month"})
         earlier = running_totals.batches([batch_id - 1] if batch_id else [])
         added = union_all(conform(part, running_totals.columns) for part in (earlier, sales))
@@ -102,43 +120,38 @@ def report_monthly_revenue(streams: Streams, items: DataFrame, clean: Layer) ->
     return lambda: store.read(name, report(running_totals.batches([])).schema)
 
 
-def match_items_with_orders(
-    streams: Streams, items: DataFrame, orders: DataFrame, find_hot_orders: Callable[[], Mapping[str, Sequence[str]]]
-) -> Callable[[], DataFrame]:
+def match_items_with_orders(streams: Streams, items: DataFrame, orders: DataFrame) -> Callable[[], DataFrame]:
     """Append each pair of an item row and a row of its order once, whichever arrives first.
 
-    Every row stays in the join's state, because a partner may come at any time. ``find_hot_orders`` names
-    the order ids with very many ``items`` or ``orders`` rows, whose state is then spread over all
-    partitions. It is asked on the first start only: a row's place in the state must never change.
+    A partner may come at any time, so all rows are kept. They lie in tables rather than in a state store, and
+    a batch joins the buckets of its own order ids. These are batch joins, in which Spark splits every key that
+    is hot at that moment.
     """
-    name = "item_matches"
-    salting_file = streams.store.path(f"checkpoints/{name}_salting.json")
-    salting = files.read_json(streams.spark, salting_file)
-    if salting is None:
-        salting = {**find_hot_orders(), "lanes": 4 * shuffle_partitions(streams.spark)}
-        files.write_json(streams.spark, salting_file, salting)
-
-    item_side = price_items(where_present(items, "order_id")).selectExpr(
-        f"{ARRIVAL} AS item_seq", "order_id", "order_item_id", "product_id", "total_amount"
-    )
-    order_side = parse_orders(where_present(orders, "order_id")).selectExpr(
-        f"{ARRIVAL} AS order_seq", "order_id", "customer_id", "order_status", f"{PURCHASED_AT} AS purchase_time"
-    )
-    item_side = with_lanes(item_side, "order_id", "item_seq", salting["items"], salting["orders"], salting["lanes"])
-    order_side = with_lanes(order_side, "order_id", "order_seq", salting["orders"], salting["items"], salting["lanes"])
-    pairs = item_side.join(order_side, ["order_id", LANE]).select(
-        "item_seq",
-        "order_seq",
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "customer_id",
-        "order_status",
-        "purchase_time",
-        "total_amount",
-    )
-    matches = BatchTable(streams.store, name, dict(pairs.dtypes))
-    streams.start(name, pairs, matches.write)
+    arriving = {
+        "item_seq": price_items(items).selectExpr(
+            f"{ARRIVAL} AS item_seq", "order_id", "order_item_id", "product_id", "total_amount"
+        ),
+        "order_seq": parse_orders(orders).selectExpr(
+            f"{ARRIVAL} AS order_seq", "order_id", "customer_id", "order_status", f"{PURCHASED_AT} AS purchase_time"
+        ),
+    }
+    seen = {
+        side: SegmentedTable(streams.store, f"seen_by_{side}", dict(rows.dtypes), "order_id")
+        for side, rows in arriving.items()
+    }
+    matches = BatchTable(streams.store, "item_matches", _MATCH_COLUMNS)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch, "arrivals")
+        new = {side: where_present(arrived, side).select(*table.columns) for side, table in seen.items()}
+        new_items, new_orders = new.values()
+        all_orders = seen["order_seq"].matching(batch_id, new_items).unionByName(new_orders)
+        waiting_items = seen["item_seq"].matching(batch_id, new_orders)
+        sides = [(new_items, all_orders), (waiting_items, new_orders)]
+        matches.write(union_all(lookup(left, right, ["order_id"], "inner") for left, right in sides), batch_id)
+        run_together(streams.spark, lambda side: seen[side].append(new[side], batch_id), seen)
+
+    streams.start(matches.name, where_present(union_all(arriving.values()), "order_id"), match)
     return matches.read
 
 
@@ -151,21 +164,19 @@ def stream_item_dedup(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_fact_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the items that have arrived into facts with dimension keys, and return all stored facts."""
     streams = Streams(TableStore.for_job(spark, output_dir, "arriving-facts"))
-    return append_facts(streams, streams.source(data_dir, "raw_order_items"), read_clean(spark, data_dir))()
+    static = StaticSide.of_folder(streams, data_dir, "raw_orders", "raw_customers", "raw_products")
+    return append_facts(streams, streams.source(data_dir, "raw_order_items"), static)()
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the items that have arrived to the monthly revenue report, and return it."""
     streams = Streams(TableStore.for_job(spark, output_dir, "monthly-revenue"))
-    return report_monthly_revenue(streams, streams.source(data_dir, "raw_order_items"), read_clean(spark, data_dir))()
+    static = StaticSide.of_folder(streams, data_dir, "raw_orders", "raw_customers")
+    return report_monthly_revenue(streams, streams.source(data_dir, "raw_order_items"), static)()
 
 
 def stream_order_item_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the orders and items that have arrived, and return all stored matches."""
-    streams, backlog = Streams(TableStore.for_job(spark, output_dir, "item-matches")), read_staged(spark, data_dir)
-    return match_items_with_orders(
-        streams,
-        streams.source(data_dir, "raw_order_items"),
-        streams.source(data_dir, "raw_orders"),
-        lambda: hot_keys("order_id", items=backlog.order_items, orders=backlog.orders),
-    )()
+    streams = Streams(TableStore.for_job(spark, output_dir, "item-matches"))
+    items, orders = streams.source(data_dir, "raw_order_items"), streams.source(data_dir, "raw_orders")
+    return match_items_with_orders(streams, items, orders)()

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from ordermart.functions.times import hour_start, month_start, parse_time
 from ordermart.operators import rules
 from ordermart.operators.frames import where_present
-from ordermart.operators.joins import lookup, narrowed
-from ordermart.plans.cleaning import parse_orders, read_clean, region_or_other, standard_status
+from ordermart.operators.joins import lookup
+from ordermart.plans.cleaning import parse_orders, region_or_other, standard_status
 from ordermart.plans.entities import first_rows
 from ordermart.plans.quality import PARSE_RULE, STATUS_RULE, period_rules
 from ordermart.plans.sales import is_delivered
 from ordermart.schemas import PURCHASED_AT, VERSION
-from ordermart.sources.shop import Layer
 from ordermart.sources.store import TableStore
 from ordermart.streaming.runner import Streams
+from ordermart.streaming.static import StaticSide
 
 
 def watch_order_quality(streams: Streams, orders: DataFrame) -> Callable[[], DataFrame]:
@@ -39,21 +39,20 @@ def watch_order_quality(streams: Streams, orders: DataFrame) -> Callable[[], Dat
     return streams.keep_current("order_quality", counts)
 
 
-def count_hourly_orders(streams: Streams, orders: DataFrame, clean: Layer) -> Callable[[], DataFrame]:
-    """Keep the exact number of distinct orders per purchase hour and region of the customers in ``clean``."""
-    regions = streams.store.ensure(
-        "customer_regions", lambda: first_rows(clean, "customers").select("customer_id", "customer_region")
-    )
+def count_hourly_orders(streams: Streams, orders: DataFrame, static: StaticSide) -> Callable[[], DataFrame]:
+    """Keep the exact number of distinct orders per purchase hour and region of the static side's customers."""
+    customers = first_rows(static.clean, "customers").select("customer_id", "customer_region")
+    regions = static.lookup_table("customer_regions", customers, "customer_id", "customers")
 
     def locate(batch: DataFrame) -> DataFrame:
         placed = where_present(parse_orders(batch), "order_id", PURCHASED_AT)
-        located = lookup(placed, narrowed(regions, batch, "customer_id"), ["customer_id"])
+        located = lookup(placed, regions.matching(batch), ["customer_id"])
         return located.withColumns({"hour_start": hour_start(PURCHASED_AT), "customer_region": region_or_other()})
 
     columns = {"hour_start": "timestamp_ntz", "customer_region": "string", "order_id": "string"}
     first_seen = streams.thinned("located_orders", orders, columns, locate).dropDuplicates()
     counts = first_seen.groupBy("hour_start", "customer_region").agg(F.count("*").alias("order_count"))
-    return streams.keep_current("hourly_orders", counts)
+    return streams.keep_latest("hourly_orders", counts, ["hour_start", "customer_region"])
 
 
 def track_order_status(streams: Streams, updates: DataFrame) -> Callable[[], DataFrame]:
@@ -89,7 +88,8 @@ def stream_order_quality(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_hourly_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the orders that have arrived, each once, and return the counts per hour and region."""
     streams = Streams(TableStore.for_job(spark, output_dir, "hourly-orders"))
-    return count_hourly_orders(streams, streams.source(data_dir, "raw_orders"), read_clean(spark, data_dir))()
+    static = StaticSide.of_folder(streams, data_dir, "raw_customers", "state_regions")
+    return count_hourly_orders(streams, streams.source(data_dir, "raw_orders"), static)()
 
 
 def stream_order_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from ordermart.operators.frames import conform, nan_to_null
 from ordermart.schemas import SOURCE_COLUMNS, ddl
 from ordermart.sources import files
+from ordermart.sources.scratch import temporary_tables
 from ordermart.sources.shop import source_path
 from ordermart.sources.store import TableStore
 from ordermart.streaming.tables import KeyedTable
@@ -47,6 +48,7 @@ class Streams:
         self.store = store
         self.running: list[StreamingQuery] = []
         self._interval = interval
+        self._guards: list[Callable[[], None]] = []
         self._cores = self.spark.sparkContext.defaultParallelism
         self._limit = limit or {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * self._cores}
 
@@ -62,13 +64,29 @@ class Streams:
         pattern = f"{folder}/{{{table}}}"
         return nan_to_null(reader.schema(ddl(SOURCE_COLUMNS[name])).parquet(pattern))
 
+    def guard(self, check: Callable[[], None]) -> None:
+        """Run a check that may raise: now, and before every batch of the queries that keep running."""
+        check()
+        if self._interval:
+            self._guards.append(check)
+
     def start(self, name: str, stream: DataFrame, write: BatchWriter, mode: str = "append") -> None:
-        """Call ``write`` with each micro-batch and its number. After a stop, the last call may be repeated."""
+        """Call ``write`` with each micro-batch and its number. After a stop, the last call may be repeated.
+
+        A batch's intermediate tables are removed when it ends.
+        """
+
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            for check in self._guards:
+                check()
+            with temporary_tables(self.spark):
+                write(batch, batch_id)
+
         checkpoint = self.store.path(f"checkpoints/{name}")
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
         writer = writer.trigger(processingTime=self._interval) if self._interval else writer.trigger(availableNow=True)
         with self._state_settings():
-            query = writer.foreachBatch(write).start()
+            query = writer.foreachBatch(run_batch).start()
         if self._interval:
             self.running.append(query)
         else:

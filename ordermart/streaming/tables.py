@@ -51,6 +51,7 @@ class KeyedTable:
 
     A batch stores just its changes, and readers lay them over the last snapshot. Every
     ``snapshot_every`` batches the whole table is stored anew, so reading doesn't get slower with age.
+    Folders are used again after two such periods, so at most two snapshots are kept.
     """
 
     def __init__(
@@ -60,26 +61,30 @@ class KeyedTable:
         self._table = BatchTable(store, name, columns)
         self._keys = keys
         self._snapshot_every = snapshot_every
-        self._head_file = store.path(f"{name}/_head.json")
+        self._head = files.Pointer(store.spark, store.path(f"{name}/_head"))
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key."""
         if batch_id > 0 and batch_id % self._snapshot_every == 0:
             changes = self._overlay(self._as_of(batch_id - 1), materialize(changes, "changes"))
-        self._table.write(changes, batch_id)
-        files.write_json(self._spark, self._head_file, batch_id)
+        self._table.write(changes, self._folder(batch_id))
+        self._head.write(batch_id)
 
     def read(self) -> DataFrame:
         """The table after its last complete batch."""
-        head = files.read_json(self._spark, self._head_file)
+        head = self._head.read()
         return no_rows(self._spark, self._table.columns) if head is None else self._as_of(head)
 
+    def _folder(self, batch_id: int) -> int:
+        return batch_id % (2 * self._snapshot_every)
+
     def _as_of(self, batch_id: int) -> DataFrame:
-        snapshot_id = batch_id - batch_id % self._snapshot_every
-        snapshot = self._table.batches([snapshot_id]).drop(BATCH)
-        if batch_id == snapshot_id:
+        last = self._folder(batch_id)
+        first = last - last % self._snapshot_every
+        snapshot = self._table.batches([first]).drop(BATCH)
+        if last == first:
             return snapshot
-        since = self._table.batches(range(snapshot_id + 1, batch_id + 1))
+        since = self._table.batches(range(first + 1, last + 1))
         return self._overlay(snapshot, last_per_key(since, self._keys, [BATCH]).drop(BATCH))
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:

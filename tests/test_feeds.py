@@ -4,13 +4,14 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermart.catalog import QUERIES
 from ordermart.sources.store import TableStore
 from ordermart.specifications import specifications
 from tests import shops
-from tests.support import assert_matches_sql, assert_same_rows, write_sources
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_sources
 
 STORED_AS = {
     "orders_upsert": "current_orders",
@@ -50,10 +51,10 @@ def test_facts_end_the_same_however_the_feed_is_cut(spark, tmp_path):
     merge_in_turn(spark, "fact_incremental_refresh", tmp_path, tables, "order_updates", [feed[::2], feed[1::2]])
 
 
-def test_months_are_restated_as_the_feed_grows(spark, tmp_path):
+def test_months_end_the_same_however_the_feed_is_cut(spark, tmp_path):
     tables = shops.messy_tables(seed=4)
     feed = tables["order_updates"]
-    merge_in_turn(spark, "monthly_revenue_restatement", tmp_path, tables, "order_updates", [feed[:60], feed])
+    merge_in_turn(spark, "monthly_revenue_restatement", tmp_path, tables, "order_updates", [feed[:60], feed[60:]])
 
 
 def test_customer_keys_stay_stable_over_batches_and_refusals_are_kept(spark, tmp_path):
@@ -80,7 +81,8 @@ def move_one_order(spark, tmp_path, name):
     correction = (1, datetime(2017, 4, 1), "moved", "c", "delivered", "2017-03-05 10:00:00")
     after = write_sources(tmp_path / "after", **tables, order_updates=[correction])
     assert_matches_sql(QUERIES[name](spark, after, str(output)), after, specifications()[name])
-    assert {file.parent.name for file in before & data_files(output, name)} == {"purchase_month=201702"}
+    if name == "monthly_revenue_restatement":
+        assert {file.parent.name for file in before & data_files(output, name)} == {"purchase_month=201702"}
 
 
 @pytest.mark.parametrize("name", ["orders_upsert", "fact_incremental_refresh", "monthly_revenue_restatement"])
@@ -88,3 +90,33 @@ def test_an_order_that_changes_month_leaves_no_copy_and_other_months_alone(
     spark, request, side_by_side, tmp_path_factory, name
 ):
     side_by_side(request, lambda name: partial(move_one_order, spark, tmp_path_factory.mktemp(name), name))
+
+
+def change_a_key_in_every_month(spark, tmp_path, name):
+    orders = [(n, f"o{n}", f"c{n}", "shipped", f"2017-{n % 12 + 1:02}-05 10:00:00") for n in range(600)]
+    customers = [(n, f"c{n}", None, "itu", "SP") for n in range(600)]
+    tables = {"raw_orders": orders, "raw_customers": customers, "raw_order_items": [row[:2] for row in orders]}
+    output, moment = tmp_path / "out", datetime(2018, 1, 1)
+    QUERIES[name](spark, write_sources(tmp_path / "before", **tables), str(output))
+    before = data_files(output, name)
+    tables["order_updates"] = [(n, moment, *orders[n][1:3], "delivered", orders[n][4]) for n in range(12)]
+    tables["customer_updates"] = [(n, moment, f"c{50 * n}", None, "rio", "RJ") for n in range(12)]
+    after = write_sources(tmp_path / "after", **tables)
+    assert_matches_sql(QUERIES[name](spark, after, str(output)), after, specifications()[name])
+    assert before <= data_files(output, name)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(output, name) - before) == 12
+
+
+@pytest.mark.parametrize("name", ["orders_upsert", "fact_incremental_refresh", "dim_customer_merge"])
+def test_a_merge_writes_only_the_rows_of_changed_keys(spark, request, side_by_side, tmp_path_factory, name):
+    side_by_side(request, lambda name: partial(change_a_key_in_every_month, spark, tmp_path_factory.mktemp(name), name))
+
+
+def test_a_later_batch_does_not_undo_a_restatement(spark, tmp_path):
+    orders = [(month, f"o{month}", "c", "delivered", f"2017-0{month}-05 10:00:00") for month in (1, 2)]
+    tables = {"raw_orders": orders, "raw_order_items": [(*order[:2], 1, "p", 10.0, 0.0) for order in orders]}
+    for number, order_id, customer, _, bought in orders:
+        cancellation = (number, datetime(2018, 1, 1), order_id, customer, "canceled", bought)
+        shop = write_sources(tmp_path / order_id, **tables, order_updates=[cancellation])
+        report = QUERIES["monthly_revenue_restatement"](spark, shop, str(tmp_path / "out"))
+    assert rows_of(report.select("revenue_before", "revenue_after")) == [(10.0, 0.0)] * 2

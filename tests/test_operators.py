@@ -13,7 +13,6 @@ from ordermart.operators import joins, ordered, rules
 from ordermart.operators.components import connected_components
 from ordermart.operators.dedup import first_per_key, last_per_key
 from ordermart.operators.quantiles import exact_percentiles
-from ordermart.operators.salting import LANE, hot_keys, with_lanes
 from ordermart.operators.spelling import commonest_near_spelling
 from ordermart.operators.temporal import as_of_join, fill_days, versions
 from tests.support import assert_same_rows, frame, rows_of
@@ -163,18 +162,6 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert all(component in nodes for component, nodes in components.items())
 
 
-def test_salting_spreads_the_hot_keys_of_either_side_and_keeps_every_pair(spark):
-    left = spark.range(60_000).selectExpr("if(id % 3 = 0, 1, id) AS key", "id AS x")
-    right = spark.range(60_000).selectExpr("if(id % 3 = 0, 2, id) AS key", "id AS y")
-    hot = hot_keys("key", left=left, right=right)
-    assert hot == {"left": [1], "right": [2]}
-    salted = with_lanes(left, "key", "x", hot["left"], hot["right"], 16).join(
-        with_lanes(right, "key", "y", hot["right"], hot["left"], 16), ["key", LANE]
-    )
-    assert_same_rows(salted.drop(LANE), rows_of(left.join(right, "key")))
-    assert salted.groupBy("key", LANE).count().agg(F.max("count")).first()[0] < 2000
-
-
 def test_counted_and_listed_violations_agree(spread):
     values = [(1, "a", 0), (2, "a", None), (3, None, 1), (4, None, -1), (5, "bb", 2)]
     rows = frame(spread, "seq int, id string, n int", values)
