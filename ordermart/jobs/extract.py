@@ -9,6 +9,7 @@ from ordermart.operators.frames import constant_rows
 from ordermart.operators.ranking import top_per_group
 from ordermart.schemas import INPUTS
 from ordermart.sources import csv
+from ordermart.sources.exports import read_export
 from ordermart.sources.shop import has_source, read_source
 
 log = logging.getLogger(__name__)
@@ -16,18 +17,6 @@ log = logging.getLogger(__name__)
 PREVIEW_RECORDS = 2
 
 
-def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the export in ``data_dir``: its ``export_lines`` table if there is one, else its CSV files."""
-    if has_source(spark, data_dir, "export_lines"):
-        return read_source(spark, data_dir, "export_lines")
-    return csv.read_lines(spark, data_dir, INPUTS)
-
-
-def input_lines(lines: DataFrame) -> DataFrame:
-    """The lines of the four kinds of input; an export may hold other files too."""
-    return lines.where(F.col("file_kind").isin(*INPUTS))
-
-
 def first_records(lines: DataFrame, headers: DataFrame, count: int = PREVIEW_RECORDS) -> DataFrame:
     """The first ``count`` records of each kind as they were sent, with one row per field."""
     first = top_per_group(csv.records(lines, headers), ["file_kind"], ["line_id"], count)
@@ -45,32 +34,24 @@ def first_records(lines: DataFrame, headers: DataFrame, count: int = PREVIEW_REC
 
 def shapes(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """For each of the four inputs: its files, its records, and the column names over all its files."""
-    names = csv.header_names(headers)
-    columns = constant_rows(
-        lines.sparkSession,
-        (
-            {"file_kind": kind, "column_count": len(found), "column_names": ",".join(sorted(found))}
-            for kind, found in {kind: names.get(kind, []) for kind in INPUTS}.items()
-        ),
-    )
-    sizes = (
-        lines.where("line_text <> ''")
-        .groupBy("file_kind")
-        .agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("lines"))
-    )
-    return columns.join(sizes, "file_kind", "left").selectExpr(
+    kinds = constant_rows(lines.sparkSession, ({"file_kind": kind} for kind in INPUTS))
+    names = F.sort_array(F.collect_set("name")).alias("names")
+    listed = headers.select("file_kind", F.posexplode("header").alias("position", "name"))
+    layouts = listed.groupBy("file_kind").agg(F.count_if(F.col("position") == 0).alias("files"), names)
+    sizes = lines.where("line_text <> ''").groupBy("file_kind").agg(F.count("*").alias("lines"))
+    return kinds.join(layouts.join(sizes, "file_kind"), "file_kind", "left").selectExpr(
         "file_kind AS table_name",
         "zeroifnull(files) AS file_count",
         "zeroifnull(lines - files) AS row_count",
-        "column_count",
-        "column_names",
+        "zeroifnull(array_size(names)) AS column_count",
+        "concat_ws(',', names) AS column_names",
     )
 
 
 def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of each CSV input. Its first two records go to the log."""
-    lines = input_lines(read_export(spark, data_dir))
-    headers = csv.file_headers(lines)
+    export = read_export(spark, data_dir)
+    lines, headers = export.lines, export.headers
     shown: dict[tuple[str, int], dict[str, str]] = {}
     for field in sorted(first_records(lines, headers).collect(), key=lambda field: field[:4]):
         shown.setdefault((field.table_name, field.record_no), {})[field.column_name] = field.field_text
@@ -81,10 +62,12 @@ def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_preview(spark: SparkSession, data_dir: str, count: int = PREVIEW_RECORDS) -> DataFrame:
     """The first records of each CSV input, to see by eye that fields sit under the right names."""
-    lines = input_lines(read_export(spark, data_dir))
-    return first_records(lines, csv.file_headers(lines), count)
+    export = read_export(spark, data_dir)
+    return first_records(export.lines, export.headers, count)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's column types as its values suggest them, which exposes drift and stray text among numbers."""
-    return csv.infer_types(read_export(spark, data_dir))
+    as_table = has_source(spark, data_dir, "export_lines")
+    lines = read_source(spark, data_dir, "export_lines") if as_table else read_export(spark, data_dir).lines
+    return csv.infer_types(lines)

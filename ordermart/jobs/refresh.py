@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.jobs.audit import run_audit
 from ordermart.jobs.clean_layer import load_clean_layer
-from ordermart.jobs.extract import read_export
 from ordermart.jobs.staging import load_staging
 from ordermart.jobs.warehouse import CHECKS, Warehouse
 from ordermart.plans.reports import star_reports
 from ordermart.schemas import CLEAN, REPORT, STAGING
 from ordermart.session import run_together
-from ordermart.sources import csv, files
-from ordermart.sources.shop import read_regions
+from ordermart.sources import files
+from ordermart.sources.exports import export_paths, read_export
+from ordermart.sources.shop import read_regions, source_path
 from ordermart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -28,11 +28,9 @@ _PROGRESS = "refresh_progress.json"
 class ExportOptions:
     """How an export departs from the usual form.
 
-    With ``multiline``, quoted fields may hold line breaks. ``time_pattern`` is a Spark datetime pattern
-    that order times may have besides ``yyyy-MM-dd HH:mm:ss``.
+    ``time_pattern`` is a Spark datetime pattern that order times may have besides ``yyyy-MM-dd HH:mm:ss``.
     """
 
-    multiline: bool = False
     time_pattern: str | None = None
 
 
@@ -61,10 +59,7 @@ class _Run:
     warehouse: Warehouse
 
     def stage(self) -> None:
-        lines = read_export(self.store.spark, self.input_dir)
-        if self.options.multiline:
-            lines = csv.join_broken_lines(lines)
-        load_staging(lines, self.store, self.options.time_pattern)
+        load_staging(read_export(self.store.spark, self.input_dir), self.store, self.options.time_pattern)
         self.store.replace(STAGING + "state_regions", read_regions(self.store.spark, self.input_dir))
 
     def audit(self) -> None:
@@ -108,8 +103,8 @@ def run_refresh(
 ) -> list[str]:
     """Run the named stage or all that are due, and return the names of those that ran.
 
-    An unfinished run on the same input is resumed at its first unfinished stage; otherwise a new run
-    starts. Running a stage makes the later ones due again, so to start over, run ``staging`` by name.
+    An unfinished run is resumed at its first unfinished stage if the input files still have the same names,
+    sizes and times; otherwise a new run starts. Running a stage makes the later ones due again.
     A run whose star is refused is over too, because only a corrected export can get it further.
     """
     if stage is not None and stage not in STAGES:
@@ -118,7 +113,8 @@ def run_refresh(
     if store.root == input_dir.rstrip("/"):
         raise ValueError("The output folder must not be the input folder.")
     run = _Run(input_dir, options or ExportOptions(), store, Warehouse(store, database))
-    source = {"folder": input_dir, **asdict(run.options)}
+    inputs = [*export_paths(spark, input_dir), source_path(spark, input_dir, "state_regions")]
+    source = {"folder": input_dir, "files": files.fingerprint(spark, inputs), **asdict(run.options)}
     progress = files.read_json(spark, store.path(_PROGRESS)) or {}
     finished = progress["finished"] if progress.get("input") == source else []
     if stage in _READS_FROM and _READS_FROM[stage] not in finished:
@@ -143,16 +139,18 @@ def run_refresh(
     return due
 
 
-def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Take the export in ``data_dir`` through every stage, and return the stored monthly report.
 
     The report is always that of this export. If its star is refused, that is logged as an error, and the
-    report comes from the tables that were held back.
+    report comes from the tables that were held back; with ``strict``, `StarNotPublished` is raised instead.
     """
     store = TableStore.for_job(spark, output_dir, "refresh")
     try:
         run_refresh(spark, data_dir, store.root)
     except StarNotPublished as refusal:
+        if strict:
+            raise
         log.error("%s", refusal)
         store = refusal.held_back
     return store.read(REPORT + "monthly_revenue").orderBy("year", "month")

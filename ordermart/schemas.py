@@ -69,6 +69,13 @@ SOURCE_COLUMNS = {
     "order_updates": {**_FEED_COLUMNS, **INPUT_COLUMNS["orders"]},
     "customer_updates": {**_FEED_COLUMNS, **INPUT_COLUMNS["customers"]},
     "export_lines": {"line_id": "bigint", "file_kind": "string", "file_name": "string", "line_text": "string"},
+    "export_blocks": {
+        "block_id": "bigint",
+        "export_date": "date",
+        "file_kind": "string",
+        "file_name": "string",
+        "block_text": "string",
+    },
     "state_regions": {"state_code": "string", "region_name": "string"},
 }
 

@@ -1,21 +1,27 @@
 """Landing CSV files in staging as they arrive."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions.values import count_if
-from ordermart.jobs.staging import Export
 from ordermart.operators.frames import union_all
 from ordermart.operators.joins import without_match
 from ordermart.schemas import INPUTS, STAGING
 from ordermart.session import run_together
-from ordermart.sources import csv
+from ordermart.sources import csv, csv_records, files
+from ordermart.sources.exports import Export
+from ordermart.sources.keyed import SegmentedTable
+from ordermart.sources.scratch import materialize
 from ordermart.sources.shop import Layer, has_source
 from ordermart.sources.store import TableStore
 from ordermart.streaming.runner import Streams
-from ordermart.streaming.tables import BATCH, BatchTable, batch_folder
+from ordermart.streaming.tables import BATCH, batch_folder
+
+# Undeclared columns stay text, since a type that fits one batch may not fit the next.
+_ARRIVING_FILES = replace(csv.FILES, infers_types=False)
 
 _LOG_COLUMNS = {
     "file_kind": "string",
@@ -38,8 +44,8 @@ def _log_entries(export: Export) -> DataFrame:
 
 
 def _watch_folders(streams: Streams, data_dir: str) -> DataFrame:
-    reader = streams.reader().option("recursiveFileLookup", True)
-    return union_all(csv.locate_lines(reader.text(f"{data_dir}/{kind}"), data_dir, kind) for kind in INPUTS)
+    reader = streams.reader().options(**csv_records.TEXT_OPTIONS)
+    return union_all(csv_records.locate_lines(reader.text(f"{data_dir}/{kind}"), data_dir, kind) for kind in INPUTS)
 
 
 def land_files(streams: Streams, data_dir: str) -> Callable[[], DataFrame]:
@@ -49,23 +55,26 @@ def land_files(streams: Streams, data_dir: str) -> Callable[[], DataFrame]:
     after the four inputs. A file must arrive whole. One whose name is in the log is not loaded again.
     """
     store, as_table = streams.store, has_source(streams.spark, data_dir, "export_lines")
-    load_log = BatchTable(store, "load_log", _LOG_COLUMNS)
+    load_log = SegmentedTable(store, "load_log", _LOG_COLUMNS, "file_name")
+    logged_batches = files.Pointer(store.spark, store.path(f"{load_log.name}/_batches"))
 
     def land(lines: DataFrame, batch_id: int) -> None:
-        earlier = load_log.batches(range(batch_id))
+        earlier = load_log.read(batch_id)
         if not as_table:
             (last_line_id,) = earlier.agg(F.zeroifnull(F.max("last_line_id"))).first()
-            lines = csv.number_lines(lines, after=last_line_id)
-        export = Export(without_match(lines, earlier, csv.FILE))
-        tables = {**export.tables(), load_log.name: _log_entries(export)}
+            lines = csv_records.records_of_lines(lines, after=last_line_id)
+        export = Export(without_match(lines, earlier, csv.FILE), csv.LINE_TABLE if as_table else _ARRIVING_FILES)
+        tables = export.tables()
         run_together(store.spark, lambda name: store.replace(batch_folder(name, batch_id), tables[name]), tables)
+        load_log.append(materialize(_log_entries(export), "log-entries"), batch_id)
+        logged_batches.write(batch_id + 1)
 
     if as_table:
         # The lines of one CSV file may lie in several Parquet files, which a bounded batch could separate.
         streams.start("landing", streams.source(data_dir, "export_lines", bounded=False), land)
     else:
         streams.start("landing", _watch_folders(streams, data_dir), land)
-    return lambda: load_log.read().drop("last_line_id")
+    return lambda: load_log.read(logged_batches.read() or 0).drop("last_line_id")
 
 
 def landed(store: TableStore) -> Layer:

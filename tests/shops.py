@@ -3,7 +3,7 @@
 import csv
 import io
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from ordermart.business import GUEST_PERSON_ID, REGION_STATES
@@ -148,6 +148,51 @@ class _Mess(random.Random):
             writer.writerow(self.choice([*[fields] * 20, fields[:-1], [*fields, ""], []]))
         return text.getvalue().split("\n")
 
+    def csv_file(self, kind: str, rows: list[tuple]) -> str:
+        """The text of one file, with line breaks and stray quotes in its fields and an awkward header."""
+        extras = {
+            "note": lambda: self.choice(["two\nlines", "a\r\n\r\nb,c", "cr\ronly", '"', '5" nail', "plain", ""]),
+            "": lambda: self.choice([" 7 ", "+0", "-12"]),
+            "Price": lambda: self.choice(["1e3", ".5", "NA", "7"]),
+            "note.1": lambda: self.choice(["1e999", "2"]),
+        }
+        names = [*INPUT_COLUMNS[kind], "note", *extras]
+        order, ending = self.sample(range(len(names)), len(names)), self.choice(["\n", "\r\n", "\r"])
+
+        def written(field: object) -> str:
+            text = "" if field is None else str(field)
+            needs_quotes = text.startswith('"') or any(mark in text for mark in ",\r\n") or self.random() < 0.2
+            return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+        records = [",".join(written(names[index]) for index in order)]
+        for row in rows:
+            values = [*row, *(extras[name]() for name in names[len(row) :])]
+            fields = [written(values[index]) for index in order]
+            odd = [[*fields, "x"], [], [*fields[:-1], '"a" b'], [self.choice(_ODD_NUMBERS[1:])] * len(fields)]
+            records.append(",".join(self.choice([*[fields] * 40, *odd])))
+        opening, closing = self.choice(["", "\ufeff", "\n"]), self.choice(["", ending, f'{ending}x,"open\nend'])
+        return opening + ending.join(records) + closing
+
+    def blocks(self, text: str) -> list[str]:
+        """A text cut at random places."""
+        cuts = sorted(self.choices(range(len(text) + 1), k=len(text) // self.choice([3, 40, 900])))
+        return [text[start:end] for start, end in zip([0, *cuts], [*cuts, len(text)], strict=True)]
+
+    def exports(self, inputs: dict[str, list[tuple]]) -> list[tuple]:
+        """The blocks of three exports, which each hold a different choice of the rows."""
+        files = [
+            (date(2019, month, 1), kind, f"{kind}/part_{part}.csv", self.csv_file(kind, self.sample(rows, 30)))
+            for month in (1, 2, 3)
+            for kind, rows in inputs.items()
+            for part in (1, 0)
+        ]
+        files += [
+            (date(2019, 1, 1), "orders", "orders/empty.csv", "order_id"),
+            (date(2019, 3, 1), "customers", "customers/late.csv", "customer_id,customer_state\nc,much too long"),
+            (date(2019, 4, 1), "sellers", "sellers/all.csv", "seller_id\ns1"),
+        ]
+        return self.arrivals([(*file, block) for *file, text in files for block in self.blocks(text)])
+
 
 def messy_tables(seed: int, scale: int = 1) -> dict[str, list[tuple]]:
     """The rows of all source tables for a shop where much has gone wrong."""
@@ -172,5 +217,6 @@ def messy_tables(seed: int, scale: int = 1) -> dict[str, list[tuple]]:
         "order_updates": mess.feed([mess.order(hot=0.33) for _ in range(120 * scale)]),
         "customer_updates": mess.feed([*(mess.customer(hot=0.33) for _ in range(150 * scale)), *overlong]),
         "export_lines": mess.arrivals(lines),
+        "export_blocks": mess.exports(inputs),
         "state_regions": REGIONS,
     }

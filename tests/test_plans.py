@@ -1,6 +1,5 @@
 """Properties of the physical plans that decide whether a query holds up on a cluster."""
 
-import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -8,11 +7,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ordermart.catalog import QUERIES
+from ordermart.jobs.warehouse import inspect_star
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.joins import left_join_many, lookup
-from ordermart.plans.cleaning import clean
+from ordermart.plans.cleaning import clean, read_clean
+from ordermart.plans.facts import build_star
 from ordermart.plans.reconciliation import revenue_trace
 from ordermart.plans.sales import product_sales
+from ordermart.sources.exports import read_export
 from ordermart.sources.shop import Layer, default_regions
 from tests.support import rows_of
 
@@ -21,21 +23,49 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def test_no_analysis_pairs_up_tables_or_runs_python_row_by_row(spark, samples, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plans of everything that a test has written or collected so far."""
+    recorded, frame_class = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, frame_class.collect
 
     def record_and_write(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
+        recorded.append(plan_of(writer._df))
         write(writer, *arguments, **options)
 
+    def record_and_collect(rows):
+        recorded.append(plan_of(rows))
+        return collect(rows)
+
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    analyses = [query for query in QUERIES.values() if inspect.getmodule(query).__package__ == "ordermart.plans"]
+    monkeypatch.setattr(frame_class, "collect", record_and_collect)
+    return recorded
+
+
+def scans_of(column, plans):
+    return sum(len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", plan)) for plan in plans)
+
+
+def test_no_query_job_stream_or_model_pairs_up_tables_or_runs_python_row_by_row(spark, samples, plans):
     with ThreadPoolExecutor(max_workers=5) as pool:
-        results = list(pool.map(lambda query: plan_of(query(spark, str(samples / "sf0.001"))), analyses))
+        results = list(pool.map(lambda query: plan_of(query(spark, str(samples / "sf0.001"))), QUERIES.values()))
     for plan in plans + results:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
 
 
+def test_whole_item_rows_are_scanned_once_to_build_the_fact_and_the_fact_once_to_check_it(spread, messy_shop, plans):
+    star = build_star(read_clean(spread, messy_shop))
+    assert scans_of("price", plans) == scans_of("order_status", plans) == 1
+    plans.clear()
+    inspect_star(star)
+    assert scans_of("order_status", plans) == 1 and len(plans) == len(star)
+
+
+def test_finding_the_headers_sorts_no_lines(spark, sample_shop, plans):
+    assert read_export(spark, sample_shop).headers.count() >= 12
+    assert plans and not any("Sort" in plan for plan in plans)
+
+
 def test_the_monthly_report_reads_only_the_columns_it_needs(spark, sample_shop):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(QUERIES["monthly_revenue"](spark, sample_shop)))
     assert set(re.findall(r"(\w+)#", ",".join(scans))) == {
@@ -45,8 +75,6 @@ def test_the_monthly_report_reads_only_the_columns_it_needs(spark, sample_shop):
         "customer_id",
         "order_status",
         "order_purchase_timestamp",
-        "customer_state",
-        "state_code",
     }
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ordermart.jobs.database import copy_tables
-from ordermart.jobs.extract import read_export
-from ordermart.jobs.staging import QUARANTINE, load_staging
+from ordermart.jobs.staging import load_staging
 from ordermart.plans.dimensions import dim_date
 from ordermart.schemas import INPUTS
-from ordermart.sources import csv, jdbc, scratch
+from ordermart.session import run_together
+from ordermart.sources import csv, csv_records, files, jdbc, scratch
+from ordermart.sources.exports import QUARANTINE, read_export
 from ordermart.sources.partitioned import PartitionedTable
 from ordermart.sources.shop import read_staged
 from ordermart.sources.store import TableStore
@@ -51,40 +52,20 @@ def test_files_keep_their_line_order_when_cut_into_blocks(spark, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         text = "\r\n".join(content).encode()
         path.write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
-    read = csv.read_lines(small_blocks, str(tmp_path), ["orders"]).orderBy("line_id")
+    read = csv_records.read_records(small_blocks, str(tmp_path), ["orders"]).orderBy("line_id")
     expected = [(f"orders/{name}", line) for name in lines for line in lines[name]]
     assert rows_of(read.select("file_name", "line_text")) == expected
     assert read.select("line_id").distinct().count() == 1200
 
 
-def as_lines(spark, text):
-    rows = [(7 * number, "products", "a.csv", line) for number, line in enumerate(text.split("\n"))]
-    return frame(spark, "line_id bigint, file_kind string, file_name string, line_text string", rows)
-
-
-def test_records_with_line_breaks_are_joined_across_partitions(spread):
-    records = [[str(n), 'a "b",\n' * (n % 7), "\n\n" if n % 2 else "c"] for n in range(60)]
-    records.append(["long", "x\n" * 400, ""])
-    text = io.StringIO()
-    python_csv.writer(text, lineterminator="\n").writerows([["id", "text", "more"], *records])
-    lines = csv.join_broken_lines(as_lines(spread, text.getvalue()))
-    found = csv.records(lines, csv.file_headers(lines)).orderBy("line_id").select("fields")
-    assert rows_of(found) == [(record,) for record in records]
-
-
-def test_a_quote_that_is_never_closed_is_reported(spark):
-    with pytest.raises(Exception, match="not closed in a.csv, line 2"):
-        csv.join_broken_lines(as_lines(spark, 'size\n5" nail\n' + "6\n" * csv.MAX_RECORD_LINES))
-
-
 def test_a_missing_input_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="orders.csv"):
-        csv.read_lines(spark, str(tmp_path), ["orders"])
+        csv_records.read_records(spark, str(tmp_path), ["orders"])
 
 
 def test_staging_binds_by_header_keeps_other_columns_and_replaces_the_last_load(spark, tmp_path):
     store = TableStore(spark, tmp_path / "out")
-    more_items = "\ufeffprice,gift.note,Price,order_id,file_name\n\n 1,a,b,o9,c\n2.5,NA,b, o9 ,c\n3\n1,2,3,4,5,6\n"
+    more_items = "\ufeffprice,gift.note,Price,order_id,file_name\n\n1 1,a,b,o9,c\n2.5,NA,b, o9 ,c\n3\n1,2,3,4,5,6\n"
     first = shops.write_csv_files(tmp_path / "first", {**shops.CORNER_SHOP, "order_items/more": more_items})
     staged = load_staging(read_export(spark, first), store)
     items = staged.order_items.where("file_name = 'order_items/more.csv'").orderBy("ingest_seq")
@@ -93,7 +74,7 @@ def test_staging_binds_by_header_keeps_other_columns_and_replaces_the_last_load(
         (None, 3.0, None, None, None, None),
     ]
     rejected = store.read(QUARANTINE).select("line_text", "reason", "column_name")
-    assert_same_rows(rejected, [(" 1,a,b,o9,c", "bad_number", "price"), ("1,2,3,4,5,6", "too_many_fields", None)])
+    assert_same_rows(rejected, [("1 1,a,b,o9,c", "bad_number", "price"), ("1,2,3,4,5,6", "too_many_fields", None)])
 
     load_staging(read_export(spark, shops.write_csv_files(tmp_path / "second", shops.CORNER_SHOP)), store)
     assert store.read("stg_order_items").count() == 9
@@ -138,6 +119,24 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert stored.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
+def test_temporary_tables_end_with_their_block_and_others_stay(spark):
+    lasting = scratch.materialize(spark.range(3), "numbers")
+    with scratch.temporary_tables(spark):
+        passing = run_together(spark, lambda name: scratch.materialize(lasting, name).inputFiles(), "ab")
+    assert not any(files.exists(spark, file) for stored in passing.values() for file in stored)
+    assert lasting.count() == 3
+
+
+def test_a_pointer_keeps_its_last_value_if_a_write_is_cut_short(spark, tmp_path):
+    pointer = files.Pointer(spark, str(tmp_path / "head"))
+    assert pointer.read() is None
+    for value in "abc":
+        pointer.write(value)
+    system, next_file = files.locate(spark, str(tmp_path / "head.0.json"))
+    system.create(next_file, True).close()
+    assert pointer.read() == "c"
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder_or_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

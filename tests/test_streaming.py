@@ -5,15 +5,20 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ordermart.catalog import QUERIES
 from ordermart.schemas import INPUTS, SOURCE_COLUMNS
+from ordermart.sources import keyed
+from ordermart.sources.keyed import BucketedTable
+from ordermart.sources.scratch import shared_folder
 from ordermart.sources.store import TableStore
 from ordermart.specifications import specifications
-from ordermart.streaming.items import match_items_with_orders
+from ordermart.streaming.items import append_facts
 from ordermart.streaming.landing import landed, stream_csv_landing
 from ordermart.streaming.orders import track_order_status
 from ordermart.streaming.runner import Streams
+from ordermart.streaming.static import StaticSide, StaticSideChanged
 from ordermart.streaming.tables import KeyedTable
 from tests import shops
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of
@@ -42,12 +47,14 @@ class Deliveries:
         for name in set(SOURCE_COLUMNS) - set(streamed):
             pq.write_table(arrow_table(SOURCE_COLUMNS[name], self.tables[name]), folder / f"{name}.parquet")
 
+    def add(self, name: str, file: str, rows: list[tuple]) -> None:
+        pq.write_table(arrow_table(SOURCE_COLUMNS[name], rows), self.folder / f"{name}.parquet" / f"{file}.parquet")
+
     def deliver(self, half: int) -> str:
         for name in self.streamed:
             rows = self.tables[name]
             whole_files = [line for line in rows if (line[2] == "part_0.csv") == bool(half)]
-            part = arrow_table(SOURCE_COLUMNS[name], whole_files if name == "export_lines" else rows[half::2])
-            pq.write_table(part, self.folder / f"{name}.parquet" / f"{half}.parquet")
+            self.add(name, str(half), whole_files if name == "export_lines" else rows[half::2])
         return str(self.folder)
 
 
@@ -101,14 +108,48 @@ def test_a_keyed_table_reads_only_from_its_last_snapshot(spark, tmp_path):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"micro_batch=3", "micro_batch=4"}
 
 
-def test_salted_orders_still_find_their_partners_after_a_restart(spark, tmp_path):
-    deliveries = Deliveries(tmp_path / "shop", STREAMED["stream_order_item_match"])
-    streams = Streams(TableStore(spark, tmp_path / "out"))
-    for half, hot in enumerate([{"items": ["o0"], "orders": ["o1", "o2"]}, {"items": ["o3"], "orders": []}]):
-        shop = deliveries.deliver(half)
-        items, orders = streams.source(shop, "raw_order_items"), streams.source(shop, "raw_orders")
-        matches = match_items_with_orders(streams, items, orders, hot.copy)
-    assert_matches_sql(matches(), shop, specifications()["stream_order_item_match"])
+def test_an_order_that_turns_hot_after_the_first_start_is_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    deliveries, output = Deliveries(tmp_path / "shop", STREAMED["stream_order_item_match"]), str(tmp_path / "out")
+    deliveries.add("raw_orders", "first", [(1, "hot")])
+    assert QUERIES["stream_order_item_match"](session, str(deliveries.folder), output).isEmpty()
+    for part in range(8):
+        deliveries.add("raw_order_items", f"rush{part}", [(8 * n + part, "hot", n) for n in range(3000)])
+    matches = QUERIES["stream_order_item_match"](session, str(deliveries.folder), output)
+    per_task = [count for _, count in rows_of(matches.select(F.input_file_name().alias("file")).groupBy("file").count())]
+    assert sum(per_task) == 24_000 and max(per_task) <= 12_000
+
+
+def test_a_stream_refuses_to_go_on_once_its_static_side_has_changed(spark, tmp_path):
+    deliveries, output = Deliveries(tmp_path / "shop", ["raw_order_items", "raw_orders"]), str(tmp_path / "out")
+    QUERIES["stream_monthly_revenue"](spark, deliveries.deliver(0), output)
+    with pytest.raises(StaticSideChanged, match="raw_orders"):
+        QUERIES["stream_monthly_revenue"](spark, deliveries.deliver(1), output)
+
+
+def test_small_batches_neither_read_more_files_nor_leave_more_tables_as_they_go_on(spark, tmp_path, monkeypatch):
+    deliveries = Deliveries(tmp_path / "shop", ["raw_order_items"])
+    for number in range(20):
+        deliveries.add("raw_order_items", str(number), [(number, "o0", number, "p0", 1.0, 1.0)])
+    scratch_tables, read = Path(shared_folder(spark), "ordermart"), BucketedTable.read
+    per_batch = []
+
+    def count_and_read(table, near=None):
+        rows = read(table, near)
+        if table.name == "keyed_orders":
+            per_batch.append((len(rows.inputFiles()), len(list(scratch_tables.iterdir()))))
+            assert len(read(table).inputFiles()) > 5
+        return rows
+
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 30)
+    monkeypatch.setattr(BucketedTable, "read", count_and_read)
+    shop, streams = str(deliveries.folder), Streams(TableStore(spark, tmp_path / "out"), maxFilesPerTrigger=1)
+    facts = append_facts(streams, streams.source(shop, "raw_order_items"), StaticSide.of_folder(streams, shop))
+    assert per_batch == [(1, per_batch[0][1])] * 20
+    assert_matches_sql(facts(), shop, specifications()["stream_fact_append"])
 
 
 def test_a_file_that_is_delivered_again_is_not_loaded_again(spark, tmp_path):
@@ -126,8 +167,10 @@ def test_csv_files_land_from_watched_folders_in_arrival_order(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     shops.write_csv_files(inbox, {f"{kind}/monday": text for kind, text in shops.CORNER_SHOP.items()})
     stream_csv_landing(spark, str(inbox), output)
-    shops.write_csv_files(inbox, {"products/friday": "colour,product_id,product_weight_g\nred,p6,\nblue,p7,heavy\n"})
+    friday = 'colour,product_id,product_weight_g,colour\n"dark\r\nred",p6,,5" tin\n3" blue,p7,heavy\n'
+    shops.write_csv_files(inbox, {"products/friday": friday})
     log = stream_csv_landing(spark, str(inbox), output).where("file_kind = 'products'").drop("file_kind")
     assert_same_rows(log, [("products/monday.csv", 6, 0, 2), ("products/friday.csv", 1, 1, 1)])
-    products = landed(TableStore(spark, output)).products.orderBy("ingest_seq").select("product_id", "colour")
-    assert rows_of(products) == [*((f"p{n}", None) for n in (1, 2, 3, 4, 5, 1)), ("p6", "red")]
+    products = landed(TableStore(spark, output)).products.orderBy("ingest_seq")
+    expected = [*((f"p{n}", None, None) for n in (1, 2, 3, 4, 5, 1)), ("p6", "dark\r\nred", '5" tin')]
+    assert rows_of(products.select("product_id", "colour", "`colour.1`")) == expected
