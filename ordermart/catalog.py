@@ -10,6 +10,7 @@ from ordermart.jobs import (
     order_feed,
     refresh,
     staging,
+    successive_exports,
     warehouse,
     wide_export,
 )
@@ -42,6 +43,7 @@ _FUNCTIONS = (
     customer_feed.dim_customer_merge,
     customer_feed.customer_address_history,
     database.database_roundtrip,
+    database.database_warehouse_load,
     extract.extract_profile,
     extract.extract_preview,
     extract.csv_schema_inference,
@@ -51,6 +53,9 @@ _FUNCTIONS = (
     refresh.full_refresh,
     staging.staging_load,
     staging.csv_rejects,
+    staging.csv_file_ingest,
+    successive_exports.export_changes,
+    successive_exports.stored_star_reports,
     warehouse.warehouse_reload,
     warehouse.warehouse_reset,
     warehouse.star_integrity_check,

@@ -4,17 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.catalog import QUERIES
-from ordermart.jobs.database import copy_tables
-from ordermart.jobs.refresh import STAGES, ExportOptions, run_refresh
+from ordermart.jobs.database import copy_tables, load_from_staging
+from ordermart.jobs.database_star import replace_star
+from ordermart.jobs.refresh import STAGES, ExportOptions, StarNotPublished, run_refresh
 from ordermart.jobs.warehouse import Warehouse
+from ordermart.plans.reports import REPORT_NAMES, star_reports
 from ordermart.schemas import STAR
 from ordermart.session import build_session
 from ordermart.sources.jdbc import SETTING_PREFIX, Database
+from ordermart.sources.shop import default_regions
 from ordermart.sources.store import TableStore
+from ordermart.streaming.static import StaticSideChanged
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -31,13 +36,19 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = ExportOptions(multiline=arguments.multiline, time_pattern=arguments.time_pattern)
+    options = ExportOptions(time_pattern=arguments.time_pattern)
     run_refresh(spark, arguments.input_dir, arguments.output_dir, arguments.stage, options, arguments.database)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
-    _deliver(QUERIES[arguments.name](spark, arguments.data_dir, **options), arguments)
+    query = QUERIES[arguments.name]
+    offered = {"output_dir": arguments.output_dir, "run_at": arguments.run_at, "strict": True}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    _deliver(query(spark, arguments.data_dir, **options), arguments)
+
+
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(star_reports(_warehouse(spark, arguments).tables())[arguments.name], arguments)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -46,12 +57,29 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.statement), arguments)
 
 
-def _copy(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _configured_database(spark: SparkSession) -> Database:
     database = Database.configured(spark)
     if database is None:
         raise SystemExit(f"Set {SETTING_PREFIX}url to the database that should get the tables.")
+    return database
+
+
+def _copy(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    database, store = _configured_database(spark), TableStore(spark, arguments.output_dir)
+    if set(arguments.tables) & set(STAR):
+        raise SystemExit("The star's tables refer to each other; name no table to copy all five.")
+    if arguments.tables:
+        copy_tables({name: store.read(name) for name in arguments.tables}, database)
+    elif Warehouse(store).is_loaded():
+        replace_star(database, Warehouse(store).tables())
+    else:
+        raise SystemExit(f"No star has been published in {store.root}.")
+
+
+def _load_database(spark: SparkSession, arguments: argparse.Namespace) -> None:
     store = TableStore(spark, arguments.output_dir)
-    copy_tables({name: store.read(name) for name in arguments.tables}, database)
+    if faults := load_from_staging(_configured_database(spark), default_regions(spark), store):
+        raise SystemExit(f"The star was refused: {'; '.join(faults)}.")
 
 
 def _truncate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -79,7 +107,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[stored], help="load a CSV export through to the reports")
     refresh.add_argument("input_dir", help="folder of the CSV export")
     refresh.add_argument("--stage", choices=list(STAGES), help="run only this stage")
-    refresh.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     refresh.add_argument("--time-pattern", help="another Spark datetime pattern that order times may have")
     refresh.set_defaults(action=_refresh)
 
@@ -87,17 +114,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=list(QUERIES), metavar="name", help="a name from the list command")
     run.add_argument("data_dir", help="folder of the source tables")
     run.add_argument("--output-dir", help="where a job keeps its tables from run to run")
+    run.add_argument("--run-at", type=datetime.fromisoformat, help="the time that an audit takes as now")
     run.set_defaults(action=_run)
 
+    report = commands.add_parser("report", parents=[stored, shown], help="compute a report from the stored star")
+    report.add_argument("name", choices=REPORT_NAMES)
+    report.set_defaults(action=_report)
+
     sql = commands.add_parser("sql", parents=[stored, shown], help="query the stored star in Spark SQL")
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)
 
     copy = commands.add_parser("copy-to-database", help="replace tables in the configured JDBC database")
-    copy.add_argument("tables", nargs="*", default=list(STAR), help="stored tables; by default those of the star")
+    copy.add_argument("tables", nargs="*", help="stored tables; by default the star, with its constraints")
     copy.add_argument("--output-dir", required=True, help="folder of the warehouse's tables")
     copy.set_defaults(action=_copy)
 
+    load = commands.add_parser("load-database", help="audit, clean and load the star from the database's staging")
+    load.add_argument("--output-dir", required=True, help="folder for the quality report and the star's checks")
+    load.set_defaults(action=_load_database)
+
     truncate = commands.add_parser("truncate", parents=[stored], help="empty a star table and those that refer to it")
     truncate.add_argument("table", choices=list(STAR))
     truncate.set_defaults(action=_truncate)
@@ -114,9 +150,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         print("\n".join(f"{name:30}{inspect.getdoc(QUERIES[name]).splitlines()[0]}" for name in sorted(QUERIES)))
         return
-    if arguments.command == "run" and arguments.output_dir:
-        if "output_dir" not in inspect.signature(QUERIES[arguments.name]).parameters:
+    if arguments.command == "run":
+        parameters = inspect.signature(QUERIES[arguments.name]).parameters
+        if arguments.output_dir and "output_dir" not in parameters:
             parser.error(f"{arguments.name} keeps no tables; use --save for its result")
+        if arguments.run_at and "run_at" not in parameters:
+            parser.error(f"{arguments.name} doesn't depend on the time")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ordermart").setLevel(logging.INFO)
-    arguments.action(build_session(arguments.master), arguments)
+    try:
+        arguments.action(build_session(arguments.master), arguments)
+    except (StarNotPublished, StaticSideChanged) as refusal:
+        raise SystemExit(str(refusal)) from refusal

@@ -1,8 +1,10 @@
 """Tables in a relational database, read and written in parallel over JDBC."""
 
+import contextlib
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,19 @@ _DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10
 _WRITE_ATTEMPTS = 3
 
 
+class Declaration(NamedTuple):
+    """What a database enforces on a column."""
+
+    is_primary_key: bool
+    referenced_table: str | None
+    max_length: int | None
+
+
+def _fetch(results: Any, *columns: str) -> list[tuple[str, ...]]:
+    with contextlib.closing(results):
+        return [tuple(map(results.getString, columns)) for _ in iter(results.next, False)]
+
+
 @dataclass(frozen=True)
 class Database:
     """A database connection, given as options of Spark's JDBC source."""
@@ -49,6 +64,55 @@ class Database:
     def _load(self, **options: object) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self._options(), **options).load()
 
+    def _dialect(self) -> Any:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
+
+    @contextlib.contextmanager
+    def _transaction(self) -> Iterator[Any]:
+        """A connection like those of Spark's tasks, for the statements that its JDBC source can't send."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "dbtable": "unused"})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with contextlib.closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def quoted(self, column: str) -> str:
+        """A column's name as Spark writes it in this database's SQL."""
+        return self._dialect().quoteIdentifier(column)
+
+    def type_name(self, spark_type: str) -> str:
+        """This database's name for a Spark type."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        parsed = sql.types.DataType.fromDDL(spark_type)
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(parsed, self._dialect()).databaseTypeDefinition()
+
+    def execute(self, statements: Sequence[str]) -> None:
+        """Run statements in one transaction."""
+        with self._transaction() as connection, contextlib.closing(connection.createStatement()) as runner:
+            for statement in statements:
+                runner.executeUpdate(statement)
+
+    def declarations(self, name: str) -> dict[str, Declaration]:
+        """A table's columns with their constraints, as the database reports them; none if there is no such table."""
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            table = connection.getCatalog(), connection.getSchema(), stored_name
+            keys = _fetch(catalog.getPrimaryKeys(*table), "COLUMN_NAME")
+            links = _fetch(catalog.getImportedKeys(*table), "FKCOLUMN_NAME", "PKTABLE_NAME")
+            columns = _fetch(catalog.getColumns(*table, "%"), "TABLE_NAME", "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE")
+        parents = {column: parent.lower() for column, parent in links}
+        return {
+            column: Declaration((column,) in keys, parents.get(column), int(size) if "VARCHAR" in kind.upper() else None)
+            for owner, column, kind, size in columns
+            if owner == stored_name
+        }
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows and schema.
 
@@ -65,8 +129,7 @@ class Database:
 
     def read(self, name: str, split_by: str) -> DataFrame:
         """Read a whole table, one range of the whole-number column ``split_by`` per connection."""
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        column = dialect.quoteIdentifier(split_by)
+        column = self.quoted(split_by)
         low, high = self._load(query=f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}").first()
         ranges = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
         return nan_to_null(self._load(dbtable=name, **ranges))

@@ -2,7 +2,7 @@
 
 import logging
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -90,7 +90,7 @@ def test_an_export_may_have_line_breaks_another_time_format_and_warehouse_column
     texts = {**shops.CORNER_SHOP, "orders": orders, "products": products, "order_items": items}
     export = shops.write_csv_files(tmp_path / "export", texts)
     store = TableStore(spark, tmp_path / "out")
-    run_refresh(spark, export, store.root, options=ExportOptions(multiline=True, time_pattern="dd/MM/yyyy HH:mm:ss"))
+    run_refresh(spark, export, store.root, options=ExportOptions(time_pattern="dd/MM/yyyy HH:mm:ss"))
     for name, rows in REPORTS.items():
         assert_same_rows(store.read(f"report_{name}"), rows)
     assert store.read("quality_results").where("NOT passed").count() == 15
@@ -160,10 +160,10 @@ def test_audits_keep_earlier_reports_and_skip_an_absent_weight(spark, empty_shop
 def test_a_stopped_run_resumes_and_a_finished_one_starts_over(spark, export, tmp_path, monkeypatch):
     overwrite = Warehouse._overwrite
 
-    def stop_at_the_fact(warehouse, name, rows):
+    def stop_at_the_fact(warehouse, name, rows, slot):
         if name == "fact_sales" and not rows.isEmpty():
             raise KeyboardInterrupt
-        overwrite(warehouse, name, rows)
+        overwrite(warehouse, name, rows, slot)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Warehouse, "_overwrite", stop_at_the_fact)
@@ -174,6 +174,32 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_over(spark, export, tmp
         assert_same_rows(TableStore(spark, tmp_path).read("report_monthly_revenue"), REPORTS["monthly_revenue"])
 
 
+def test_a_stopped_run_starts_over_if_its_files_have_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "STAGES", dict.fromkeys(STAGES, lambda *_: None))
+    export, output = shops.write_csv_files(tmp_path / "export", shops.CORNER_SHOP), str(tmp_path / "out")
+    run_refresh(spark, export, output, "staging")
+    shops.write_csv_files(tmp_path / "export", {"order_items": "order_id,price,freight_value\no1,7777,0\n"})
+    assert run_refresh(spark, export, output) == list(STAGES)
+
+
+def test_a_stop_while_publishing_leaves_the_old_star_readable(spark, copy):
+    star = {name: table.limit(1) for name, table in copy.tables().items()}
+    star["fact_sales"] = star["fact_sales"].withColumn("price", F.raise_error("power cut").cast("double"))
+    with pytest.raises(Exception, match="power cut"):
+        copy.publish(star)
+    assert copy.row_counts() == ROW_COUNTS
+    assert spark.table(f"{copy.database}.dim_product").count() == ROW_COUNTS["dim_product"]
+
+
+def test_audits_go_by_the_clock_unless_a_time_is_given(spark, tmp_path):
+    now = datetime.now().replace(microsecond=0)
+    orders = [(days, "o", "c", "created", str(now + timedelta(days))) for days in (-2, 2)]
+    shop = write_sources(tmp_path / "shop", raw_orders=orders)
+    assert QUERIES["quality_violations"](spark, shop).where("rule = 'future'").count() == 1
+    cli.main(["run", "quality_violations", shop, "--run-at", "2020-01-01", "--save", str(tmp_path / "then")])
+    assert spark.read.parquet(str(tmp_path / "then")).where("rule = 'future'").count() == 2
+
+
 def test_a_named_stage_runs_alone_and_makes_later_ones_due(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(refresh, "STAGES", dict.fromkeys(STAGES, lambda *_: None))
     with pytest.raises(RuntimeError, match="needs stage staging"):
@@ -190,9 +216,10 @@ def test_a_named_stage_runs_alone_and_makes_later_ones_due(spark, tmp_path, monk
 def test_overlong_text_stops_the_refresh_and_leaves_the_star(spark, copy, tmp_path, caplog):
     customers = shops.CORNER_SHOP["customers"] + "c5,lima,much too long\n"
     export = shops.write_csv_files(tmp_path / "export", {**shops.CORNER_SHOP, "customers": customers})
-    with pytest.raises(StarNotPublished) as refusal:
-        run_refresh(spark, export, copy.store.root)
-    assert Warehouse(refusal.value.held_back).row_counts()["dim_customer"] == 5
+    with pytest.raises(SystemExit, match="not published") as failure:
+        cli.main(["run", "full_refresh", export, "--output-dir", copy.store.root])
+    assert isinstance(failure.value.__cause__, StarNotPublished)
+    assert Warehouse(failure.value.__cause__.held_back).row_counts()["dim_customer"] == 5
     assert rows_of(full_refresh(spark, export, copy.store.root)) == REPORTS["monthly_revenue"]
     assert "was not published" in caplog.text
     assert copy.row_counts() == ROW_COUNTS and not copy.store.exists("report_monthly_revenue")
@@ -256,6 +283,8 @@ def test_the_command_line_lists_queries_and_looks_after_the_star(spark, copy, me
     count_facts = ["sql", "--output-dir", copy.store.root, "SELECT count(*) AS facts FROM fact_sales"]
     cli.main(count_facts)
     assert "|10 " in capsys.readouterr().out
+    cli.main(["report", "top_products", "--output-dir", copy.store.root])
+    assert "|1040.0 " in capsys.readouterr().out
     cli.main(["truncate", "dim_product", "--output-dir", copy.store.root])
     cli.main(count_facts)
     assert "|0 " in capsys.readouterr().out

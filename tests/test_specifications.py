@@ -22,8 +22,11 @@ def test_query_matches_its_statement(request, side_by_side, shop, name):
     side_by_side(request, comparison)
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_only_estimates_models_and_jobs_on_whole_files_lack_a_statement():
     assert set(QUERIES) - set(STATEMENTS) == {
+        "csv_file_ingest",
+        "export_changes",
+        "stored_star_reports",
         "approx_active_customers",
         "approx_best_sellers",
         "approx_price_quantiles",
