@@ -31,15 +31,12 @@ from ordermart.sources.store import TableStore
 # Orders bought before this day train the models, and the later ones are scored.
 TRAINING_END = date(2018, 7, 1)
 
-# Longer spans come from mistyped years, and count as this long.
-_MAX_DAYS = 365
-
 _FEATURES = ("state", "region", "month", "promise", "no_promise", "weight", "no_weight", "items")
 _FEATURE_SLOTS = 512
 
 
 def _log_days(days: Column) -> Column:
-    return F.log(F.least(F.greatest(days, F.lit(1)), F.lit(_MAX_DAYS)))
+    return F.log(F.greatest(days, F.lit(1)))
 
 
 def purchase_features(staged: Layer, regions: DataFrame) -> DataFrame:
@@ -73,14 +70,14 @@ def _fit(examples: DataFrame, label: Column, learner: Estimator, prior_labels: t
 
 
 def train_days_model(delivered: DataFrame) -> PipelineModel:
-    """Learn the logarithm of the delivery days, so that a few very slow parcels don't pull up every prediction."""
-    learner = LinearRegression(solver="normal", regParam=1e-3)
+    """Learn the logarithm of the delivery days. Under Huber's loss, a mistyped year pulls no more than a slow parcel."""
+    learner = LinearRegression(loss="huber", regParam=1e-3, maxIter=50)
     return _fit(delivered, _log_days(F.col("delivery_time_days")), learner, prior_labels=(2.0, 2.5))
 
 
 def predict_days(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add ``predicted_days`` to orders that have their `purchase_features`."""
-    return model.transform(orders).withColumn("predicted_days", F.least(F.exp("prediction"), F.lit(float(_MAX_DAYS))))
+    return model.transform(orders).withColumn("predicted_days", F.exp("prediction"))
 
 
 def train_risk_model(delivered: DataFrame) -> PipelineModel:
