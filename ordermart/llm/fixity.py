@@ -64,8 +64,8 @@ def build_trees(replicas: Mapping[str, DataFrame], range_bytes: int = 1 << 16) -
         F.coalesce("intact", F.lit(True)).alias("intact"),
         F.col("record_id").cast("string").alias("record_id"),
         F.col("target_uri").cast("string").alias("target_uri"),
-    )
-    placed = {name: rows.select(path, offset.alias("offset"), record.alias("record")) for name, rows in replicas.items()}
+    ).alias("record")
+    placed = {name: rows.select(path, offset.alias("offset"), record) for name, rows in replicas.items()}
     leaves = union_labelled("replica", placed).groupBy("replica", "path", "offset").agg(F.min("record").alias("record"))
     leaf_hash = F.sha2(F.to_json(F.struct("record.digest", "record.length")), 256)
 

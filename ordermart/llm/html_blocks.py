@@ -4,15 +4,22 @@ The scan is one forgiving pass: unclosed elements end with their parent, and str
 """
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, replace
 from html import unescape
+from itertools import accumulate
+from typing import NamedTuple
 
 BLOCK_TYPE = """struct<
     text string, link_chars long, heading int, zone int, path int, position int, container_start int, container_stop int
 >"""
 
-# How plainly the markup calls a block content: not at all, as the page's main part, or as its article.
-UNMARKED, MAIN, ARTICLE = range(3)
+# How plainly the markup calls a block content: not at all, as the page's main part, by enclosing it with the
+# headline, or as the article.
+UNMARKED, MAIN, HEADLINED, ARTICLE = range(4)
+
+# The headline's part of a page is the smallest element around it with this share of the text outside links.
+_HEADLINED_SHARE = 1 / 3
 
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -20,7 +27,8 @@ _BLOCK_TAGS = frozenset(
     td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TAG_ENDS = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>|\Z", re.I) for tag in ("script", "style", "textarea", "title")}
+_RAW_TAGS = ("script", "style", "textarea", "title")
+_RAW_TAG_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in _RAW_TAGS}
 _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # The open blocks that a start tag closes, besides a paragraph.
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -45,7 +53,10 @@ _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
 
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*)>?""", re.S
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    | <[!?][^>]*>?
+    | <(/?) ([a-zA-Z][^\s/>]*) ((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*) >?""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -77,26 +88,34 @@ class _Element:
         words = set().union(*(own for own in split if not own & _DESCRIBING_WORDS))
         is_main = tag == "main" or attributes.get("role") == "main"
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-
-        inherited = self.reason
-        if inherited <= (_FURNITURE if is_main else _FRAME if is_article else _HEADER * (tag == "h1" and self.zone > 0)):
-            inherited = _SHOWN
-        reasons = {
-            _HEADER: "header" in words and tag not in _HEADINGS,
-            _FURNITURE: words & _FURNITURE_WORDS and not is_main,
-            _HIDDEN: "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")),
-        }
+        is_headline = tag == "h1" and self.zone > UNMARKED
+
+        overruled = _FURNITURE if is_main else _FRAME if is_article else _HEADER if is_headline else _SHOWN
+        reasons = [
+            (self.reason, self.reason > overruled),
+            (_TAG_REASONS.get(tag, _SHOWN), True),
+            (_HEADER, "header" in words and tag not in _HEADINGS),
+            (_FURNITURE, words & _FURNITURE_WORDS and not is_main),
+            (_HIDDEN, "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))),
+        ]
         return replace(
             self,
             tag=tag,
             outer_block=self.block,
-            reason=max(inherited, _TAG_REASONS.get(tag, _SHOWN), *(reason for reason, holds in reasons.items() if holds)),
+            reason=max(reason for reason, holds in reasons if holds),
             zone=max(self.zone, ARTICLE * is_article, MAIN * bool(is_main or words & _CONTENT_WORDS)),
             heading=_HEADINGS.get(tag, self.heading),
             linked=self.linked or (tag == "a" and "href" in attributes),
         )
 
 
+class _Block(NamedTuple):
+    text: str
+    link_chars: int
+    position: int
+    element: _Element
+
+
 class _Page:
     """The open elements and finished blocks of a page while it is scanned."""
 
@@ -107,17 +126,17 @@ class _Page:
         self.parts: list[str] = []
         self.link_chars = self.position = 0
         self.has_text = False
-        self.blocks: list[tuple[str, int, int, _Element]] = []
+        self.blocks: list[_Block] = []
 
     def add_text(self, raw: str) -> None:
         self.has_text = self.has_text or bool(raw.strip())
         if raw and self.open[-1].reason == _SHOWN:
-            self.parts.append(unescape(_ENDLESS_REFERENCE.sub("�", raw)))
+            self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
             self.link_chars += len(" ".join(self.parts[-1].split())) if self.open[-1].linked else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((text, self.link_chars, self.position, self.open[-1].block))
+            self.blocks.append(_Block(text, self.link_chars, self.position, self.open[-1].block))
         self.position += self.has_text
         self.parts, self.link_chars, self.has_text = [], 0, False
 
@@ -174,10 +193,29 @@ def cut_blocks(html: str) -> list[tuple]:
     page.close_from(0)
 
     blocks = []
-    for text, link_chars, position, element in page.blocks:
-        container = element
+    for block, headlined in zip(page.blocks, _with_headline(page.blocks), strict=True):
+        element = container = block.element
         while container.stop - container.start < 2 and container.outer_block:
             container = container.outer_block
         reach = (container.start, container.stop) if container.stop - container.start < page.position else (0, 0)
-        blocks.append((text, link_chars, element.heading, element.zone, element.path, position, *reach))
+        zone = max(element.zone, HEADLINED * headlined)
+        blocks.append((block.text, block.link_chars, element.heading, zone, element.path, block.position, *reach))
     return blocks
+
+
+def _with_headline(blocks: list[_Block]) -> list[bool]:
+    """Which blocks lie in the headline's part of the page, or are nested like one that does.
+
+    None do unless the page has exactly one headline, and its part sets some blocks apart from the others.
+    """
+    headlines = [block.element for block in blocks if block.element.heading == 1]
+    positions = [block.position for block in blocks]
+    chars = [0, *accumulate((len(block.text) - block.link_chars) * (not block.element.heading) for block in blocks)]
+    part = headlines[0] if len(headlines) == 1 else None
+    while part:
+        first, stop = bisect_left(positions, part.start), bisect_left(positions, part.stop)
+        if chars[stop] - chars[first] > _HEADLINED_SHARE * chars[-1] and stop - first < len(blocks):
+            paths = {block.element.path for block in blocks[first:stop]}
+            return [block.element.path in paths and block.position >= part.start for block in blocks]
+        part = part.outer_block
+    return [False] * len(blocks)

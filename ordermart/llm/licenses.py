@@ -106,16 +106,16 @@ class _Matcher:
             dice = 2 * F.size(F.array_intersect(own, template["bigrams"])) / (F.size(own) + size)
             return F.struct(dice, size, template["license"], template["form"])
 
-        candidates = F.filter(self.templates, lambda template: F.size(own).between(template["fewest"], template["most"]))
+        candidates = F.filter(self.templates, lambda other: F.size(own).between(other["fewest"], other["most"]))
         scored = F.transform(candidates, match).cast(_MATCHES)
         return F.array_max(F.filter(scored, lambda found: found["dice"] >= float(self.min_dice)))
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, the best ``license`` with its ``dice`` and ``form``, and all ``licenses``.
+    """One row per row of ``docs``: ``doc_id``, the best ``license`` with ``dice`` and ``form``, and ``licenses``.
 
     Each stretch of the text counts for the template that it resembles most, if that reaches ``min_dice``. Ties
-    go to the longer template, then to the last licence name. ``licenses`` is sorted.
+    go to the longer template, then to the last licence name. ``licenses`` lists all that were found, sorted.
 
     Without a match, as for a null or empty text, ``licenses`` is empty and the other three are null. Texts of
     any length are read whole. Ids pass through, null or repeated. Other columns are ignored, and an empty table

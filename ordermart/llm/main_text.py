@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.columns import let, text_or_empty
-from ordermart.llm.html_blocks import ARTICLE, BLOCK_TYPE, MAIN, UNMARKED, cut_blocks
+from ordermart.llm.html_blocks import ARTICLE, BLOCK_TYPE, HEADLINED, MAIN, UNMARKED, cut_blocks
 from ordermart.llm.tasks import map_rows
 from ordermart.llm.words import STOP_WORDS
 
@@ -71,13 +71,13 @@ def _content_zone(blocks: Column) -> Column:
 
     def chars(zone: int) -> Column:
         inside = F.filter(blocks, lambda block: block["zone"] >= zone)
-        return F.aggregate(inside, F.lit(0.0), lambda total, block: total + F.length(block["text"]) - block["link_chars"])
+        return F.aggregate(inside, F.lit(0.0), lambda total, own: total + F.length(own["text"]) - own["link_chars"])
 
     def believable(zone: int) -> Column:
         headline = F.exists(blocks, lambda block: (block["zone"] >= zone) & (block["heading"] == 1))
         return headline | (chars(zone) > _MARKED_SHARE * chars(UNMARKED))
 
-    return F.when(believable(ARTICLE), ARTICLE).when(believable(MAIN), MAIN).otherwise(UNMARKED)
+    return F.coalesce(*[F.when(believable(zone), zone) for zone in (ARTICLE, HEADLINED, MAIN)], F.lit(UNMARKED))
 
 
 def _first_pass(blocks: Column, rules: BlockRules) -> Column:

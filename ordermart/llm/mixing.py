@@ -49,8 +49,9 @@ class Recipe:
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe, fan_in: int = 1024) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``, ``source``.
+    """One row per row of ``docs``, with what the mix takes of it.
 
+    The columns are ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies`` and ``source``.
     Sizes count the words of whole texts. ``taken`` is ``size`` times ``copies``. The same rows and recipe give
     the same plan under any partitioning; ``fan_in`` is the number of documents that meet in a node.
 

@@ -34,8 +34,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
 
-    layout = pa.schema(dict.fromkeys(_RUN_COLUMNS, pa.int64()))
-    runs = pa.Table.from_pylist([dict(zip(_RUN_COLUMNS, run, strict=True)) for run in _runs(histogram, capacity)], layout)
+    planned = [dict(zip(_RUN_COLUMNS, run, strict=True)) for run in _runs(histogram, capacity)]
+    runs = pa.Table.from_pylist(planned, pa.schema(dict.fromkeys(_RUN_COLUMNS, pa.int64())))
     numbered = number_rows(keyed, ["length", "doc_id", "piece"], "number", start=0)
     placed = numbered.join(F.broadcast(pieces.sparkSession.createDataFrame(runs)), "length")
     return placed.where("number >= first AND number < stop").selectExpr(

@@ -82,7 +82,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, documents: int, text_si
     labelled = sizes.where(F.col("size") <= text_size).join(per_id, "doc_id")
     drawn = labelled.withColumn("draw", F.xxhash64(F.lit(seed), *DOCUMENT_KEY)).orderBy("draw").limit(documents)
     # The window sees only the rows that the limit left.
-    so_far = Window.partitionBy(F.col("draw").isNull()).orderBy("draw")
+    so_far = Window.orderBy("draw")
     fitting = drawn.withColumn("total", F.sum("size").over(so_far)).where(F.col("total") <= text_size)
     return materialize(fitting.select(*DOCUMENT_KEY, "draw", F.col("quality").cast("int").alias("label")), "sample")
 

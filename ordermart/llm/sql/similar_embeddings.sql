@@ -8,7 +8,9 @@ links AS (
     FROM usable x JOIN usable y ON x.label = y.label AND x.vec_id <> y.vec_id
     WHERE CASE WHEN len(x.vector) = len(y.vector) THEN list_cosine_similarity(x.vector, y.vector) END >= 0.93
 ),
-reached(vec_id, other) AS (SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON a = other)
+reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON a = other
+)
 SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
        vec_id = min(other) AS kept
 FROM reached

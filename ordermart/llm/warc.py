@@ -102,8 +102,7 @@ def scan_archives(spark: SparkSession, folder: str, split_bytes: int = 128 << 20
                 archive = _Archive(stream, size, compressed=name.endswith(".gz"))
                 yield from ((name, *record) for record in archive.records(start, start + split_bytes))
 
-    system, path = files.locate(spark, folder)
-    prefix = system.makeQualified(path).toString().rstrip("/")
+    prefix = files.qualified(spark, folder).rstrip("/")
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     splits = listing.where("length > 0").select(
         F.substr("path", F.lit(len(prefix) + 2)).alias("file"),

@@ -16,7 +16,7 @@ ODD_ROWS = [
     (1, "a b"),
     (2, "a\t\n\x0b\x0c\rb"),
     (3, "A b"),
-    (4, "a b"),
+    (4, "a\u00a0b"),
     (5, None),
     (6, ""),
     (7, " "),

@@ -33,7 +33,7 @@ def test_written_records_hold_the_pages_and_are_found_again_in_any_splits(spark,
     members = [(folder / row.file).read_bytes()[row.offset : row.offset + row.length] for row in index]
     bodies = [gzip.decompress(member).partition(b"\r\n\r\n")[2][:-4].decode() for member in members]
     assert sorted(bodies) == sorted(html or "" for *_, html in ROWS) and len({row.file for row in index}) > 2
-    expected = [(*row[1:], hashlib.sha256(member).hexdigest(), True) for row, member in zip(index, members, strict=True)]
+    expected = [(*row[1:], hashlib.sha256(own).hexdigest(), True) for row, own in zip(index, members, strict=True)]
     for split_bytes in (1000, 1 << 30):
         assert_same_rows(scan_archives(spark, str(folder), split_bytes).drop("record_id", "target_uri"), expected)
     with pytest.raises(FileExistsError):

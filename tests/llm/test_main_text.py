@@ -33,6 +33,10 @@ LAYOUTS = {
         f"<div>{LINKS}</div><div>{TEASER}</div><div>{STORY}</div><div><h3>See also</h3>{LINKS}</div><div>© 2031</div>",
         STORY_TEXT,
     ),
+    "comments without hints": (
+        f"<div><p>{OTHER}</div><div>{STORY}</div><div><p>{FIRST}</div><div><h3>Replies</h3><div><p>{OTHER}</div></div>",
+        f"{STORY_TEXT} {FIRST}",
+    ),
     "no containers": (f"<body>{LINKS}{STORY}<div>© 2031 Example</div>", STORY_TEXT),
     "a form around everything": (
         f"<form><p>{TEASER}<article><header><h1>Own title</h1><p>By someone</header><p>{FIRST}</article></form>",

@@ -63,7 +63,7 @@ def test_duels_keep_each_document_s_chance():
 
 
 def test_odd_rows_have_defined_shares_and_the_mix_follows_the_plan(spread):
-    rows = [(1, None, "B"), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "x y z", "é"), (4, "x", None)]
+    rows = [(1, None, "B"), (2, "", "a"), (3, "x y", "a"), (3, "x y", "a"), (None, "x\u00a0y z", "é"), (4, "x", None)]
     docs = with_clashing_columns(documents(spread, [*rows, (5, "w " * 100_000, "")]))
     recipe = Recipe((5, 2, 1), volume=1.5)
     plan = plan_mix(docs, recipe).collect()

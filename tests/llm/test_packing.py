@@ -55,7 +55,7 @@ def test_the_query_packs_every_token_into_nearly_the_fewest_sequences(spark, sam
 
 @pytest.mark.parametrize("by_word", [False, True])
 def test_sequences_of_odd_rows_unpack_to_their_documents(spread, tokenizer_file, by_word):
-    awkward = "It's ΟΔΟΣ é ́x\x1cy İ 12,5%\x85<|endoftext|>z 🙂\x0b'll " + "q" * 300
+    awkward = "It's\u00a0ΟΔΟΣ e\u0301 \u0301x\x1cy İ 12,5%\x85<|endoftext|>z 🙂\x0b'll " + "q" * 300
     rows = [(1, None), (2, ""), (3, awkward), (3, awkward), (None, "a " * 63), (4, "a " * 64), (5, prose(5, 20_000))]
     pieces = cut_into_pieces(with_clashing_columns(documents(spread, rows)), tokenizer_file, 1, 64, by_word)
     unpacked = []
