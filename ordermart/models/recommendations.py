@@ -25,11 +25,11 @@ from ordermart.sources.shop import Layer
 # Purchases before this day are learned from.
 TRAINING_END = date(2018, 7, 1)
 
-# A family with more than this share of all purchases turns up in any order, and says little about it.
-_BROAD_FAMILY_SHARE = 0.03
+# An order leans gently towards larger families, and away from those so broad that they turn up in any order.
+_LEANING = "count * pow(share, 0.1) * exp(-10 * share)"
 
-# An order of more products than this has no more say than one of this many.
-_BULK_ORDER = 10
+# An order's say is its items in favour over its size plus this many, so it grows ever more slowly with the size.
+_ORDER_SIZE_PRIOR = 10
 
 # The best sellers count as much as this many of a buyer's own purchases.
 BEST_SELLER_WEIGHT = 3
@@ -51,15 +51,15 @@ def purchases_before(clean: Layer, end: date) -> DataFrame:
 def product_families(purchases: DataFrame, passes: int = 2) -> DataFrame:
     """The ``family`` of each ``item`` that shares an order, by label propagation between items and orders.
 
-    Every item starts as its own family. An order elects the family that most of its items are in, broad
-    families last and larger ones on a tie. An item then joins the family that its orders support most.
-    An order supports its choice by the number of its other items in it, scaled down for bulk orders.
+    Every item starts as its own family. An order elects the family that most of its items are in, weighed
+    by that family's share of all purchases. An item then joins the family that its orders support most.
+    An order supports its choice by the share of its other items in it.
     """
     members = Baskets.of(purchases, "order_id", "item").members.where("size > 1")
-    broad = members.count() * _BROAD_FAMILY_SHARE
+    share = F.col("volume") / max(members.count(), 1)
     families = members.groupBy("item").agg(F.count("*").alias("orders")).withColumn("family", F.col("item"))
-    # In whole thousandths, because a sum of doubles would break ties differently from run to run.
-    others_in_favour = f"1000 * (elected.count - int(elected.family = family)) DIV greatest(size, {_BULK_ORDER})"
+    # In decimals, because a sum of doubles would break ties differently from run to run.
+    others_in_favour = f"decimal(elected.count - int(elected.family = family)) / (size + {_ORDER_SIZE_PRIOR})"
     for _ in range(passes):
         volumes = families.groupBy("family").agg(F.sum("orders").alias("volume"))
         sized = lookup(families, volumes, ["family"], "inner")
@@ -67,8 +67,9 @@ def product_families(purchases: DataFrame, passes: int = 2) -> DataFrame:
         elected = (
             voters.groupBy("basket", "family", "volume")
             .count()
+            .withColumn("share", share)
             .groupBy("basket")
-            .agg(F.max(F.struct(F.col("volume") <= broad, "count", "volume", "family")).alias("elected"))
+            .agg(F.max(F.struct(F.expr(_LEANING), "count", "volume", "family")).alias("elected"))
         )
         chosen = (
             lookup(voters, elected, ["basket"], "inner")
