@@ -70,7 +70,7 @@ def _fit(examples: DataFrame, label: Column, learner: Estimator, prior_labels: t
 
 
 def train_days_model(delivered: DataFrame) -> PipelineModel:
-    """Learn the logarithm of the delivery days. Under Huber's loss, a mistyped year pulls no more than a slow parcel."""
+    """Learn the log of the delivery days. Under Huber's loss, a mistyped year pulls no more than a slow parcel."""
     learner = LinearRegression(loss="huber", regParam=1e-3, maxIter=50)
     return _fit(delivered, _log_days(F.col("delivery_time_days")), learner, prior_labels=(2.0, 2.5))
 

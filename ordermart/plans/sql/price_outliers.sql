@@ -1,5 +1,6 @@
 WITH priced AS (
-    SELECT *, price::VARCHAR::DECIMAL(36, 12) AS exact_price FROM staged_items WHERE product_id IS NOT NULL AND price > 0
+    SELECT *, price::VARCHAR::DECIMAL(36, 12) AS exact_price
+    FROM staged_items WHERE product_id IS NOT NULL AND price > 0
 ),
 medians AS (
     SELECT product_id, median(exact_price::DECIMAL(37, 13)) AS middle, count(*) AS product_rows FROM priced GROUP BY ALL

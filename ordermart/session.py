@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting where every partition of one side has been measured as this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load or a micro-batch generates more classes than the default of 100, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -107,11 +107,12 @@ class Database:
             links = _fetch(catalog.getImportedKeys(*table), "FKCOLUMN_NAME", "PKTABLE_NAME")
             columns = _fetch(catalog.getColumns(*table, "%"), "TABLE_NAME", "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE")
         parents = {column: parent.lower() for column, parent in links}
-        return {
-            column: Declaration((column,) in keys, parents.get(column), int(size) if "VARCHAR" in kind.upper() else None)
+        limits = {
+            column: int(size) if "VARCHAR" in kind.upper() else None
             for owner, column, kind, size in columns
             if owner == stored_name
         }
+        return {column: Declaration((column,) in keys, parents.get(column), limit) for column, limit in limits.items()}
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows and schema.

@@ -45,7 +45,9 @@ class TableStore:
         """The four order tables whose names start with ``prefix``."""
         return Layer(lambda name: self.read(prefix + name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True
+    ) -> DataFrame:
         """Replace a table's rows and schema, and return the table as stored.
 
         With ``rebalance``, small partitions of the table get one file each, and large ones many writers.

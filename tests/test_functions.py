@@ -25,7 +25,7 @@ def apply(spark, kind, values, function):
 
 
 @few_examples
-@given(st.lists(st.text("abZ éḈ'-_2\tжЖ中🙂"), min_size=30))
+@given(st.lists(st.text("abZ éÇ\u0301'-_2\tжЖ中🙂"), min_size=30))
 def test_title_case_capitalises_each_run_of_letters(spark, texts):
     def expected(text):
         return "".join("".join(run).capitalize() for _, run in itertools.groupby(text, str.isalpha))

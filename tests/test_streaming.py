@@ -1,5 +1,6 @@
 """The streaming jobs across batches, restarts and crashes."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -119,7 +120,7 @@ def test_an_order_that_turns_hot_after_the_first_start_is_split(spark, tmp_path)
     for part in range(8):
         deliveries.add("raw_order_items", f"rush{part}", [(8 * n + part, "hot", n) for n in range(3000)])
     matches = QUERIES["stream_order_item_match"](session, str(deliveries.folder), output)
-    per_task = [count for _, count in rows_of(matches.select(F.input_file_name().alias("file")).groupBy("file").count())]
+    per_task = Counter(rows_of(matches.select(F.input_file_name()))).values()
     assert sum(per_task) == 24_000 and max(per_task) <= 12_000
 
 
