@@ -41,10 +41,11 @@ class _Stock:
         self.pairs -= _shifted(2 * self.singles + alone, length)
         self.triples -= _shifted(3 * self.pairs + _shifted(3 * self.singles + alone, length), length)
 
-    def exact_filling(self, longest: int, capacity: int) -> Counter | None:
-        """Pieces that fill a sequence to the token, starting with one of length ``longest``.
+    def filling(self, longest: int, capacity: int) -> Counter | None:
+        """Pieces that fill a sequence to the token, starting with one of length ``longest``; None if none are found.
 
-        While no three pieces close the gap, the longest that fit are added to narrow it.
+        While no three pieces close the gap, the longest that fit are added to narrow it. A piece of over half
+        the capacity needs a sequence of its own anyway, so it keeps these best fits even if a gap remains.
         """
         chosen, spare, gap = Counter(), self.counts.copy(), capacity
         length, pieces = longest, 1
@@ -56,7 +57,7 @@ class _Stock:
                 return chosen + Counter(complement)
             fitting = np.flatnonzero(spare[:gap])
             if not len(fitting):
-                return None
+                return chosen if 2 * longest > capacity else None
             length = int(fitting[-1])
             pieces = min(int(spare[length]), max(1, gap // length - 3))
 
@@ -95,7 +96,7 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     counts[list(histogram)] = list(histogram.values())
     stock, patterns, residuals = _Stock(counts), [], {}
     for longest in sorted(histogram, reverse=True):
-        while counts[longest] and (pieces := stock.exact_filling(longest, capacity)):
+        while counts[longest] and (pieces := stock.filling(longest, capacity)):
             sequences = min(int(counts[length]) // needed for length, needed in pieces.items())
             patterns.append(Pattern(pieces, sequences))
             for length, needed in pieces.items():

@@ -87,6 +87,10 @@ def test_exact_complements_succeed_where_best_fit_alone_needs_another_sequence()
     assert sum(sequences for _, sequences in plan_patterns({5: 1, 4: 2, 3: 1, 2: 2}, 10)) == 2
 
 
+def test_short_pieces_go_to_long_ones_before_they_fill_sequences_of_their_own():
+    assert sum(sequences for _, sequences in plan_patterns({74: 4, 25: 4}, 100)) == 4
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 4) | st.integers(1, 10**12)))
 def test_a_plan_uses_every_piece_once_and_leaves_at_most_one_sequence_half_empty(histogram):
