@@ -38,6 +38,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def configure(spark: SparkSession) -> list[str]:
+    """Give a session that was made elsewhere the recommended settings; return those that only apply at its start."""
+    for key in filter(spark.conf.isModifiable, SETTINGS):
+        spark.conf.set(key, SETTINGS[key])
+    return [key for key, value in SETTINGS.items() if spark.conf.get(key, None) != value]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is set to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

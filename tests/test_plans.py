@@ -14,6 +14,7 @@ from ordermart.plans.cleaning import clean, read_clean
 from ordermart.plans.facts import build_star
 from ordermart.plans.reconciliation import revenue_trace
 from ordermart.plans.sales import product_sales
+from ordermart.session import configure
 from ordermart.sources.exports import read_export
 from ordermart.sources.shop import Layer, default_regions
 from tests.support import rows_of
@@ -105,6 +106,13 @@ def unique(session):
     return first_per_key(session.range(60_000).selectExpr("id DIV 2 AS key", "id"), ["key"], ["id"])
 
 
+def test_a_session_made_elsewhere_can_be_given_the_skew_settings(spark):
+    foreign = spark.newSession()
+    foreign.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    assert configure(foreign) == []
+    assert foreign.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+
+
 def test_a_hot_key_is_split_although_the_other_side_was_grouped_by_it(skewed, unique):
     joined = lookup(skewed, unique, ["key"])
     assert len(joined.collect()) == 30_000
