@@ -15,15 +15,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node joins the member of its
     neighbourhood with the lowest hash, and nodes that chose alike become one. A pass removes a constant
-    share of the nodes on average, so a chain of n nodes needs about log n ever smaller passes. No step
-    gathers a node's neighbours, and the choices are then followed back from the last pass to the first.
+    share of the nodes on average, so a chain of n nodes needs about log n ever smaller passes. Each hash
+    serves two passes, which is enough for a star of any size. No step gathers a node's neighbours, and the
+    choices are then followed back from the last pass to the first.
     """
     choices = []
     while True:
         edges = materialize(_simple(edges), "edges")
         if choices and edges.isEmpty():
             break
-        choices.append(_choose_neighbours(edges, seed=len(choices)))
+        choices.append(_choose_neighbours(edges, seed=len(choices) // 2))
         edges = _relabel(_relabel(edges, "a", choices[-1]), "b", choices[-1])
 
     labels = choices.pop()
