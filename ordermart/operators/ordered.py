@@ -96,11 +96,20 @@ def next_value(value: ColumnOrName) -> Scan:
     return Scan(_placed(value), F.min, _later, _nearest)
 
 
+def _edge_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group."""
+    if not keys:
+        return sliced
+    group = F.xxhash64(*keys)
+    edges = sliced.groupBy(SLICE).agg(F.array(F.min_by(group, POSITION), F.max_by(group, POSITION)).alias("_edges"))
+    return sliced.join(F.broadcast(edges), SLICE).where(F.array_contains("_edges", group))
+
+
 def scan_groups(sliced: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan to rows that `sort_into_slices` has sorted by ``keys`` first.
 
     Without keys the whole table is one group. Only a slice's first and last group can go on in another
-    slice, so the broadcast summary has at most two rows per slice, whatever the data.
+    slice, so only they are summarised, and at most two rows per slice are broadcast.
     """
     group, piece = Window.partitionBy(*keys), Window.partitionBy(*keys, SLICE)
     summary, outside, inside, merged = [], [], [], []
@@ -110,7 +119,7 @@ def scan_groups(sliced: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFr
         inside.append(scan.aggregate(scan.value).over(scan.frame(piece, POSITION)).alias(name))
         merged.append(scan.merge(F.col(name), F.col(f"_outside_{name}")).alias(name))
 
-    pieces = sliced.groupBy(*keys, SLICE).agg(*summary)
+    pieces = _edge_groups(sliced, keys).groupBy(*keys, SLICE).agg(*summary)
     carried = pieces.select(*keys, SLICE, F.count("*").over(group).alias("_slices"), *outside).where("_slices > 1")
     both = join_matching_nulls(sliced.select("*", *inside), F.broadcast(carried), [*keys, SLICE])
     return both.select(*sliced.columns, *merged)

@@ -108,10 +108,12 @@ def report_monthly_revenue(streams: Streams, items: DataFrame, static: StaticSid
         stored = materialize(per_order, "batch-orders")
         sales = weigh(stored, orders.read(near=stored))
         sales = sales.withColumnsRenamed({"order_year": "year", "order_month": "month"})
-        earlier = running_totals.batches([batch_id - 1] if batch_id else [])
+        # Only the last totals are needed, so two folders take turns.
+        turn = batch_id % 2
+        earlier = running_totals.batches([1 - turn] if batch_id else [])
         added = union_all(conform(part, running_totals.columns) for part in (earlier, sales))
-        running_totals.write(_sums(added, "year", "month"), batch_id)
-        store.replace(name, report(running_totals.batches([batch_id])))
+        running_totals.write(_sums(added, "year", "month"), turn)
+        store.replace(name, report(running_totals.batches([turn])))
 
     arrivals = with_measures(price_items(items)).selectExpr("order_id", *MEASURES, "1L AS arrived")
     running_counts = items.groupBy("order_id").agg(F.count("*").alias("so_far"))
