@@ -6,7 +6,8 @@ import shutil
 
 import pytest
 
-from ordermart.llm.fixity import audit_folders, build_trees, locate_damage, mismatching_branches
+from ordermart.llm.__main__ import main
+from ordermart.llm.fixity import build_trees, locate_damage, mismatching_branches
 from ordermart.llm.warc import scan_archives, write_archives
 from tests.llm.corpora import prose, table, with_clashing_columns
 from tests.support import assert_same_rows
@@ -50,7 +51,9 @@ def test_the_audit_names_exactly_the_damaged_records(spark, archive, tmp_path):
     (folders["shortened"] / last.file).write_bytes((folder / last.file).read_bytes()[: last.offset])
     (folders["shortened"] / "stray.warc.gz").write_bytes((folder / last.file).read_bytes()[last.offset :])
 
-    found = audit_folders(spark, {name: str(path) for name, path in folders.items()})
+    with pytest.raises(SystemExit, match="differ in 3 places"):
+        main(["audit", *map(str, folders.values()), "--save", str(tmp_path / "findings")])
+    found = spark.read.parquet(str(tmp_path / "findings")).replace({str(path): name for name, path in folders.items()})
     assert_same_rows(
         found.select("replica", "file", "offset", "length", "problem", "trusted_replica"),
         [
