@@ -146,8 +146,8 @@ def _partition(docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction
 def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The cells (``token``, ``group``) of the matrix through which groups find each other.
 
-    The rarest common token of two linked sets is among the leading tokens of both. The smaller set has a
-    larger share in the overlap, so there it lies in an even shorter run, whose cells are ``indexed``.
+    The rarest common token of two linked sets is among the leading tokens of both. A cell has the ``size`` of the
+    smallest set that leads with its token, and the ``reach``: the size of the largest partner that it allows.
     """
 
     def unions(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -158,9 +158,9 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
             own = TokenGroup.from_bytes(stored)
             frequencies = np.ones(len(own.tokens), np.int64)
             frequencies[np.searchsorted(own.tokens, tokens)] = counts
-            probed = own.leading_tokens(frequencies, threshold) & (frequencies > 1)
-            indexed = own.leading_tokens(frequencies, 2 * threshold / (1 + threshold))
-            yield group, len(own.sizes), own.tokens[probed], indexed[probed]
+            size, reach = own.leading_tokens(frequencies, threshold)
+            probed = (reach > 0) & (frequencies > 1)
+            yield group, len(own.sizes), own.tokens[probed], size[probed], reach[probed]
 
     listed = map_rows(groups.select("group", "stored"), unions, "group long, tokens array<long>")
     matrix = listed.select("group", F.explode("tokens").alias("token"))
@@ -168,24 +168,35 @@ def _probes(groups: DataFrame, threshold: Fraction) -> DataFrame:
     cells = join_matching_nulls(matrix, common, ["token"], "inner")
     per_group = cells.groupBy("group").agg(F.collect_list(F.struct("token", "count")).alias("common"))
     counted = groups.join(per_group, "group").select("group", "stored", "common.token", "common.count")
-    chosen = map_rows(counted, choose, "group long, members int, token array<long>, indexed array<boolean>")
-    return materialize(chosen.select("group", "members", F.inline(F.arrays_zip("token", "indexed"))), "token-probes")
+    schema = "group long, members int, token array<long>, size array<long>, reach array<long>"
+    probe = F.inline(F.arrays_zip("token", "size", "reach"))
+    return materialize(map_rows(counted, choose, schema).select("group", "members", probe), "token-probes")
 
 
 def _connect(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``component`` of each ``group`` that links with another."""
     probes = _probes(groups, threshold)
 
+    # The smaller set of a pair reaches at least its own size, so only such cells need to be found.
+    findable = F.col("size") <= F.col("reach")
+    limits = F.min("size").alias("target_size"), F.max("reach").alias("target_reach")
+
+    def meet(queries: DataFrame, targets: DataFrame, *keys: str) -> DataFrame:
+        met = join_matching_nulls(queries, targets, keys, "inner")
+        return met.where("size <= target_reach AND target_size <= reach").drop("target_size", "target_reach")
+
     # First each group meets only the largest holder of each token, which connects large families in linear work.
-    hubs = probes.where("indexed").groupBy("token").agg(F.max(F.struct("members", "group"))["group"].alias("target"))
-    links = _open(join_matching_nulls(probes, hubs, ["token"], "inner"), groups, threshold)
+    largest = F.max(F.struct("members", "group"))["group"].alias("target")
+    hubs = probes.where(findable).groupBy("token").agg(largest, *limits)
+    links = _open(meet(probes, hubs, "token"), groups, threshold)
     components = _components(links)
 
     # Then it meets all holders outside its component. A component is listed once per token, however large.
     placed = materialize(_labelled(probes, components), "placed-probes")
-    index = placed.where("indexed").selectExpr("token", "component AS other", "`group` AS target")
-    nearby = join_matching_nulls(placed, index.select("token", "other").distinct(), ["token"], "inner")
-    remaining = join_matching_nulls(nearby.where("component <> other"), index, ["token", "other"], "inner")
+    index = placed.where(findable).selectExpr("token", "component AS other", "`group` AS target", "size", "reach")
+    nearby = meet(placed, index.groupBy("token", "other").agg(*limits), "token").where("component <> other")
+    holders = index.withColumnsRenamed({"size": "target_size", "reach": "target_reach"})
+    remaining = meet(nearby, holders, "token", "other")
     more_links = _open(remaining, groups, threshold)
     return components if more_links.isEmpty() else _components(links.union(more_links))
 

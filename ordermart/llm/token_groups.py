@@ -49,14 +49,21 @@ class TokenGroup:
         unite(roots, *np.nonzero(_reach(overlaps, self.sizes[:, None], self.sizes, threshold)))
         return [np.flatnonzero(roots == root) for root in distinct_sorted(roots)]
 
-    def leading_tokens(self, frequencies: np.ndarray, share: Fraction) -> np.ndarray:
-        """A mask of the rarest tokens of each member, so many that any ``share`` of its set includes one of them."""
+    def leading_tokens(self, frequencies: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, were it the rarest that a member shares: the smallest such member and the largest partner.
+
+        All rarer tokens are then lost to the overlap, which limits the partner's size. The largest partner is
+        0 for a token that comes too late in every member.
+        """
         order = np.argsort(frequencies, kind="stable")
-        mask = np.zeros(len(order), bool)
+        smallest, reach = np.full(len(order), self.sizes.max()), np.zeros(len(order), np.int64)
         for member, size in enumerate(self.sizes.tolist()):
-            own = order[self.bits[order, member // 8] & (128 >> member % 8) > 0]
-            mask[own[: size - ceil(share * size) + 1]] = True
-        return mask
+            overlaps = np.arange(size, ceil(threshold * size) - 1, -1)
+            leading = order[self.bits[order, member // 8] & (128 >> member % 8) > 0][: len(overlaps)]
+            partners = overlaps * (threshold.numerator + threshold.denominator) // threshold.numerator - size
+            smallest[leading] = np.minimum(smallest[leading], size)
+            reach[leading] = np.maximum(reach[leading], partners)
+        return smallest, reach
 
     def links_into(self, target: "TokenGroup", threshold: Fraction) -> bool:
         """Whether any member, taken as a query, reaches the threshold with any member of ``target``.

@@ -112,6 +112,19 @@ def test_the_union_bound_never_hides_a_link(queries, targets, threshold):
     assert stored(queries).links_into(stored(targets), threshold) == expected
 
 
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(token_sets, token_sets, st.fractions(Fraction(1, 10), 1, max_denominator=20))
+def test_linked_groups_share_a_leading_token_that_allows_both_sizes(queries, targets, threshold):
+    def cells(sets):
+        group = TokenGroup.of([np.array(sorted(own)) for own in sets])
+        limits = zip(*group.leading_tokens(group.tokens % 3, threshold), strict=True)
+        return dict(zip(group.tokens, limits, strict=True))
+
+    one, other = cells(queries), cells(targets)
+    if any(similar(query, target, threshold) for query in queries for target in targets):
+        assert any(one[own][0] <= other[own][1] and other[own][0] <= one[own][1] for own in one.keys() & other.keys())
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.text("ab \n"), st.integers(1, 5))
 def test_sections_cover_a_text_without_cutting_a_word(text, size):
