@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.attention import Weights, fit, forward
 from ordermart.llm.columns import DOCUMENT_KEY, document_id, document_key, text_bytes, text_or_empty
 from ordermart.llm.passages import FEATURES, encode_passages
-from ordermart.llm.tasks import map_rows
+from ordermart.llm.tasks import limit_arrow_batches, map_rows
 from ordermart.sources import files
 from ordermart.sources.scratch import materialize
 
@@ -106,5 +106,6 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, that `score_quality` gives at least ``min_score``."""
+    limit_arrow_batches(docs.sparkSession)
     score = F.udf(lambda text: model.judge(bytes(text))[0], "double", useArrow=True)
     return docs.where(score(text_or_empty().cast("binary")) >= min_score)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -11,9 +11,21 @@ from pyspark.sql.types import StructType
 _PORTION_SIZE = 1 << 20
 _ROW_OVERHEAD = 64
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make the batches that go to Python small, unless the session has its own setting.
+
+    With long texts, Spark's default takes several hundred MB per executor outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition through ``work``, which takes its rows as tuples and yields rows of ``schema``."""
+    limit_arrow_batches(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     layout = to_arrow_schema(columns)
     return rows.mapInArrow(lambda batches: _to_batches(work(_to_tuples(batches)), layout), columns)
