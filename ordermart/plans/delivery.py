@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.business import ABANDONED, FIRST_TRADING_DAY, LAST_TRADING_DAY
-from ordermart.functions.money import exact
+from ordermart.functions.money import exact, times
 from ordermart.functions.times import SECONDS_PER_HOUR, calendar_days, day_of, elapsed_seconds
 from ordermart.functions.values import count_if, fan_out, outside
 from ordermart.operators.frames import where_present
@@ -32,14 +32,14 @@ def shipping_by_weight(clean: Layer) -> DataFrame:
     """
     sales = with_product(item_sales(clean, "customer_region", "delivery_time_days"), clean)
     means = {
-        "avg_freight": (F.col("freight_value") >= 0, exact("freight_value")),
-        "avg_delivery_days": (F.col("delivery_time_days") > 0, F.col("delivery_time_days")),
+        "avg_freight": (F.col("freight_value") >= 0, times(exact("freight_value"), "copies")),
+        "avg_delivery_days": (F.col("delivery_time_days") > 0, F.expr("delivery_time_days * copies")),
     }
     return sales.groupBy("weight_category", "customer_region").agg(
         F.sum("item_count").alias("item_count"),
         *[
-            F.try_divide(count_if(valid, value * F.col("copies")).cast("double"), count_if(valid, "copies")).alias(name)
-            for name, (valid, value) in means.items()
+            F.try_divide(count_if(valid, total).cast("double"), count_if(valid, "copies")).alias(name)
+            for name, (valid, total) in means.items()
         ],
     )
 
