@@ -96,11 +96,11 @@ def _first_pass(blocks: Column, rules: BlockRules) -> Column:
         )
 
     def labelled(content_zone: Column) -> Column:
-        def judge(block: Column) -> Column:
+        def with_label(block: Column) -> Column:
             believed = block.withField("zone", F.least(block["zone"], content_zone))
             return believed.withField("label", label(block, content_zone))
 
-        return F.transform(blocks, judge)
+        return F.transform(blocks, with_label)
 
     return let(_content_zone(blocks), labelled)
 
@@ -127,13 +127,13 @@ def _second_pass(blocks: Column) -> Column:
     """Walk the stretches between decided blocks; each ends with its closing decided block, if there is one."""
 
     def stretch(start: Column, stop: Column) -> Column:
-        def verdict(block: Column) -> Column:
+        def decision(block: Column) -> Column:
             inherits = _inherits(block, F.get(blocks, start), F.get(blocks, stop))
             kept = block["good"] | ((block["label"] != _BAD) & inherits)
             return F.struct(block["text"].alias("text"), block["label"].alias("first_pass"), kept.alias("kept"))
 
         indexes = F.filter(F.sequence(start + 1, stop), lambda index: index < F.size(blocks))
-        return F.transform(indexes, lambda index: let(F.get(blocks, index), verdict))
+        return F.transform(indexes, lambda index: let(F.get(blocks, index), decision))
 
     def stretches(decided: Column) -> Column:
         starts, stops = F.array_prepend(decided, -1), F.array_append(decided, F.size(blocks))

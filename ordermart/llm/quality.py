@@ -26,7 +26,7 @@ class QualityModel:
     weights: Weights
     passage_words: int
 
-    def judge(self, text: bytes) -> tuple[float, np.ndarray]:
+    def assess(self, text: bytes) -> tuple[float, np.ndarray]:
         """A text's score, and the attention that each of its passages got."""
         result = forward(self.weights, [encode_passages(text, self.passage_words)])
         return float(result.scores[0]), result.attention
@@ -97,7 +97,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            value, attention = model.judge(text)
+            value, attention = model.assess(text)
             yield doc_id, value, len(attention), int(attention.argmax())
 
     schema = "doc_id long, score double, n_passages long, top_passage long"
@@ -107,5 +107,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, that `score_quality` gives at least ``min_score``."""
     limit_arrow_batches(docs.sparkSession)
-    score = F.udf(lambda text: model.judge(bytes(text))[0], "double", useArrow=True)
+    score = F.udf(lambda text: model.assess(bytes(text))[0], "double", useArrow=True)
     return docs.where(score(text_or_empty().cast("binary")) >= min_score)

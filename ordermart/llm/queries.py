@@ -73,7 +73,7 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, and whether its label was held out of the training."""
+    """Each document's quality score and predicted label, and whether its label was held out of the training."""
     docs = read_table(spark, data_dir, "documents")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     scores = score_quality(docs, quality_model(docs, data_dir))

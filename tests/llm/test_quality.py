@@ -100,7 +100,7 @@ def test_the_training_sample_keeps_its_bounds(spark, monkeypatch):
 def test_a_saved_model_scores_alike(spark, model, tmp_path):
     save_model(spark, model, str(tmp_path / "model.json"))
     text = spoiled(1, 1).encode()
-    assert load_model(spark, str(tmp_path / "model.json")).judge(text)[0] == model.judge(text)[0]
+    assert load_model(spark, str(tmp_path / "model.json")).assess(text)[0] == model.assess(text)[0]
 
 
 @pytest.mark.parametrize("text", ["", " \n", "x", "\x00é 🙂", "y" * 5000, "a b " * 100])
