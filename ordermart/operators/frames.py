@@ -33,7 +33,7 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """A DataFrame with the given column names and types, which the optimizer knows to be empty."""
-    return conform(spark.range(0).select(), columns).limit(0)
+    return conform(spark.range(1).select(), columns).limit(0)
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

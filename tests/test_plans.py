@@ -50,8 +50,8 @@ def scans_of(column, plans):
 def test_no_query_job_stream_or_model_pairs_up_tables_or_runs_python_row_by_row(spark, samples, plans):
     with ThreadPoolExecutor(max_workers=5) as pool:
         results = list(pool.map(lambda query: plan_of(query(spark, str(samples / "sf0.001"))), QUERIES.values()))
-    for plan in plans + results:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    found = re.findall("(?:CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython).*", "\n".join(plans + results))
+    assert not found, "\n".join(found)
 
 
 def test_whole_item_rows_are_scanned_once_to_build_the_fact_and_the_fact_once_to_check_it(spread, messy_shop, plans):
