@@ -19,7 +19,7 @@ from ordermart.llm.main_text import extract_main_text
 from ordermart.llm.mixing import Recipe, plan_mix
 from ordermart.llm.packing import place_pieces
 from ordermart.llm.quality import QualityModel, score_quality, train_quality_model
-from ordermart.llm.tokens import cut_into_pieces
+from ordermart.llm.tokens import REMEMBERED_WORDS, cut_into_pieces
 
 RECIPE = Recipe(weights=(5, 2, 1), volume=1.5, max_copies=2)
 SEQUENCE_TOKENS = 4096
@@ -90,13 +90,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_table(spark, data_dir, "documents"), RECIPE)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def sequence_layout(
+    docs: DataFrame, tokenizer_dir: str | None = None, remembered_words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """The place of every piece of ``docs`` in a training sequence, with a checksum in place of its ids.
 
     The tokenizer is read from ``tokenizer_dir``, by default from the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
+    pieces = cut_into_pieces(
+        docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True, remembered_words=remembered_words
+    )
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

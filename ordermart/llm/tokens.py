@@ -14,8 +14,8 @@ from ordermart.llm.words import sections
 
 ID_BYTES = 4
 
-# The most words whose ids a Python worker remembers, and the longest such word in bytes.
-_REMEMBERED_WORDS = 650_000
+# How many words' ids a Python worker remembers, at about 140 bytes each, and the longest such word in bytes.
+REMEMBERED_WORDS = 650_000
 _REMEMBERED_BYTES = 40
 
 
@@ -27,18 +27,23 @@ def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
 class _WordIds(dict):
     """The ids of each word, asked of the tokenizer when first needed. Frequent words come early, and stay."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, capacity: int):
+        self.tokenizer, self.capacity = tokenizer, capacity
 
     def __missing__(self, word: bytes) -> bytes:
         ids = _encode(self.tokenizer, word)
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_BYTES:
+        if len(self) < self.capacity and len(word) <= _REMEMBERED_BYTES:
             self[word] = ids
         return ids
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, end_id: int, piece_tokens: int, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    piece_tokens: int,
+    by_word: bool = False,
+    remembered_words: int = REMEMBERED_WORDS,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian, 32 bits each).
 
@@ -46,8 +51,8 @@ def cut_into_pieces(
     more than ``piece_tokens`` ids is cut, into pieces of that length and a rest.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, read where the job is started. Set
-    ``by_word`` if it drops white space and never joins words: each distinct word is then encoded only once
-    per worker, which gives the same ids several times faster.
+    ``by_word`` if it drops white space and never joins words: each worker then keeps the ids of up to
+    ``remembered_words`` words, which gives the same ids several times faster.
 
     A null or empty text is ``end_id`` alone. Ids pass through, null or repeated, and every repeated row gets
     its own pieces. Other columns are ignored, and an empty table gives no rows.
@@ -58,7 +63,7 @@ def cut_into_pieces(
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         if "words" not in shared.value:
-            shared.value["words"] = _WordIds(_load(shared.value["definition"]))
+            shared.value["words"] = _WordIds(_load(shared.value["definition"]), remembered_words)
         words, end, step = shared.value["words"], struct.pack("<I", end_id), piece_tokens * ID_BYTES
         for doc_id, text in rows:
             if by_word:
