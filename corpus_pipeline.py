@@ -40,7 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row in training sequences; a document that is there twice is placed twice."""
-    return sequence_layout(docs)
+    # By now the executors' heaps have grown, so tokenising trades some speed for memory. The ids are the same.
+    return sequence_layout(docs, remembered_words=150_000)
 
 
 STAGES = [
