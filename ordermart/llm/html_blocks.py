@@ -1,10 +1,12 @@
 """Cutting an HTML page into blocks of text, less what its markup declares to be no content.
 
-The scan is one forgiving pass: unclosed elements end with their parent, and stray end tags are ignored.
+The scan is forgiving: unclosed elements end with their parent, and stray end tags are ignored. It is repeated
+once if the whole story turns out to lie in a wrapper that only sounds like furniture, such as "sidebar-right".
 """
 
 import re
 from bisect import bisect_left
+from collections.abc import Container
 from dataclasses import dataclass, replace
 from html import unescape
 from itertools import accumulate
@@ -21,6 +23,9 @@ UNMARKED, MAIN, HEADLINED, ARTICLE = range(4)
 # The headline's part of a page is the smallest element around it with this share of the text outside links.
 _HEADLINED_SHARE = 1 / 3
 
+# A wrapper holds a headline and, outside links and headings, over this share of the text and so many characters.
+_WRAPPED_SHARE, _WRAPPED_CHARS = 1 / 2, 200
+
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody
@@ -64,6 +69,14 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
+class _Progress(NamedTuple):
+    """How many elements, headlines and characters of plain text a scan has passed, furniture included."""
+
+    elements: int = 0
+    headlines: int = 0
+    chars: int = 0
+
+
 @dataclass
 class _Element:
     """An element with the state that it hands down, and the positions of the blocks in it."""
@@ -77,12 +90,13 @@ class _Element:
     path: int = 0
     start: int = 0
     stop: int = 0
+    opened: _Progress = _Progress()
 
     @property
     def block(self) -> "_Element":
         return self if self.tag in _BLOCK_TAGS or self.outer_block is None else self.outer_block
 
-    def child(self, tag: str, attributes: dict[str, str]) -> "_Element":
+    def child(self, tag: str, attributes: dict[str, str], is_wrapper: bool) -> "_Element":
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
         split = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names if tag not in ("html", "body")]
         words = set().union(*(own for own in split if not own & _DESCRIBING_WORDS))
@@ -93,16 +107,16 @@ class _Element:
         overruled = _FURNITURE if is_main else _FRAME if is_article else _HEADER if is_headline else _SHOWN
         reasons = [
             (self.reason, self.reason > overruled),
-            (_TAG_REASONS.get(tag, _SHOWN), True),
-            (_HEADER, "header" in words and tag not in _HEADINGS),
-            (_FURNITURE, words & _FURNITURE_WORDS and not is_main),
+            (_TAG_REASONS.get(tag, _SHOWN), not (is_wrapper and tag == "form")),
+            (_HEADER, "header" in words and tag not in _HEADINGS and not is_wrapper),
+            (_FURNITURE, words & _FURNITURE_WORDS and not is_main and not is_wrapper),
             (_HIDDEN, "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))),
         ]
         return replace(
             self,
             tag=tag,
             outer_block=self.block,
-            reason=max(reason for reason, holds in reasons if holds),
+            reason=max((reason for reason, holds in reasons if holds), default=_SHOWN),
             zone=max(self.zone, ARTICLE * is_article, MAIN * bool(is_main or words & _CONTENT_WORDS)),
             heading=_HEADINGS.get(tag, self.heading),
             linked=self.linked or (tag == "a" and "href" in attributes),
@@ -117,9 +131,12 @@ class _Block(NamedTuple):
 
 
 class _Page:
-    """The open elements and finished blocks of a page while it is scanned."""
+    """The open elements and finished blocks of a page while it is scanned. Wrappers are named by their number."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Container[int]):
+        self.wrappers = wrappers
+        self.elements = self.headlines = self.chars = 0
+        self.chars_around_headline: dict[int, int] = {}
         self.open = [_Element()]
         self.depths: dict[str, list[int]] = {}
         self.paths: dict[tuple, int] = {}
@@ -129,10 +146,13 @@ class _Page:
         self.blocks: list[_Block] = []
 
     def add_text(self, raw: str) -> None:
-        self.has_text = self.has_text or bool(raw.strip())
-        if raw and self.open[-1].reason == _SHOWN:
+        element, length = self.open[-1], len(raw.strip())
+        self.has_text = self.has_text or length > 0
+        if element.reason < _HIDDEN and not element.linked and not element.heading:
+            self.chars += length
+        if raw and element.reason == _SHOWN:
             self.parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
-            self.link_chars += len(" ".join(self.parts[-1].split())) if self.open[-1].linked else 0
+            self.link_chars += len(" ".join(self.parts[-1].split())) if element.linked else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -150,7 +170,10 @@ class _Page:
         if tag in _VOID_TAGS or rest == "/" or rest.endswith((" /", '"/', "'/")):
             return
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
-        element = self.open[-1].child(tag, attributes)
+        element = self.open[-1].child(tag, attributes, self.elements in self.wrappers)
+        element.opened = _Progress(self.elements, self.headlines, self.chars)
+        self.elements += 1
+        self.headlines += tag == "h1"
         style = attributes.get("class") if tag == "div" else None
         element.path = self.paths.setdefault((element.outer_block.path, tag, style), len(self.paths) + 1)
         element.start = self.position
@@ -169,17 +192,21 @@ class _Page:
                 self.end_block()
             closed = self.open.pop()
             closed.stop = self.position
+            if closed.reason != _SHOWN and self.headlines > closed.opened.headlines:
+                self.chars_around_headline[closed.opened.elements] = self.chars - closed.opened.chars
             if closed.tag:
                 self.depths[closed.tag].pop()
 
+    def missed_wrappers(self) -> set[int]:
+        """The left-out elements that hold the story. There are none if a headline or marked content is shown."""
+        if any(block.element.heading == 1 or block.element.zone > UNMARKED for block in self.blocks):
+            return set()
+        needed = max(_WRAPPED_SHARE * self.chars, _WRAPPED_CHARS)
+        return {number for number, chars in self.chars_around_headline.items() if chars > needed}
 
-def cut_blocks(html: str) -> list[tuple]:
-    """A page's blocks in order, as values of `BLOCK_TYPE`.
 
-    ``heading`` is the level, or 0. Blocks with the same ``path`` are nested alike. The container is the
-    smallest element that also holds another block, as a range of positions; it is empty if it is the whole page.
-    """
-    page, offset = _Page(), 0
+def _scan(html: str, wrappers: Container[int] = ()) -> _Page:
+    page, offset = _Page(wrappers), 0
     while markup := _MARKUP.search(html, offset):
         page.add_text(html[offset : markup.start()])
         closing, tag, offset = markup[1], (markup[2] or "").lower(), markup.end()
@@ -191,6 +218,18 @@ def cut_blocks(html: str) -> list[tuple]:
             page.start_tag(tag, markup[3])
     page.add_text(html[offset:])
     page.close_from(0)
+    return page
+
+
+def cut_blocks(html: str) -> list[tuple]:
+    """A page's blocks in order, as values of `BLOCK_TYPE`.
+
+    ``heading`` is the level, or 0. Blocks with the same ``path`` are nested alike. The container is the
+    smallest element that also holds another block, as a range of positions; it is empty if it is the whole page.
+    """
+    page = _scan(html)
+    if wrappers := page.missed_wrappers():
+        page = _scan(html, wrappers)
 
     blocks = []
     for block, headlined in zip(page.blocks, _with_headline(page.blocks), strict=True):

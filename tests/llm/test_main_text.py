@@ -42,6 +42,21 @@ LAYOUTS = {
         f"<form><p>{TEASER}<article><header><h1>Own title</h1><p>By someone</header><p>{FIRST}</article></form>",
         f"Own title {FIRST}",
     ),
+    "a form around an unmarked story": (f"<form>{LINKS}<div>{STORY}</div><div>© 2031</div></form>", STORY_TEXT),
+    "wrappers that sound like furniture": (
+        f"<div class=header-fixed>{LINKS}<div id=sidebar-right><div>{STORY}<div class=ad>{TEASER}</div></div>"
+        f"<div class=sidebar>{OTHER}</div></div></div><div>© 2031</div>",
+        STORY_TEXT,
+    ),
+    "an article that sounds like furniture": (
+        f"<article class='post comments-open'>{STORY}<div class=comments>{OTHER}</div></article>",
+        STORY_TEXT,
+    ),
+    "long comments under a headline of their own": (
+        f"<div>{STORY}</div><div class=comments><h1>Replies</h1>{f'<p>{OTHER}' * 9}</div>",
+        STORY_TEXT,
+    ),
+    "a masthead and nothing else": ("<div class=masthead><h1>Site</h1><p>All the news of the day</div>", ""),
     "links and adverts inside": (
         f"<article>{STORY}<div class=ad>{OTHER}</div><p>Really.<h3>Read on</h3>{LINKS}</article>",
         f"{STORY_TEXT} Really.",
