@@ -17,11 +17,27 @@ from ordermart.plans.cleaning import parse_orders, region_or_other, standard_sta
 from ordermart.plans.entities import first_rows
 from ordermart.plans.quality import PARSE_RULE, STATUS_RULE, period_rules
 from ordermart.plans.sales import is_delivered
-from ordermart.schemas import PURCHASED_AT, VERSION
+from ordermart.schemas import PURCHASED_AT
 from ordermart.sources.store import TableStore
 from ordermart.streaming.runner import Streams
 from ordermart.streaming.static import StaticSide
 
+_HOURLY_COLUMNS = {
+    "order_id": "string",
+    "hour_start": "timestamp_ntz",
+    "customer_region": "string",
+    "order_count": "bigint",
+}
+_STATUS_COLUMNS = {
+    "order_id": "string",
+    "current_status": "string",
+    "last_update_id": "bigint",
+    "first_updated_at": "timestamp_ntz",
+    "last_updated_at": "timestamp_ntz",
+    "update_count": "bigint",
+    "first_delivered_at": "timestamp_ntz",
+}
+
 
 def watch_order_quality(streams: Streams, orders: DataFrame) -> Callable[[], DataFrame]:
     """Keep, per purchase month, the number of order rows and of those that break each audit rule."""
@@ -47,36 +63,44 @@ def count_hourly_orders(streams: Streams, orders: DataFrame, static: StaticSide)
     def locate(batch: DataFrame) -> DataFrame:
         placed = where_present(parse_orders(batch), "order_id", PURCHASED_AT)
         located = lookup(placed, regions.matching(batch), ["customer_id"])
-        return located.withColumns({"hour_start": hour_start(PURCHASED_AT), "customer_region": region_or_other()})
+        group = {"hour_start": hour_start(PURCHASED_AT), "customer_region": region_or_other()}
+        return located.withColumns({**group, "order_count": F.lit(1)})
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start", "customer_region").agg(F.sum("order_count").alias("order_count"))
 
-    columns = {"hour_start": "timestamp_ntz", "customer_region": "string", "order_id": "string"}
-    first_seen = streams.thinned("located_orders", orders, columns, locate).dropDuplicates()
-    counts = first_seen.groupBy("hour_start", "customer_region").agg(F.count("*").alias("order_count"))
-    return streams.keep_latest("hourly_orders", counts, ["hour_start", "customer_region"])
+    identity = ["order_id", "hour_start", "customer_region"]
+    return streams.keep_distinct_totals("hourly_order_counts", orders, locate, _HOURLY_COLUMNS, identity, count)
 
 
 def track_order_status(streams: Streams, updates: DataFrame) -> Callable[[], DataFrame]:
     """Keep each order's latest status, the span and number of its updates, and when it was first delivered."""
 
-    def standardise(batch: DataFrame) -> DataFrame:
-        return where_present(batch, "order_id").withColumn("order_status", standard_status())
-
-    columns = {"update_id": "bigint", "updated_at": "timestamp_ntz", "order_id": "string", "order_status": "string"}
-    latest = F.max(F.struct(*VERSION, "order_status"))
-    statuses = (
-        streams.thinned("status_updates", updates, columns, standardise)
-        .dropDuplicates(["update_id"])
-        .groupBy("order_id")
-        .agg(
-            latest["order_status"].alias("current_status"),
-            latest["update_id"].alias("last_update_id"),
-            F.min("updated_at").alias("first_updated_at"),
-            latest["updated_at"].alias("last_updated_at"),
-            F.count("*").alias("update_count"),
-            F.min(F.when(is_delivered(), F.col("updated_at"))).alias("first_delivered_at"),
+    def as_only_update(batch: DataFrame) -> DataFrame:
+        standard = where_present(batch, "order_id").withColumn("order_status", standard_status())
+        return standard.select(
+            "order_id",
+            F.col("order_status").alias("current_status"),
+            F.col("update_id").alias("last_update_id"),
+            F.col("updated_at").alias("first_updated_at"),
+            F.col("updated_at").alias("last_updated_at"),
+            F.lit(1).alias("update_count"),
+            F.when(is_delivered(), F.col("updated_at")).alias("first_delivered_at"),
         )
-    )
-    return streams.keep_latest("order_status", statuses, ["order_id"])
+
+    def per_order(statuses: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("last_updated_at", "last_update_id", "current_status"))
+        return statuses.groupBy("order_id").agg(
+            latest["current_status"].alias("current_status"),
+            latest["last_update_id"].alias("last_update_id"),
+            F.min("first_updated_at").alias("first_updated_at"),
+            latest["last_updated_at"].alias("last_updated_at"),
+            F.sum("update_count").alias("update_count"),
+            F.min("first_delivered_at").alias("first_delivered_at"),
+        )
+
+    identity = ["last_update_id"]
+    return streams.keep_distinct_totals("order_statuses", updates, as_only_update, _STATUS_COLUMNS, identity, per_order)
 
 
 def stream_order_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

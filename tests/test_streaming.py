@@ -1,6 +1,7 @@
 """The streaming jobs across batches, restarts and crashes."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -97,6 +98,20 @@ def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_updates_that_come_again_in_later_batches_are_neither_counted_nor_stored_again(spark, tmp_path):
+    deliveries, days = Deliveries(tmp_path / "shop", ["order_updates"]), [datetime(2018, 1, day) for day in (1, 2, 3)]
+    late = [(3, days[2], "o", "c", None), (2, days[1], "o", "c", "DELIVERED"), (1, days[0], "o", "c", "shipped")]
+    for number in range(4):
+        deliveries.add("order_updates", str(number), late[: number + 1] * 2)
+    streams = Streams(TableStore(spark, tmp_path / "out"), maxFilesPerTrigger=1)
+    statuses = track_order_status(streams, streams.source(str(deliveries.folder), "order_updates"))
+    assert rows_of(statuses()) == [("o", None, 3, days[0], days[2], 3, days[1])]
+    per_table = Counter()
+    for file in (tmp_path / "out").rglob("*.parquet"):
+        per_table[file.parent] += pq.read_metadata(file).num_rows
+    assert max(per_table.values()) == len(late)
+
+
 def test_a_keyed_table_reads_only_from_its_last_snapshot(spark, tmp_path):
     table = KeyedTable(TableStore(spark, tmp_path), "latest", {"key": "string", "n": "int"}, ["key"], snapshot_every=3)
     assert table.read().isEmpty()
