@@ -18,20 +18,42 @@ ID_BYTES = 4
 REMEMBERED_WORDS = 650_000
 _REMEMBERED_BYTES = 40
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+
 
 def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
     ids = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)[0].ids
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _letter_symbols(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer's model sees of each Latin letter; empty unless a run of them reaches it letter by letter."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None or any(own.content.isalpha() for own in added):
+        return {}
+
+    def prepared(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    symbols = {ord(letter): "".join(prepared(letter)) for letter in _LATIN_LETTERS}
+    return symbols if prepared(_LATIN_LETTERS) == [_LATIN_LETTERS.translate(symbols)] else {}
+
+
 class _WordIds(dict):
     """The ids of each word, asked of the tokenizer when first needed. Frequent words come early, and stay."""
 
     def __init__(self, tokenizer: Tokenizer, capacity: int):
         self.tokenizer, self.capacity = tokenizer, capacity
+        self.model, self.symbols = tokenizer.model, _letter_symbols(tokenizer)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = _encode(self.tokenizer, word)
+        text = word.decode(errors="replace")
+        if self.symbols and not text.strip(_LATIN_LETTERS):
+            # Normalising and splitting take most of the time, and a word of plain letters needs neither.
+            tokens = self.model.tokenize(text.translate(self.symbols))
+            ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        else:
+            ids = _encode(self.tokenizer, word)
         if len(self) < self.capacity and len(word) <= _REMEMBERED_BYTES:
             self[word] = ids
         return ids
