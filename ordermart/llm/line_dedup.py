@@ -2,28 +2,49 @@
 
 Texts are cut into units, which are normalised and hashed. Equal digests are grouped over the whole corpus;
 the occurrence that ranks earliest stays, and the others are cut out of their texts.
+
+A passage may also begin or end inside a line, so every window of some words is a unit too. Most windows need
+no row of their own. Each has an anchor, the phrase in it with the least hash, and neighbours that share it form
+a stretch. Equal windows have equal anchors, so a first pass over the anchors spares work and loses no repeat:
+
+- If an anchor occurs once, none of its windows repeats.
+- A later copy of a whole stretch goes as one unit.
+- Windows are compared one by one only where an anchor has different stretches, in the earliest copy of each.
 """
 
+import contextlib
 import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ordermart.llm.columns import DOCUMENT_KEY, document_key, id_order, text_or_empty
 from ordermart.llm.tasks import map_rows
 from ordermart.operators.joins import join_matching_nulls
-from ordermart.sources.scratch import materialize
+from ordermart.sources.scratch import materialize, scratch_folder, temporary_tables
 
 # What ends a unit. The white space after it belongs to the unit, so units cover a text without gaps.
 _UNIT_ENDS = {"line": re.compile(r"[\r\n]\s*"), "paragraph": re.compile(r"\n[^\S\n]*\n\s*")}
 _SENTENCE_END = re.compile(r"[.!?]\s+")
 _SHORTEST_SENTENCE = 4
+_WORD = re.compile(r"\S+")
+
+PASSAGE_WORDS = 20
 
-_UNITS = "units array<struct<start long, end long, words int, digest binary>>"
+# One odd factor per word of an anchor. Their number affects only the work: longer anchors are shared less often
+# by chance, but make more stretches.
+_ANCHOR_FACTORS = np.array([xxh3_64_intdigest(bytes([place])) | 1 for place in range(7)], np.uint64)
+
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_UNIT = "start long, end long, digest binary"
+_UNITS = f"doc_id long, text_hash long, rank double, {_UNIT}, windows array<struct<{_UNIT}>>"
 _SPANS = "removed array<struct<start long, end long, first_doc_id long, first_start long>>"
 
 
@@ -31,19 +52,19 @@ _SPANS = "removed array<struct<start long, end long, first_doc_id long, first_st
 class Units:
     """How texts are cut: into each ``"line"`` or each ``"paragraph"`` between blank lines.
 
-    With ``split_sentences`` these are also cut after every sentence of four words or more. A repeated line
-    is then still found whole, and so is a passage that was pasted into the middle of another line.
+    With ``split_sentences`` these are also cut after every sentence of four words or more, so that single
+    sentences go when they repeat. A repeated line is then still found whole.
     """
 
     kind: str = "line"
-    split_sentences: bool = True
+    split_sentences: bool = False
 
     def __post_init__(self):
         if self.kind not in _UNIT_ENDS:
             raise ValueError(f"A unit is one of {sorted(_UNIT_ENDS)}, not {self.kind!r}.")
 
-    def cut(self, text: str) -> Iterator[tuple[int, int, int, bytes]]:
-        """Start, end, word count and digest of each unit. Case, spacing and Unicode form don't change a digest."""
+    def cut(self, text: str) -> Iterator[tuple[int, int, bytes]]:
+        """Start, end and digest of each unit. Case, spacing and Unicode form don't change a digest."""
         start = 0
         for stop in [*(found.end() for found in _UNIT_ENDS[self.kind].finditer(text)), len(text)]:
             breaks = _SENTENCE_END.finditer(text, start, stop) if self.split_sentences else ()
@@ -53,42 +74,146 @@ class Units:
                 position = end
                 words += sentence
                 if len(sentence) >= _SHORTEST_SENTENCE or (end == stop and words):
-                    yield start, end, len(words), xxh3_128_digest(" ".join(words).encode())
+                    yield start, end, xxh3_128_digest(" ".join(words).encode())
                     start, words = end, []
             start = stop
 
 
-def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """Every unit that also occurs earlier, with the ``first_doc_id`` and ``first_start`` of the one that stays.
+def _word_hashes(text: str) -> np.ndarray:
+    """One hash per word of the original text, even where normalising puts a space into a word."""
+    if unicodedata.is_normalized("NFKC", text):
+        words = text.casefold().split()
+    else:
+        words = [unicodedata.normalize("NFKC", word).casefold() for word in text.split()]
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+
+
+def _stretches(words: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """Anchor, first word and end of each run of windows of ``size`` words that have their anchor in one place."""
+    if len(words) < size:
+        return []
+    factors = _ANCHOR_FACTORS[:size]
+    phrases = (sliding_window_view(words, len(factors)) @ factors).view(np.int64)
+    windows = len(words) - size + 1
+    places = sliding_window_view(phrases, size - len(factors) + 1).argmin(axis=1) + np.arange(windows)
+    firsts = [0, *(np.flatnonzero(places[1:] != places[:-1]) + 1).tolist()]
+    ends = [following + size - 1 for following in (*firsts[1:], windows)]
+    return list(zip(phrases[places[firsts]].tolist(), firsts, ends, strict=True))
+
+
+@contextlib.contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a write's shuffle files when it ends, unless the session has its own setting."""
+    with contextlib.ExitStack() as undo:
+        if spark.conf.get(_CLEANUP_SETTING, None) is None:
+            spark.conf.set(_CLEANUP_SETTING, "true")
+            undo.callback(spark.conf.unset, _CLEANUP_SETTING)
+        yield
+
+
+def _stored(rows: DataFrame, label: str) -> DataFrame:
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
+
+
+def _shared_anchors(texts: DataFrame, size: int) -> DataFrame:
+    """Per document, its ``anchors`` that occur more than once, and of these the ``varied``, whose stretches differ."""
+
+    def anchor(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, text in rows:
+            words = _word_hashes(text)
+            stretches = _stretches(words, size)
+            digests = [xxh3_64_intdigest(words[first:end]) - (1 << 63) for _, first, end in stretches]
+            yield *key, [least for least, _, _ in stretches], digests
+
+    schema = "doc_id long, text_hash long, anchor array<long>, digest array<long>"
+    listed = map_rows(texts.select(*DOCUMENT_KEY, "text"), anchor, schema)
+    spark = texts.sparkSession
+    location = scratch_folder(spark, "shared-anchors")
+    with temporary_tables(spark), _freeing_shuffles(spark):
+        stretches = materialize(listed.select(*DOCUMENT_KEY, F.inline(F.arrays_zip("anchor", "digest"))), "anchors")
+        varies = (F.min("digest") != F.max("digest")).alias("varies")
+        counted = stretches.groupBy("anchor").agg(F.count("*").alias("occurrences"), varies)
+        shared = join_matching_nulls(stretches, counted.where("occurrences > 1"), ["anchor"], "inner")
+        per_document = shared.groupBy(*DOCUMENT_KEY).agg(
+            F.collect_set("anchor").alias("anchors"),
+            F.collect_set(F.when(F.col("varies"), F.col("anchor"))).alias("varied"),
+        )
+        per_document.write.mode("append").parquet(location)
+    return spark.read.schema(per_document.schema).parquet(location)
+
+
+def _stretch_units(text: str, size: int, anchors: set[int], varied: set[int]) -> Iterator[tuple]:
+    """Start, end and digest of each stretch with one of the ``anchors``, and of its windows if that is ``varied``."""
+    words = _word_hashes(text)
+    offsets = [*map(re.Match.start, _WORD.finditer(text)), len(text)]
+
+    def unit(first: int, end: int) -> tuple[int, int, bytes]:
+        return offsets[first], offsets[end], xxh3_128_digest(words[first:end])
+
+    for anchor, first, end in _stretches(words, size):
+        if anchor in anchors:
+            windows = [unit(word, word + size) for word in range(first, end - size + 1)] if anchor in varied else None
+            yield *unit(first, end), windows
+
+
+def _place(*carried: str) -> Column:
+    return F.struct("rank", *id_order(), "text_hash", "start", *carried)
+
+
+def _later_copies(hashed: DataFrame) -> DataFrame:
+    firsts = hashed.groupBy("digest").agg(F.min(_place()).alias("first"), F.count("*").alias("occurrences"))
+    shared = join_matching_nulls(hashed, firsts.where("occurrences > 1"), ["digest"], "inner")
+    later = shared.where(_place() != F.col("first")).selectExpr(
+        *DOCUMENT_KEY, "start", "end", "first.doc_id AS first_doc_id", "first.start AS first_start"
+    )
+    return _stored(later, "repeated-units")
+
+
+def repeated_units(
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None, passage_words: int | None = PASSAGE_WORDS
+) -> DataFrame:
+    """Every unit that also occurs earlier, with the ``first_doc_id`` and ``first_start`` of its earliest occurrence.
 
+    Besides ``units`` these are the windows of ``passage_words`` words, unless that is None; they may overlap.
     Occurrences are ordered by ``rank`` (a number per document; lowest first, null last), ``doc_id`` and place.
     ``start`` and ``end`` count code points of the original text from 0.
     """
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("A passage has at least one word.")
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((*key, list(units.cut(text))) for *key, text in rows)
+        for *key, text, anchors, varied in rows:
+            yield from ((*key, *unit, None) for unit in units.cut(text))
+            if anchors:
+                yield from ((*key, *unit) for unit in _stretch_units(text, passage_words, set(anchors), set(varied)))
 
     ranking = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     texts = docs.select(*document_key(), ranking.alias("rank"), text_or_empty().alias("text"))
-    listed = map_rows(texts, cut, f"doc_id long, text_hash long, rank double, {_UNITS}")
-    hashed = materialize(listed.select(*DOCUMENT_KEY, "rank", F.inline("units")), "text-units")
+    if passage_words is None:
+        anchored = texts.withColumns({"anchors": F.lit(None), "varied": F.lit(None)})
+    else:
+        anchored = join_matching_nulls(texts, _shared_anchors(texts, passage_words), DOCUMENT_KEY)
+    hashed = _stored(map_rows(anchored, cut, _UNITS), "text-units")
 
-    place = F.struct("rank", *id_order(), "text_hash", "start")
-    firsts = hashed.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    shared = join_matching_nulls(hashed, firsts.where("occurrences > 1"), ["digest"], "inner")
-    return shared.where(place != F.col("first")).selectExpr(
-        *DOCUMENT_KEY, "start", "end", "words", "first.doc_id AS first_doc_id", "first.start AS first_start"
-    )
+    variants = hashed.where("windows IS NOT NULL").groupBy("digest").agg(F.min(_place("windows")).alias("first"))
+    windows = _stored(variants.select("first.*").select(*DOCUMENT_KEY, "rank", F.inline("windows")), "text-windows")
+    return _later_copies(hashed).unionByName(_later_copies(windows))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 20, units: Units = Units(), rank: Column | None = None
+    docs: DataFrame,
+    min_words: int = 1,
+    units: Units = Units(),
+    rank: Column | None = None,
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the remaining ``text``, ``removed_chars`` and the ``removed`` spans.
 
-    A span is a run of adjacent `repeated_units` with at least ``min_words`` words, so short phrases that
-    recur by chance are left alone; with 1, every repeated unit goes. Spans keep their offsets in the
-    original text, and name the place where their first unit stays.
+    Every later copy of a whole unit goes, however short, and so does every later copy of ``passage_words`` words
+    or more, wherever it begins and ends; with None, only whole units go. A span is a run of such `repeated_units`
+    that touch or overlap. A ``min_words`` above 1 leaves the spans with fewer words alone. Spans keep their offsets
+    in the original text, and name the earliest occurrence of their first unit.
 
     A null text gives an empty one, and texts of any length are read whole. Repeats inside one document
     count too. Rows that are equal in id and text are one document and get the same result; a null id ranks
@@ -97,13 +222,13 @@ def remove_repeated_passages(
 
     def cut_out(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, repeats in rows:
-            spans = [run for run in _runs(repeats or []) if run["words"] >= min_words]
+            spans = [run for run in _runs(repeats or []) if len(text[run["start"] : run["end"]].split()) >= min_words]
             edges = [0, *(span[side] for span in spans for side in ("start", "end")), len(text)]
             rest = "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
             yield doc_id, rest, len(text) - len(rest), spans
 
-    unit = F.struct("start", "end", "words", "first_doc_id", "first_start")
-    per_document = repeated_units(docs, units, rank).groupBy(*DOCUMENT_KEY)
+    unit = F.struct("start", "end", "first_doc_id", "first_start")
+    per_document = repeated_units(docs, units, rank, passage_words).groupBy(*DOCUMENT_KEY)
     repeats = per_document.agg(F.sort_array(F.collect_set(unit)).alias("repeats"))
     texts = join_matching_nulls(docs.select(*document_key(), text_or_empty().alias("text")), repeats, DOCUMENT_KEY)
     return map_rows(texts.drop("text_hash"), cut_out, f"doc_id long, text string, removed_chars long, {_SPANS}")
@@ -112,8 +237,8 @@ def remove_repeated_passages(
 def _runs(repeats: list[dict]) -> list[dict]:
     runs = []
     for unit in repeats:
-        if runs and runs[-1]["end"] == unit["start"]:
-            runs[-1].update(end=unit["end"], words=runs[-1]["words"] + unit["words"])
+        if runs and runs[-1]["end"] >= unit["start"]:
+            runs[-1]["end"] = max(runs[-1]["end"], unit["end"])
         else:
             runs.append(unit)
     return runs

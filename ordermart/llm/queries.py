@@ -49,7 +49,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 20 words or more that already occur earlier in the corpus."""
+    """Each document without the lines, and the passages of 20 words or more, that occur earlier in the corpus."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
 
 

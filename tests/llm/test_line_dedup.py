@@ -32,13 +32,44 @@ def test_whole_lines_go_as_in_a_sequential_pass_and_spans_restore_the_text(sprea
         assert text == texts[doc_id] and removed_chars == len(text) - len(expected[doc_id])
 
 
-def test_a_passage_inside_a_line_goes_but_a_short_repeat_stays(spark):
+def test_a_passage_inside_a_line_goes_whole_and_so_does_a_short_line(spark):
     passage, footer = prose("passage", 60), "\nThanks for reading this page to its end."
     before, after = prose("before", 25).rstrip(".") + " ", prose("after", 30)
     rows = [(1, f"{prose(1, 30)} {passage}{footer}"), (2, f"{before}{passage} {after}"), (3, prose(3, 80) + footer)]
-    first_sentence = passage[: passage.index(".") + 2]
     found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
-    assert_same_rows(found, [rows[0], (2, before + first_sentence + after), rows[2]])
+    assert_same_rows(found, [rows[0], (2, before + after), (3, prose(3, 80) + "\n")])
+
+
+def test_a_passage_pasted_into_a_sentence_goes_with_or_without_a_whole_sentence_in_it(spark):
+    def run_on(seed, words):
+        return prose(seed, words).replace(".", "")
+
+    passages = [f"{run_on('a', 23)}. This one is short. {run_on('b', 24)}", run_on("c", 51), run_on("d", 20)]
+    rows = [(n, f"own{n} {passages[n % 3]} end{n}.") for n in range(6)]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text for row in found} == dict(rows[:3]) | {n: f"own{n} end{n}." for n in range(3, 6)}
+    spans = [(row.doc_id, *span) for row in found for span in row.removed]
+    assert_same_rows(spans, [(n + 3, 5, 6 + len(passage), n, 5) for n, passage in enumerate(passages)])
+
+
+@pytest.mark.parametrize("size", [None, 5, 20])
+def test_anchors_lose_no_window_that_a_sequential_pass_finds(spread, size):
+    draw = random.Random(3)
+    pool = [*prose("pool", 1500).split(), *["la"] * 60, *draw.choices(["é", "🙂"], k=200), *["to", "fro"] * 30]
+    seen, rows, expected = set(), [], {}
+    for doc_id in range(60):
+        starts = draw.choices(range(len(pool)), k=3)
+        words = [f"own{doc_id}", *(word for start in starts for word in pool[start : start + draw.randrange(60)])]
+        repeated = set()
+        for start in range(len(words) - size + 1 if size else 0):
+            window = tuple(words[start : start + size])
+            repeated.update(range(start, start + size) if window in seen else ())
+            seen.add(window)
+        written = [f"{word.upper()}\t " if doc_id % 2 else f"{word} " for word in words]
+        rows.append((doc_id, "".join(written)))
+        expected[doc_id] = "".join(word for place, word in enumerate(written) if place not in repeated)
+    found = remove_repeated_passages(documents(spread, rows), passage_words=size).collect()
+    assert {row.doc_id: row.text for row in found} == expected
 
 
 def test_paragraphs_ignore_their_line_breaks_and_rank_decides_who_keeps_them(spark):
