@@ -1,7 +1,8 @@
 """Finding licences by the Dice coefficient over word bigrams, in built-in Spark functions only.
 
 A licence may be a whole file or one sentence in a long text, so a document is compared as a whole and by
-its paragraphs, lines, sentences and runs of lines in licence wording. Two exact bounds spare most of the work:
+its paragraphs, lines, sentences and runs of lines in licence wording. Notices and headers may stand inside a longer
+sentence, so they are also compared with its word windows of their own size. Two exact bounds spare most of the work:
 
 - Size: sets of ``n`` and ``m`` bigrams can't score above ``2 * min(n, m) / (n + m)``, so a unit is compared
   only with the templates of about its own size.
@@ -29,6 +30,8 @@ _FILLERS = ("0", "v", "version")
 _LINE_END = r"\r\n?|\n"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
 _SENTENCE_END = r"(?<=[.!?|])\s+"
+# Windows run on before a number, so that a version written as "v. 2" stays with its licence.
+_WINDOW_END = rf"(?<=[.!?|])\s++(?!\p{{N}})|{_PARAGRAPH_END}"
 _MATCHES = "array<struct<dice double, bigrams int, license string, form string>>"
 
 
@@ -36,8 +39,8 @@ def _raw_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{N}+"), 0)
 
 
-def _bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, whatever their case, spelling and punctuation."""
+def _word_pairs(text: Column) -> Column:
+    """The pairs of neighbouring words in their order, whatever their case, spelling and punctuation."""
     spellings = F.create_map(*[F.lit(word) for pair in _SPELLINGS.items() for word in pair])
     meaningful = F.filter(_raw_words(text), lambda word: ~word.isin(*_FILLERS))
     normalised = F.transform(meaningful, lambda word: F.coalesce(F.try_element_at(spellings, word), word))
@@ -45,7 +48,11 @@ def _bigrams(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         return F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
 
-    return F.array_distinct(F.array_compact(let(normalised, pairs)))
+    return F.array_compact(let(normalised, pairs))
+
+
+def _bigrams(text: Column) -> Column:
+    return F.array_distinct(_word_pairs(text))
 
 
 def _key_words(bigrams: Sequence[str], needed: int) -> set[str]:
@@ -65,17 +72,23 @@ class _Matcher:
     def __init__(self, spark: SparkSession, templates: Sequence[Template], min_dice: Fraction):
         listed = constant_rows(spark, [template._asdict() for template in templates])
         entries, self.keys, self.wording, self.min_dice = [], set(), set(), min_dice
-        for license, form, bigrams in listed.withColumn("text", _bigrams(F.col("text"))).collect():
+        short, self.short_wording, self.widest = [], set(), 0
+        for license, form, pairs in listed.withColumn("text", _word_pairs(F.col("text"))).collect():
+            bigrams = list(dict.fromkeys(pairs))
             if not bigrams:
                 raise ValueError(f"A template of {license} has fewer than two words.")
             fewest = math.ceil(len(bigrams) * min_dice / (2 - min_dice))
             most = math.floor(len(bigrams) * (2 - min_dice) / min_dice)
             self.keys |= _key_words(bigrams, fewest)
             self.wording |= set(bigrams)
-            fields = {"license": license, "form": form, "fewest": fewest, "most": most}
+            fields = {"license": license, "form": form, "fewest": fewest, "most": most, "width": len(pairs)}
             listing = F.split(F.lit(",".join(bigrams)), ",").alias("bigrams")
             entries.append(F.struct(*[F.lit(value).alias(name) for name, value in fields.items()], listing))
-        self.templates = F.array(*entries)
+            if form != "text":
+                short.append(entries[-1])
+                self.short_wording |= set(bigrams)
+                self.widest = max(self.widest, len(pairs))
+        self.templates, self.short_templates = F.array(*entries), F.array(*short)
 
     def has_key_word(self, text: Column) -> Column:
         return F.exists(_raw_words(text), lambda word: word.isin(sorted(self.keys)))
@@ -110,12 +123,51 @@ class _Matcher:
         scored = F.transform(candidates, match).cast(_MATCHES)
         return F.array_max(F.filter(scored, lambda found: found["dice"] >= float(self.min_dice)))
 
+    def window_matches(self, text: Column) -> Column:
+        """The notices and headers inside a text's sentences. Of windows that overlap, only the best counts."""
+        if not self.widest:
+            return F.array().cast(_MATCHES)
+        sentences = F.filter(F.array_distinct(F.split(text, _WINDOW_END)), lambda part: self.has_key_word(part))
+        found = F.transform(sentences, lambda part: let(let(_word_pairs(part), self._windows), self._unbeaten))
+        return F.flatten(found).cast(_MATCHES)
+
+    def _windows(self, pairs: Column) -> Column:
+        """For each pair of words, the best window that starts there and reaches the threshold, or null.
+
+        A window loses nothing by moving up to its first bigram of the template, so only such starts are tried.
+        One that the sentence's end cuts short is scored as if other words followed.
+        """
+
+        def best(pair: Column, index: Column) -> Column:
+            def window(template: Column) -> Column:
+                own, size = F.array_distinct(F.slice(pairs, index + 1, template["width"])), F.size(template["bigrams"])
+                dice = 2 * F.size(F.array_intersect(own, template["bigrams"])) / (F.greatest(F.size(own), size) + size)
+                match = F.struct(dice.alias("dice"), size, template["license"], template["form"])
+                return F.struct(match.alias("match"), index.alias("start"), (index + template["width"]).alias("end"))
+
+            candidates = F.filter(self.short_templates, lambda template: F.array_contains(template["bigrams"], pair))
+            good = F.filter(F.transform(candidates, window), lambda one: one["match"]["dice"] >= float(self.min_dice))
+            return F.when(pair.isin(sorted(self.short_wording)), F.array_max(good))
+
+        return F.transform(pairs, best)
+
+    def _unbeaten(self, windows: Column) -> Column:
+        def counts(own: Column, index: Column) -> Column:
+            def beats(other: Column) -> Column:
+                return (other["start"] < own["end"]) & (own["start"] < other["end"]) & (other["match"] > own["match"])
+
+            near = F.slice(windows, F.greatest(index + 1 - self.widest, F.lit(1)), 2 * self.widest)
+            return own.isNotNull() & ~F.exists(F.array_compact(near), beats)
+
+        return F.filter(windows, counts)["match"]
+
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the best ``license`` with ``dice`` and ``form``, and ``licenses``.
 
     Each stretch of the text counts for the template that it resembles most, if that reaches ``min_dice``. Ties
     go to the longer template, then to the last licence name. ``licenses`` lists all that were found, sorted.
+    A match inside a sentence is the best only if no whole stretch matches, so a mention can't outrank a licence text.
 
     Without a match, as for a null or empty text, ``licenses`` is empty and the other three are null. Texts of
     any length are read whole. Ids pass through, null or repeated. Other columns are ignored, and an empty table
@@ -125,12 +177,13 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
         raise ValueError("A scan needs templates, and a threshold above 0 and at most 1.")
     matcher = _Matcher(docs.sparkSession, templates, Fraction(min_dice).limit_denominator(1_000_000))
 
-    def summary(matches: Column) -> Column:
-        best = F.array_max(matches)
-        licenses = F.array_sort(F.array_distinct(matches["license"])).alias("licenses")
+    def summary(kinds: Column) -> Column:
+        best = F.coalesce(F.array_max(F.get(kinds, 0)), F.array_max(F.get(kinds, 1)))
+        licenses = F.array_sort(F.array_distinct(F.flatten(kinds)["license"])).alias("licenses")
         return F.struct(*[best[name].alias(name) for name in ("license", "dice", "form")], licenses)
 
     text = text_or_empty()
     per_unit = F.transform(matcher.units(text), lambda unit: let(_bigrams(unit), matcher.best_match))
-    matches = F.when(matcher.has_key_word(text), F.array_compact(per_unit)).otherwise(F.array().cast(_MATCHES))
+    kinds = F.array(F.array_compact(per_unit), matcher.window_matches(text))
+    matches = F.when(matcher.has_key_word(text), kinds).otherwise(F.array().cast(f"array<{_MATCHES}>"))
     return docs.select(document_id(), F.inline(F.transform(F.array(matches), summary)))

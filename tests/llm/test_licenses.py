@@ -75,6 +75,25 @@ def test_licences_are_found_in_any_layout_and_odd_rows_have_defined_results(spar
     assert all((row.license, row.dice, row.form) == (None, None, None) for row in found if not row.licenses)
 
 
+def test_notices_inside_longer_sentences_are_found_without_the_licences_that_they_resemble(spark):
+    filler = prose("filler", 200).replace(".", "")
+    header = next(text for license, form, text in TEMPLATES if (license, form) == ("LGPL-2.1", "header"))
+    # The notices are made up for the test.
+    cases = [
+        ("This project is licensed under the MIT License.", ["MIT"]),
+        (f"{filler} released under CC BY-NC-SA 4.0 {filler}", ["CC-BY-NC-SA-4.0"]),
+        (f"{filler} licenced under the GNU General\nPublic License v. 2 {filler}", ["GPL-2.0"]),
+        (f"{filler} {header.rstrip('.')} {filler}", ["LGPL-2.1"]),
+        ("The code is distributed under the ISC License, with all rights reserved for the logo.", ["ISC", RESERVED]),
+        ("This project is licensed under the Moonlight License.", []),
+        ("The members of the club have all rights. Reserved seats are at the front.", []),
+        (f"{TEXTS['ISC']} Have fun.\n\nOne of the fonts is licensed under the MIT License.", ["ISC", "MIT"]),
+    ]
+    found = sorted(scan_licenses(documents(spark, enumerate(text for text, _ in cases))).collect())
+    assert [row.licenses for row in found] == [names for _, names in cases]
+    assert found[0][1:4] == ("MIT", 1.0, "notice") and found[-1].license == "ISC"
+
+
 def test_a_tie_goes_to_the_last_name_and_an_empty_table_gives_no_rows(spark):
     twins = [Template(name, "notice", "free for all") for name in "BA"]
     assert scan_licenses(documents(spark, [(1, "Free for all!")]), twins).first()[1:] == ("B", 1.0, "notice", ["B"])
