@@ -11,32 +11,20 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.times import hour_start, month_start, parse_time
 from ordermart.operators import rules
-from ordermart.operators.frames import where_present
-from ordermart.operators.joins import lookup
+from ordermart.operators.frames import union_all, where_present
+from ordermart.operators.joins import join_matching_nulls, lookup
 from ordermart.plans.cleaning import parse_orders, region_or_other, standard_status
 from ordermart.plans.entities import first_rows
 from ordermart.plans.quality import PARSE_RULE, STATUS_RULE, period_rules
 from ordermart.plans.sales import is_delivered
-from ordermart.schemas import PURCHASED_AT
+from ordermart.schemas import PURCHASED_AT, VERSION
+from ordermart.sources.scratch import materialize
 from ordermart.sources.store import TableStore
 from ordermart.streaming.runner import Streams
 from ordermart.streaming.static import StaticSide
+from ordermart.streaming.tables import KeyedTable
 
-_HOURLY_COLUMNS = {
-    "order_id": "string",
-    "hour_start": "timestamp_ntz",
-    "customer_region": "string",
-    "order_count": "bigint",
-}
-_STATUS_COLUMNS = {
-    "order_id": "string",
-    "current_status": "string",
-    "last_update_id": "bigint",
-    "first_updated_at": "timestamp_ntz",
-    "last_updated_at": "timestamp_ntz",
-    "update_count": "bigint",
-    "first_delivered_at": "timestamp_ntz",
-}
+_HOURLY_COLUMNS = {"hour_start": "timestamp_ntz", "customer_region": "string", "order_count": "bigint"}
 
 
 def watch_order_quality(streams: Streams, orders: DataFrame) -> Callable[[], DataFrame]:
@@ -56,51 +44,51 @@ def watch_order_quality(streams: Streams, orders: DataFrame) -> Callable[[], Dat
 
 
 def count_hourly_orders(streams: Streams, orders: DataFrame, static: StaticSide) -> Callable[[], DataFrame]:
-    """Keep the exact number of distinct orders per purchase hour and region of the static side's customers."""
+    """Keep the exact number of distinct orders per purchase hour and region of the static side's customers.
+
+    Spark's state holds the customers that each order has named in an hour. An order is new to a region exactly
+    if all its customers there are new in this batch. Regions are looked up batch by batch, because a join inside
+    a stateful query would read all customers each time and couldn't split a hot key.
+    """
     customers = first_rows(static.clean, "customers").select("customer_id", "customer_region")
     regions = static.lookup_table("customer_regions", customers, "customer_id", "customers")
-
-    def locate(batch: DataFrame) -> DataFrame:
-        placed = where_present(parse_orders(batch), "order_id", PURCHASED_AT)
-        located = lookup(placed, regions.matching(batch), ["customer_id"])
-        group = {"hour_start": hour_start(PURCHASED_AT), "customer_region": region_or_other()}
-        return located.withColumns({**group, "order_count": F.lit(1)})
-
-    def count(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hour_start", "customer_region").agg(F.sum("order_count").alias("order_count"))
-
-    identity = ["order_id", "hour_start", "customer_region"]
-    return streams.keep_distinct_totals("hourly_order_counts", orders, locate, _HOURLY_COLUMNS, identity, count)
+    group = ["hour_start", "customer_region"]
+    counts = KeyedTable(streams.store, "orders_per_hour", _HOURLY_COLUMNS, group)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        buyers = materialize(batch, "batch-buyers")
+        located = lookup(buyers, regions.matching(buyers), ["customer_id"])
+        per_order = located.withColumn("customer_region", region_or_other()).groupBy("order_id", *group)
+        new = per_order.agg(F.expr("count(arrived) = count(so_far) AS is_new")).where("is_new")
+        added = materialize(new.groupBy(*group).agg(F.count("*").alias("order_count")), "batch-counts")
+        earlier = [join_matching_nulls(counts.as_of(batch_id - 1), added, group, "left_semi")] if batch_id else []
+        changed = union_all([added, *earlier]).groupBy(*group).agg(F.sum("order_count").alias("order_count"))
+        counts.update(changed, batch_id)
+
+    placed = where_present(parse_orders(orders), "order_id", PURCHASED_AT)
+    named = placed.select("order_id", hour_start(PURCHASED_AT).alias("hour_start"), "customer_id")
+    arrived = named.dropDuplicates().withColumn("arrived", F.lit(True))
+    # A set would drop a null id that isn't wrapped in a struct.
+    known = named.groupBy("order_id", "hour_start").agg(F.collect_set(F.struct("customer_id")).alias("customers"))
+    so_far = known.selectExpr("order_id", "hour_start", "inline(customers)", "true AS so_far")
+    streams.start("orders_per_hour", union_all([arrived, so_far]), add, mode="update")
+    return counts.read
 
 
 def track_order_status(streams: Streams, updates: DataFrame) -> Callable[[], DataFrame]:
     """Keep each order's latest status, the span and number of its updates, and when it was first delivered."""
-
-    def as_only_update(batch: DataFrame) -> DataFrame:
-        standard = where_present(batch, "order_id").withColumn("order_status", standard_status())
-        return standard.select(
-            "order_id",
-            F.col("order_status").alias("current_status"),
-            F.col("update_id").alias("last_update_id"),
-            F.col("updated_at").alias("first_updated_at"),
-            F.col("updated_at").alias("last_updated_at"),
-            F.lit(1).alias("update_count"),
-            F.when(is_delivered(), F.col("updated_at")).alias("first_delivered_at"),
-        )
-
-    def per_order(statuses: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("last_updated_at", "last_update_id", "current_status"))
-        return statuses.groupBy("order_id").agg(
-            latest["current_status"].alias("current_status"),
-            latest["last_update_id"].alias("last_update_id"),
-            F.min("first_updated_at").alias("first_updated_at"),
-            latest["last_updated_at"].alias("last_updated_at"),
-            F.sum("update_count").alias("update_count"),
-            F.min("first_delivered_at").alias("first_delivered_at"),
-        )
-
-    identity = ["last_update_id"]
-    return streams.keep_distinct_totals("order_statuses", updates, as_only_update, _STATUS_COLUMNS, identity, per_order)
+    standard = where_present(updates, "order_id").withColumn("order_status", standard_status())
+    latest = F.max(F.struct(*VERSION, "order_status"))
+    per_order = standard.dropDuplicates(["order_id", "update_id"]).groupBy("order_id")
+    statuses = per_order.agg(
+        latest["order_status"].alias("current_status"),
+        latest["update_id"].alias("last_update_id"),
+        F.min("updated_at").alias("first_updated_at"),
+        latest["updated_at"].alias("last_updated_at"),
+        F.count("*").alias("update_count"),
+        F.min(F.when(is_delivered(), F.col("updated_at"))).alias("first_delivered_at"),
+    )
+    return streams.keep_latest("current_statuses", statuses, ["order_id"])
 
 
 def stream_order_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

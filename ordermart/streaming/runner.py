@@ -6,23 +6,20 @@ would drop real data. State therefore grows with the data, and is kept in RocksD
 
 import contextlib
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from ordermart.operators.frames import conform, nan_to_null, no_rows, union_all
-from ordermart.operators.joins import without_match
+from ordermart.operators.frames import nan_to_null
 from ordermart.schemas import SOURCE_COLUMNS, ddl
 from ordermart.sources import files
-from ordermart.sources.keyed import SegmentedTable
-from ordermart.sources.scratch import materialize, temporary_tables
+from ordermart.sources.scratch import temporary_tables
 from ordermart.sources.shop import source_path
 from ordermart.sources.store import TableStore
 from ordermart.streaming.tables import KeyedTable
 
 BatchWriter = Callable[[DataFrame, int], object]
-Step = Callable[[DataFrame], DataFrame]
 
 # How much input a micro-batch takes per core, so that a long backlog is checkpointed as it is worked off.
 _BATCH_BYTES_PER_CORE = 256 << 20
@@ -95,39 +92,6 @@ class Streams:
         else:
             query.awaitTermination()
 
-    def keep_distinct_totals(
-        self,
-        name: str,
-        stream: DataFrame,
-        prepare: Step,
-        columns: Mapping[str, str],
-        identity: Sequence[str],
-        total: Step,
-    ) -> Callable[[], DataFrame]:
-        """Keep an aggregation in which a row counts once however often it comes; return a function that reads it.
-
-        ``prepare`` turns a batch into rows of ``columns``, which are copies if they are equal in ``identity``.
-        ``total`` aggregates such rows, and must also be able to merge its own results.
-
-        A stateful query can neither split a hot join key nor combine copies before it shuffles them. So the
-        work is done batch by batch, and all that is kept are the identities seen so far and partial totals.
-        """
-        layout = dict(total(no_rows(self.spark, columns)).dtypes)
-        seen = SegmentedTable(self.store, f"{name}/seen", {column: columns[column] for column in identity}, identity[0])
-        totals = SegmentedTable(self.store, f"{name}/totals", layout, next(iter(layout)))
-        finished_batches = files.Pointer(self.spark, self.store.path(f"{name}/_batches"))
-
-        def add(batch: DataFrame, batch_id: int) -> None:
-            new = materialize(conform(prepare(batch), columns).distinct(), "arrivals")
-            if batch_id:
-                new = materialize(without_match(new, seen.matching(batch_id, new), identity), "first-arrivals")
-            seen.append(new, batch_id)
-            totals.append(materialize(total(new), "batch-totals"), batch_id, lambda parts: total(union_all(parts)))
-            finished_batches.write(batch_id + 1)
-
-        self.start(name, stream, add)
-        return lambda: total(totals.read(finished_batches.read() or 0))
-
     def keep_current(self, name: str, totals: DataFrame) -> Callable[[], DataFrame]:
         """Rewrite a table after every batch of an aggregation with few groups; return a function that reads it."""
         files.make_folder(self.spark, self.store.path(name))

@@ -66,19 +66,20 @@ class KeyedTable:
     def update(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key."""
         if batch_id > 0 and batch_id % self._snapshot_every == 0:
-            changes = self._overlay(self._as_of(batch_id - 1), materialize(changes, "changes"))
+            changes = self._overlay(self.as_of(batch_id - 1), materialize(changes, "changes"))
         self._table.write(changes, self._folder(batch_id))
         self._head.write(batch_id)
 
     def read(self) -> DataFrame:
         """The table after its last complete batch."""
         head = self._head.read()
-        return no_rows(self._spark, self._table.columns) if head is None else self._as_of(head)
+        return no_rows(self._spark, self._table.columns) if head is None else self.as_of(head)
 
     def _folder(self, batch_id: int) -> int:
         return batch_id % (2 * self._snapshot_every)
 
-    def _as_of(self, batch_id: int) -> DataFrame:
+    def as_of(self, batch_id: int) -> DataFrame:
+        """The table after one of the last ``snapshot_every`` batches."""
         last = self._folder(batch_id)
         first = last - last % self._snapshot_every
         snapshot = self._table.batches([first]).drop(BATCH)

@@ -60,6 +60,12 @@ class Deliveries:
         return str(self.folder)
 
 
+def state_sizes(spark, output: Path) -> list[int]:
+    """How many keys the two stateful operators of a folder's only query hold, fewest first."""
+    (checkpoint,) = (output / "checkpoints").iterdir()
+    return sorted(spark.read.load(str(checkpoint), "statestore", operatorId=number).count() for number in range(2))
+
+
 @pytest.mark.parametrize("name", STREAMED)
 def test_a_stream_survives_a_restart_and_a_crash_after_writing(spark, tmp_path, monkeypatch, name):
     deliveries, output = Deliveries(tmp_path / "shop", STREAMED[name]), str(tmp_path / "out")
@@ -109,7 +115,24 @@ def test_updates_that_come_again_in_later_batches_are_neither_counted_nor_stored
     per_table = Counter()
     for file in (tmp_path / "out").rglob("*.parquet"):
         per_table[file.parent] += pq.read_metadata(file).num_rows
-    assert max(per_table.values()) == len(late)
+    assert max(per_table.values()) == 1
+    assert state_sizes(spark, tmp_path / "out") == [1, len(late)]
+
+
+def test_an_order_counts_once_per_region_when_later_batches_name_other_customers(spark, tmp_path):
+    deliveries = Deliveries(tmp_path / "shop", ["raw_orders", "raw_customers", "state_regions"])
+
+    def add(name, file, *rows):
+        deliveries.add(name, file, [tuple(map(row.get, SOURCE_COLUMNS[name])) for row in rows])
+
+    deliveries.add("state_regions", "all", [("SP", "Southeast")])
+    add("raw_customers", "all", *({"ingest_seq": n, "customer_id": f"c{n}", "customer_state": "SP"} for n in (1, 2)))
+    order, hour = {"order_id": "o", "order_purchase_timestamp": "2018-01-01 09:30:00"}, datetime(2018, 1, 1, 9)
+    for number, buyers in enumerate([["c1", "c1"], ["c2", None], ["c1", "unknown"]]):
+        add("raw_orders", str(number), *({**order, "ingest_seq": number, "customer_id": buyer} for buyer in buyers))
+        counts = QUERIES["stream_hourly_orders"](spark, str(deliveries.folder), str(tmp_path / "out"))
+    assert_same_rows(counts, [(hour, "Southeast", 1), (hour, "Other", 1)])
+    assert state_sizes(spark, tmp_path / "out") == [1, 4]
 
 
 def test_a_keyed_table_reads_only_from_its_last_snapshot(spark, tmp_path):
