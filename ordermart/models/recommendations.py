@@ -5,6 +5,7 @@ families they have bought from, mixed with the shop's best sellers. Neither prod
 products are ever paired up: the work is linear in the purchases, and the top of each list is exact.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.times import time_literal
 from ordermart.operators.baskets import Baskets
+from ordermart.operators.codes import Codes
 from ordermart.operators.frames import union_all, where_present
 from ordermart.operators.joins import join_matching_nulls, lookup
 from ordermart.operators.ordered import group_total, scan_groups, sort_into_slices, total_before
@@ -40,6 +42,12 @@ SMOOTHING = 50
 # A ranked list of products is looked up in pages of this length.
 _PAGE = 16
 
+# A page or a person with more visits than this is split into lanes of that size, which go to different tasks.
+_VISITS_PER_LANE = 2_000
+
+# Spark would size the tasks by the visits that go in, not by the many more candidates that come out.
+_CANDIDATES_PER_TASK = 500_000
+
 
 def purchases_before(clean: Layer, end: date) -> DataFrame:
     """``person``, ``order_id`` and ``item`` of everything that known persons ordered before a day."""
@@ -83,6 +91,27 @@ def product_families(purchases: DataFrame, passes: int = 2) -> DataFrame:
     return families.select("item", "family")
 
 
+def _crowded(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The few keys whose visits need several ``lanes``, with their number."""
+    lanes = visits.groupBy(*keys).agg(F.ceil(F.count("*") / _VISITS_PER_LANE).alias("lanes"))
+    return materialize(lanes.where("lanes > 1"), "crowded")
+
+
+def _with_lanes(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    return join_matching_nulls(rows, F.broadcast(crowded), crowded.drop("lanes").columns).fillna({"lanes": 1})
+
+
+def _open_pages(visits: DataFrame, shelves: DataFrame, tasks: int) -> DataFrame:
+    """Each visit with every product on its page. Everybody opens the shop's first page, so each lane gets a copy."""
+    crowded = _crowded(visits, ["shelf", "page"])
+    visitors = _with_lanes(visits, crowded).withColumn("lane", F.expr("pmod(xxhash64(person), lanes)"))
+    copies = _with_lanes(shelves, crowded).withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    place = F.struct("shelf", "page", "lane").alias("place")
+    visitors = visitors.select(place, "person", "owns").repartition(tasks, "place")
+    copies = copies.select(place, "rank", "item", "buyers", "shelf_buyers").repartition(tasks, "place")
+    return visitors.join(copies, "place").withColumn("shelf", F.col("place.shelf")).drop("place")
+
+
 def recommend(purchases: DataFrame, families: DataFrame, count: int = 10) -> DataFrame:
     """For each ``person``, the ``count`` unbought products with the highest score: ``position`` and ``item``.
 
@@ -107,22 +136,33 @@ def recommend(purchases: DataFrame, families: DataFrame, count: int = 10) -> Dat
         .agg(F.count("*").alias("owns"))
         .withColumn("page", F.expr(f"explode(sequence(0, (owns + {count} - 1) DIV {_PAGE}))"))
     )
-    offers = join_matching_nulls(visits, shelves, ["shelf", "page"], "inner").where(f"rank < owns + {count}")
+    visits = materialize(visits, "visits")
+    shop_buyers = owned.count()
+    candidate_count = shop_buyers + _PAGE * visits.count()
+    tasks = max(owned.sparkSession.sparkContext.defaultParallelism, candidate_count // _CANDIDATES_PER_TASK + 1)
+    offers = _open_pages(visits, shelves, tasks).where(f"rank < owns + {count}")
 
     in_family = F.when(F.isnotnull("shelf"), F.col("buyers") / (F.col("shelf_buyers") + SMOOTHING)).otherwise(0)
-    in_shop = F.col("buyers") / (owned.count() + SMOOTHING)
+    in_shop = F.col("buyers") / (shop_buyers + SMOOTHING)
     score = F.col("owns") * in_family + BEST_SELLER_WEIGHT * in_shop
+    candidates = union_all([offers.select("person", "item", score.alias("score")), owned.drop("family")])
     scores = (
-        union_all([offers.select("person", "item", score.alias("score")), owned.drop("family")])
-        .groupBy("person", "item")
+        _with_lanes(candidates, _crowded(visits, ["person"]))
+        .selectExpr("person", "pmod(xxhash64(item), lanes) AS lane", "item", "score")
+        .repartition(tasks, "person", "lane")
+        .groupBy("person", "lane", "item")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where("NOT is_owned")
     )
-    return top_per_group(scores, ["person"], [F.desc("score"), "item"], count).select("person", "position", "item")
+    best_first = [F.desc("score"), "item"]
+    finalists = top_per_group(scores, ["person", "lane"], best_first, count)
+    return top_per_group(finalists, ["person"], best_first, count).select("person", "position", "item")
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, training_end: date = TRAINING_END) -> DataFrame:
     """Ten products for each person who bought before ``training_end``, best first, none of them bought by then."""
-    purchases = materialize(purchases_before(read_clean(spark, data_dir), training_end), "purchases")
-    offers = recommend(purchases, product_families(purchases))
+    clean = read_clean(spark, data_dir)
+    codes = Codes.of(clean.order_items.selectExpr("product_id AS item"), "item")
+    purchases = materialize(codes.encode(purchases_before(clean, training_end)), "purchases")
+    offers = codes.decode(recommend(purchases, product_families(purchases)))
     return offers.withColumnsRenamed({"person": "customer_unique_id", "item": "product_id"})
