@@ -1,6 +1,9 @@
 """Revenue by period, place and order."""
 
+import functools
 import itertools
+import operator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,33 +17,54 @@ from ordermart.operators.temporal import as_of_join, fill_days
 from ordermart.plans.cleaning import read_clean
 from ordermart.plans.customers import address_changes
 from ordermart.plans.entities import first_rows, orders_with_customer, with_order_revenue
-from ordermart.plans.sales import MEASURES, is_delivered, item_sales, order_sales, totals_by, with_product
+from ordermart.plans.sales import is_delivered, item_sales, order_sales, totals_by, with_product
 from ordermart.schemas import PURCHASED_AT
 from ordermart.sources.shop import Layer, read_source
 
 _CUBE_AXES = ("year", "customer_region", "product_category_name")
 
 
+def _counts_its_order(kept: Sequence[str]) -> Column:
+    """True for exactly one of an order's cells that agree in the ``kept`` axes, unless the order has no id.
+
+    Every subset of three axes leads one of their three rotations, so three sorts serve all eight.
+    """
+    rotations = [_CUBE_AXES[turn:] + _CUBE_AXES[:turn] for turn in range(len(_CUBE_AXES))]
+    order = next(axes for axes in rotations if set(axes[: len(kept)]) == set(kept))
+    in_order = Window.partitionBy("order_id").orderBy(*order)
+    same = [F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("order_id", *kept)]
+    return F.isnotnull("order_id") & ~functools.reduce(operator.and_, same)
+
+
 def subtotals(clean: Layer) -> DataFrame:
     """Delivered revenue, items and distinct orders for every subset of year, region and category.
 
     The bits of ``grouping_level`` tell which are summed over: 4 the year, 2 the region, 1 the category.
 
-    Spark's own cube would shuffle every order eight times to count it. Here an order's few cells are
-    brought together once, and its eight subtotals are formed where they lie.
+    Spark's own cube would hold every order eight times to count it. Here an order's few cells are brought
+    together once, and in each subtotal only the first of them counts it. Those counts add up like the revenue,
+    so the subtotals are formed from the totals of the finest level.
     """
     sales = with_product(item_sales(clean, "order_year", "customer_region"), clean, "left")
-    cells = totals_by(sales.withColumnRenamed("order_year", "year"), "order_id", *_CUBE_AXES).repartition("order_id")
-    kept_or_summed = itertools.product(*[(F.col(axis), None) for axis in _CUBE_AXES])
+    cells = totals_by(sales.withColumnRenamed("order_year", "year"), "order_id", *_CUBE_AXES)
+    subsets = [tuple(filter(None, axes)) for axes in itertools.product(*[(axis, None) for axis in _CUBE_AXES])]
+    firsts = {f"orders_{level}": _counts_its_order(kept) for level, kept in enumerate(subsets)}
+    sums = [F.sum(name).alias(name) for name in ("revenue", "item_count")]
+    orders = [F.count_if(name).alias(name) for name in firsts]
+    finest = cells.withColumns(firsts).groupBy(*_CUBE_AXES).agg(*sums, *orders)
     levels = fan_out(
-        {"grouping_level": level, **dict(zip(_CUBE_AXES, axes, strict=True))}
-        for level, axes in enumerate(kept_or_summed)
+        {
+            "grouping_level": level,
+            **{axis: F.col(axis) if axis in kept else None for axis in _CUBE_AXES},
+            "order_count": F.col(f"orders_{level}"),
+        }
+        for level, kept in enumerate(subsets)
     )
-    per_order = totals_by(cells.select("order_id", *MEASURES, levels), "order_id", "grouping_level", *_CUBE_AXES)
-    return per_order.groupBy("grouping_level", *_CUBE_AXES).agg(
+    per_level = finest.select("revenue", "item_count", levels)
+    return per_level.groupBy("grouping_level", *_CUBE_AXES).agg(
         rounded_or_zero(F.sum("revenue")).alias("revenue"),
         F.sum("item_count").alias("item_count"),
-        F.count("order_id").alias("order_count"),
+        F.sum("order_count").alias("order_count"),
     )
 
 

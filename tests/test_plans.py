@@ -79,6 +79,12 @@ def test_the_monthly_report_reads_only_the_columns_it_needs(spark, sample_shop):
     }
 
 
+def test_the_cube_holds_no_order_once_per_subtotal(spark, messy_shop):
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan_of(QUERIES["revenue_cube"](spark, messy_shop)))
+    per_level = [keys for keys in groupings if "grouping_level" in keys]
+    assert per_level and not any("order_id" in keys for keys in per_level)
+
+
 def test_rankings_are_cut_before_they_are_shuffled(spark, sample_shop):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_products"](spark, sample_shop))
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["top_products_per_category"](spark, sample_shop)))
