@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.operators.codes import Codes
 from ordermart.operators.frames import union_all, where_present
 from ordermart.operators.joins import join_matching_nulls, lookup
 from ordermart.operators.ranking import top_per_group
@@ -18,6 +19,9 @@ TILE = 256
 # An item in more wide baskets than this is a class of its own, so no list of baskets gets longer.
 _MAX_TWIN_BASKETS = 64
 
+# A basket with up to this many rows is gathered into one list; a larger one stays spread over the cluster.
+_MAX_GATHERED_ROWS = 10_000
+
 
 def memberships(rows: DataFrame, basket: str, item: str) -> DataFrame:
     """The distinct pairs of non-null ``basket`` and ``item``, under those two names."""
@@ -36,11 +40,35 @@ class Baskets:
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> "Baskets":
-        members = memberships(rows, basket, item)
-        counted = members.groupBy("basket").agg(F.count("*").alias("size"))
-        sizes = materialize(counted.withColumn("number", F.monotonically_increasing_id()), "baskets")
-        numbered = lookup(members, sizes, ["basket"], "inner").selectExpr("number AS basket", "size", "item")
-        return cls(sizes.selectExpr("number AS basket", "size"), materialize(numbered, "basket-members"))
+        listed = where_present(rows, basket, item).selectExpr(f"{basket} AS basket", f"{item} AS item")
+        large = materialize(listed.groupBy("basket").count().where(F.col("count") > _MAX_GATHERED_ROWS), "baskets")
+        if large.isEmpty():
+            numbered = _gathered(listed)
+        else:
+            few, many = (lookup(listed, F.broadcast(large), ["basket"], how) for how in ("left_anti", "left_semi"))
+            numbered = _gathered(few).unionByName(_spread_out(memberships(many, "basket", "item")))
+        stored = materialize(numbered, "basket-members")
+        return cls(stored.where("is_first").select("basket", "size"), stored.drop("is_first"))
+
+    def encoded(self, codes: Codes) -> "Baskets":
+        """The same baskets with numbers for their items."""
+        return Baskets(self.sizes, materialize(codes.encode(self.members), "basket-members"))
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """The members of small baskets, which are freed of repeats, sized and numbered from 0 up in one shuffle."""
+    baskets = rows.groupBy("basket").agg(F.collect_set("item").alias("items"))
+    numbered = baskets.select(F.monotonically_increasing_id().alias("basket"), F.size("items").alias("size"), "items")
+    members = numbered.select("basket", "size", F.posexplode("items").alias("place", "item"))
+    return members.selectExpr("basket", "bigint(size) AS size", "item", "place = 0 AS is_first")
+
+
+def _spread_out(members: DataFrame) -> DataFrame:
+    """The same for distinct members of baskets of any size, which are numbered from -1 down."""
+    counted = members.groupBy("basket").agg(F.count("*").alias("size"), F.min("item").alias("lowest"))
+    sizes = materialize(counted.withColumn("number", -1 - F.monotonically_increasing_id()), "baskets")
+    numbered = lookup(members, sizes, ["basket"], "inner")
+    return numbered.selectExpr("number AS basket", "size", "item", "item = lowest AS is_first")
 
 
 def _tiled_pairs(members: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from ordermart.business import PRICE_BANDS
 from ordermart.functions.money import cents, rounded_or_zero
 from ordermart.functions.values import count_if
 from ordermart.operators.baskets import Baskets, frequent_pairs, neighbour_counts, pagerank
+from ordermart.operators.codes import Codes
 from ordermart.operators.frames import where_present
 from ordermart.operators.ordered import group_total, scan_groups, sort_into_slices, total_before
 from ordermart.operators.ranking import top_per_group
@@ -76,7 +77,9 @@ def associated_products(items: DataFrame, min_orders: int = 3) -> DataFrame:
 def product_centrality(items: DataFrame, iterations: int = 10) -> DataFrame:
     """Each product's number of co-purchased products, and its PageRank among them weighted by shared orders."""
     baskets = Baskets.of(items, "order_id", "product_id")
-    ranked = neighbour_counts(baskets).join(pagerank(baskets, iterations), "item")
+    codes = Codes.of(baskets.members, "item")
+    numbered = baskets.encoded(codes)
+    ranked = codes.decode(neighbour_counts(numbered).join(pagerank(numbered, iterations), "item"))
     return ranked.selectExpr("item AS product_id", "neighbours AS neighbour_count", "score")
 
 

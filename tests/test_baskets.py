@@ -32,6 +32,19 @@ def shared(contents):
     return Counter(pair for items in contents for pair in itertools.permutations(items, 2))
 
 
+def test_gathered_and_spread_out_baskets_keep_their_members_and_share_no_number(spread, monkeypatch):
+    monkeypatch.setattr(baskets, "_MAX_GATHERED_ROWS", 3)
+    rows = [(cart, thing) for cart, things in enumerate(["ab", "aab", "abcde", "ccccc", "z"]) for thing in things]
+    found = baskets.Baskets.of(frame(spread, "cart int, thing string", rows), "cart", "thing")
+    members = sorted(rows_of(found.members))
+    listed = [
+        (size, "".join(item for *owner, item in members if owner == [basket, size]))
+        for basket, size in rows_of(found.sizes)
+    ]
+    assert_same_rows(listed, [(2, "ab"), (2, "ab"), (5, "abcde"), (1, "c"), (1, "z")])
+    assert len(members) == 11
+
+
 @pytest.mark.parametrize("min_shared", [2, 3, 5])
 def test_frequent_pairs(stored, contents, shared, min_shared):
     counts = Counter(item for items in contents for item in items)
