@@ -54,9 +54,9 @@ class BucketedTable:
         filled = [folder for folder in folders if files.exists(spark, folder)]
         return spark.read.schema(ddl(self.columns)).parquet(*filled) if filled else no_rows(spark, self.columns)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """All rows with one of the keys, null included, and perhaps some more."""
-        return narrowed(self.read(near=keys), keys, self.key)
+    def matching(self, keys: DataFrame, store: bool = False) -> DataFrame:
+        """All rows with one of the keys, null included, and perhaps some more. ``store`` is that of `narrowed`."""
+        return narrowed(self.read(near=keys), keys, self.key, store)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(buckets))

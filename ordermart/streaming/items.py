@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import TOTAL_TYPE
 from ordermart.operators.dedup import first_per_key
 from ordermart.operators.frames import conform, union_all, where_present
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import MAX_FREQUENT_KEYS, join_frequent_in_place, join_matching_nulls, lookup
 from ordermart.plans.cleaning import parse_orders, price_items
 from ordermart.plans.dimensions import DIMENSION_BUILDERS
 from ordermart.plans.facts import customer_ids, keyed_customers, keyed_facts, keyed_orders
@@ -73,12 +73,13 @@ def append_facts(streams: Streams, items: DataFrame, static: StaticSide) -> Call
     keyed = run_together(streams.spark, lambda kind: static.lookup_table(f"keyed_{kind}", *sides[kind], kind), sides)
     columns = {"item_seq" if name == STAR[FACT].key else name: kind for name, kind in STAR[FACT].columns.items()}
     facts = BatchTable(store, "arriving_facts", columns)
+    join_products = join_frequent_in_place if keyed["products"].size() > MAX_FREQUENT_KEYS else join_matching_nulls
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        orders = materialize(keyed["orders"].matching(batch), "batch-orders")
+        orders = keyed["orders"].matching(batch, store=True)
         customers = keyed["customers"].matching(customer_ids(orders))
         its_dimensions = {**dimensions, "dim_product": keyed["products"].matching(batch)}
-        facts.write(keyed_facts(price_items(batch), orders, customers, its_dimensions), batch_id)
+        facts.write(keyed_facts(price_items(batch), orders, customers, its_dimensions, join_products), batch_id)
 
     streams.start(facts.name, items, append)
     return facts.read

@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ordermart.catalog import QUERIES
+from ordermart.operators import joins
 from ordermart.schemas import INPUTS, SOURCE_COLUMNS
 from ordermart.sources import keyed
 from ordermart.sources.keyed import BucketedTable
 from ordermart.sources.scratch import shared_folder
 from ordermart.sources.store import TableStore
 from ordermart.specifications import specifications
+from ordermart.streaming import items as item_streams
 from ordermart.streaming.items import append_facts
 from ordermart.streaming.landing import landed, stream_csv_landing
 from ordermart.streaming.orders import track_order_status
@@ -191,6 +193,22 @@ def test_small_batches_neither_read_more_files_nor_leave_more_tables_as_they_go_
     assert_matches_sql(facts(), shop, specifications()["stream_fact_append"])
 
 
+def test_a_large_batch_copies_no_orders_and_joins_its_frequent_products_in_place(spark, messy_shop, monkeypatch):
+    stored, materialize = [], joins.materialize
+
+    def note_and_store(rows, label):
+        stored.append(label)
+        return materialize(rows, label)
+
+    for module in (joins, item_streams):
+        monkeypatch.setattr(module, "MAX_FREQUENT_KEYS", 3)
+        monkeypatch.setattr(module, "materialize", note_and_store)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    facts = QUERIES["stream_fact_append"](spark, messy_shop)
+    assert_matches_sql(facts, messy_shop, specifications()["stream_fact_append"])
+    assert set(stored) == {"batch-keys", "frequent-keys"}
+
+
 def test_a_file_that_is_delivered_again_is_not_loaded_again(spark, tmp_path):
     deliveries, output = Deliveries(tmp_path / "shop", ["export_lines"]), str(tmp_path / "out")
     shop = deliveries.deliver(0)
