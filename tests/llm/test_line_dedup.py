@@ -1,11 +1,13 @@
 """Removing repeated lines, paragraphs and passages."""
 
 import random
+import re
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.llm.line_dedup import Units, remove_repeated_passages
+from ordermart.llm.line_dedup import Units, _word_starts, remove_repeated_passages
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -79,6 +81,12 @@ def test_paragraphs_ignore_their_line_breaks_and_rank_decides_who_keeps_them(spa
     assert_same_rows(found.select("doc_id", "text"), [(1, "own"), rows[1][:2], (3, "")])
 
 
+def test_words_start_after_every_kind_of_white_space_and_nowhere_else():
+    every_character = "x".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    for text in ("", " ", "a", " \t a  b\n", every_character):
+        assert _word_starts(text) == [word.start() for word in re.finditer(r"\S+", text)]
+
+
 def test_odd_rows_have_defined_results(spread):
     rows = [(1, None), (2, ""), (3, " \n\n"), (4, "a\nb\na"), (4, "a\nb\na"), (None, "b\nc"), (5, "x\n" * 50_000 + "y")]
     found = remove_repeated_passages(with_clashing_columns(documents(spread, rows)), 1).select("doc_id", "text")
